@@ -20,6 +20,7 @@ from tessera.settings import MAX_STRING_LENGTH
 
 _INT_RE = r"^-?[0-9]+$"
 _DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_MAX_FIELDS = max(len(schema.fields) for schema in BRONZE.values())
 _TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
 
 
@@ -45,12 +46,19 @@ def prepared(lines: DataFrame) -> DataFrame:
         "*",
         (F.col("body") == "").alias("is_empty"),
         F.split(F.col("body"), ",", -1).alias("fields"),
-    ).withColumn("n_fields", F.size("fields"))
+    ).select(
+        "*",
+        F.size("fields").alias("n_fields"),
+        *[F.get(F.col("fields"), i).alias(f"__f{i}") for i in range(_MAX_FIELDS)],
+    ).select(
+        *[c for c in ("file", "line_no", "line", "feed", "is_header", "body", "is_empty", "fields", "n_fields")],
+        *[F.when(F.col(f"__f{i}") != "", F.col(f"__f{i}")).alias(f"f{i}") for i in range(_MAX_FIELDS)],
+    )
 
 
 def _field(i: int) -> Column:
-    raw = F.col("fields").getItem(i)
-    return F.when(raw != "", raw)
+    """Field ``i`` of the line, NULL when empty or absent."""
+    return F.col(f"f{i}")
 
 
 def _converted(text: Column, dtype: T.DataType) -> Column:

@@ -50,7 +50,7 @@ def _point_to(spark: SparkSession, table: str, version: str) -> None:
         spark.sparkContext._jsc.hadoopConfiguration()
     )
     rename_opts = jvm.org.apache.hadoop.fs.Options.Rename
-    overwrite = jvm.java.lang.reflect.Array.newInstance(rename_opts, 1)
+    overwrite = spark.sparkContext._gateway.new_array(rename_opts, 1)
     overwrite[0] = rename_opts.OVERWRITE
     ctx.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{table}/{POINTER}"), overwrite)
 
