@@ -38,26 +38,34 @@ def _ranged(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return ranged.checkpoint(eager=True)
 
 
-def with_running_sum(df: DataFrame, order: Sequence[Column], value: Column, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over this row and all rows before it in ``order``.
+def with_running_sums(df: DataFrame, order: Sequence[Column], sums: dict[str, Column]) -> DataFrame:
+    """Add one column per entry of ``sums``: the running total of its value under ``order``.
 
-    ``order`` must be a total order (include a unique column) for the result
-    to be deterministic. NULL values count as 0.
+    Each total covers this row and all rows before it. ``order`` must be a
+    total order (include a unique column) for the result to be
+    deterministic. NULL values count as 0. All totals share one range
+    partitioning and one checkpoint.
     """
-    v = F.coalesce(value, F.lit(0))
-    ranged = _ranged(df.withColumn("__v", v), order)
-    slice_totals = ranged.groupBy(_PID).agg(F.sum("__v").alias("__slice_total"))
+    names = list(sums)
+    values = {f"__v{i}": F.coalesce(sums[n], F.lit(0)) for i, n in enumerate(names)}
+    ranged = _ranged(df.withColumns(values), order)
+    slice_totals = ranged.groupBy(_PID).agg(*[F.sum(v).alias(f"{v}_slice") for v in values])
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = slice_totals.select(
-        _PID, F.coalesce(F.sum("__slice_total").over(before), F.lit(0)).alias("__offset")
-    )
-    local = F.sum("__v").over(
-        Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        _PID, *[F.coalesce(F.sum(f"{v}_slice").over(before), F.lit(0)).alias(f"{v}_offset") for v in values]
     )
-    out = ranged.withColumn("__local", local).join(F.broadcast(offsets), _PID)
-    return out.withColumn(name, F.col("__offset") + F.col("__local")).drop(
-        _PID, "__v", "__local", "__offset"
+    upto = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = ranged.withColumns({f"{v}_local": F.sum(v).over(upto) for v in values}).join(F.broadcast(offsets), _PID)
+    out = out.withColumns(
+        {n: F.col(f"__v{i}_offset") + F.col(f"__v{i}_local") for i, n in enumerate(names)}
     )
+    helper = [_PID] + [c for v in values for c in (v, f"{v}_local", f"{v}_offset")]
+    return out.drop(*helper)
+
+
+def with_running_sum(df: DataFrame, order: Sequence[Column], value: Column, name: str) -> DataFrame:
+    """Add ``name``: the running total of ``value`` under ``order`` (see ``with_running_sums``)."""
+    return with_running_sums(df, order, {name: value})
 
 
 def rank_within(

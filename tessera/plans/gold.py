@@ -93,12 +93,25 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def dimension_keys(customers: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The key sets of the two dimensions, straight from silver.
+
+    ``dim_customers`` has one row per silver customer id and ``dim_products``
+    one per current product key, so the fact can be keyed without building
+    the enriched dimensions (no ERP or category joins in the fact's plan).
+    """
+    customer_keys = customers.select(F.col("cst_id").alias("customer_id"))
+    product_keys = current_product_versions(products).select(F.col("prd_key").alias("product_key"))
+    return customer_keys, product_keys
+
+
 def build_fact_sales(sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Every silver order line with dimension keys; a key without a dimension row becomes NULL.
 
     Only the key columns of the dimensions take part, and both are unique, so
-    the joins never add or drop lines. A customer or product that holds a
-    large share of the lines is split across tasks by adaptive skew handling.
+    the joins never add or drop lines. Adaptive execution broadcasts a key
+    set that it measures small; otherwise the sort-merge join splits a
+    customer or product that holds a large share of the lines.
     """
     prod_keys = dim_products.select(F.col("product_key").alias("__pk"))
     cust_keys = dim_customers.select(F.col("customer_id").alias("__ck"))
@@ -150,8 +163,11 @@ class Gold:
     @property
     def fact_sales(self) -> DataFrame:
         if "fact_sales" not in self._cache:
+            customer_keys, product_keys = dimension_keys(
+                self.silver("crm_cust_info"), self.silver("crm_prd_info")
+            )
             self._cache["fact_sales"] = build_fact_sales(
-                self.silver("crm_sales_details"), self.dim_customers, self.dim_products
+                self.silver("crm_sales_details"), customer_keys, product_keys
             )
         return self._cache["fact_sales"]
 

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ordered import rank_within, with_running_sum
+from tessera.operators.ordered import rank_within, with_running_sums
 from tessera.plans.gold import Gold, with_gold_sql
 from tessera.settings import DEFAULT_AS_OF, as_of_date
 
@@ -240,8 +240,7 @@ def product_abc_report(performance: DataFrame) -> DataFrame:
     """Pareto classes: A up to 80% of cumulative sales, B up to 95%, C beyond."""
     base = performance.select("product_key", F.coalesce("total_sales", F.lit(0)).cast("long").alias("total_sales"))
     order = [F.col("total_sales").desc(), F.col("product_key").asc()]
-    cum = with_running_sum(base, order, F.col("total_sales"), "__cum")
-    cum = with_running_sum(cum, order, F.lit(1), "position")
+    cum = with_running_sums(base, order, {"__cum": F.col("total_sales"), "position": F.lit(1)})
     grand = base.select(F.sum("total_sales")).scalar()
     share = _ratio(F.col("__cum"), grand)
     abc = F.when(share <= 0.8, "A").when(share <= 0.95, "B").otherwise("C")
