@@ -144,9 +144,8 @@ SUMMARY_SCHEMA = T.StructType([
 def summarize_checks(frames: dict[tuple[str, str], DataFrame], as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One row per check with the number of rows it returns and whether it passed.
 
-    The sixteen counts are computed by one Spark job: each check contributes
-    one partially aggregated count, and the union of sixteen one-row results is
-    all that reaches the driver side of the plan.
+    The sixteen counts form one plan: each check ends in a partially
+    aggregated count, so only sixteen one-row results are unioned.
     """
     parts = []
     for name, (kind, _, _, _) in CHECKS.items():
