@@ -35,23 +35,28 @@ def body_of(line: Column) -> Column:
 
 
 def prepared(lines: DataFrame) -> DataFrame:
-    """Feed lines with their feed, header flag, body, fields and field count."""
+    """Feed lines with their feed, header flag, body, fields and field count.
+
+    The fields are produced by a one-row-per-line ``inline`` generator. The
+    optimizer cannot push the validity filters below a generator, so the
+    line is split once instead of once per field reference.
+    """
     body = body_of(F.col("line"))
-    return lines.select(
-        "file", "line_no", "line",
+    fields = F.split(body, ",", -1)
+    per_line = F.struct(
+        F.col("file").alias("file"),
+        F.col("line_no").alias("line_no"),
+        F.col("line").alias("line"),
         feed_of(F.col("file")).alias("feed"),
         (F.col("line_no") == 1).alias("is_header"),
         body.alias("body"),
-    ).select(
-        "*",
-        (F.col("body") == "").alias("is_empty"),
-        F.split(F.col("body"), ",", -1).alias("fields"),
-    ).select(
-        "*",
-        F.size("fields").alias("n_fields"),
-        *[F.get(F.col("fields"), i).alias(f"__f{i}") for i in range(_MAX_FIELDS)],
-    ).select(
-        *[c for c in ("file", "line_no", "line", "feed", "is_header", "body", "is_empty", "fields", "n_fields")],
+        (body == "").alias("is_empty"),
+        F.size(fields).alias("n_fields"),
+        *[F.get(fields, i).alias(f"__f{i}") for i in range(_MAX_FIELDS)],
+    )
+    split = lines.select(F.inline(F.array(per_line)))
+    return split.select(
+        "file", "line_no", "line", "feed", "is_header", "body", "is_empty", "n_fields",
         *[F.when(F.col(f"__f{i}") != "", F.col(f"__f{i}")).alias(f"f{i}") for i in range(_MAX_FIELDS)],
     )
 
