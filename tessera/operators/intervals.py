@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ordered import with_next_in_group
+
 
 def close_intervals(
     df: DataFrame, keys: Sequence[str], start: str, end: str, tie_break: Sequence[str]
 ) -> DataFrame:
     """Set ``end`` to the day before the next version's start; the last version gets NULL.
 
-    Versions are ordered by ``start`` (NULL first) and then ``tie_break``. The
-    delivered end value is discarded.
+    Versions of a key are ordered by ``start`` and then ``tie_break``, all
+    ascending with NULLs first. The delivered end value is discarded. The
+    next start is found over range slices of the whole table rather than a
+    window per key, so a key with very many versions is still spread out.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(start).asc_nulls_first(), *tie_break)
-    next_start = F.lead(F.col(start)).over(w)
-    return df.withColumn(end, F.date_sub(next_start.cast("date"), 1))
+    nxt = "__next_start"
+    out = with_next_in_group(df, keys, [start, *tie_break], start, nxt)
+    return out.withColumn(end, F.date_sub(F.col(nxt).cast("date"), 1)).drop(nxt)
 
 
 def as_of_lookup(

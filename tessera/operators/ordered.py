@@ -102,3 +102,40 @@ def rank_within(
         rank = F.col("__value_first") - F.col("__group_first") + 1
     helper = [c for c in joined.columns if c.startswith("__")]
     return joined.withColumn(name, rank.cast("int")).drop(*helper)
+
+
+def with_next_in_group(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add ``name``: ``value`` of the next row of the same key group, NULL for the last row.
+
+    Rows are ordered by ``keys`` then ``order``, every column ascending with
+    NULLs first (NULL keys form one group). This is ``lead`` over a window
+    partitioned by ``keys``, computed without putting a whole group in one
+    task: each range slice takes the next row locally, and a slice's last
+    row takes the first row of the next non-empty slice (one row per slice).
+    """
+    full = [F.col(c).asc_nulls_first() for c in list(keys) + list(order)]
+    ranged = _ranged(df, full)
+    row = F.struct(*[F.col(c).alias(f"__k{i}") for i, c in enumerate(keys)], F.col(value).alias("__val"))
+    local_next = F.lead(row).over(Window.partitionBy(_PID).orderBy(*full))
+    firsts = ranged.groupBy(_PID).agg(
+        F.min(F.struct(*[F.col(c) for c in list(keys) + list(order)], F.col(value).alias("__val"))).alias("__first")
+    )
+    first_row = F.struct(
+        *[F.col(f"__first.{c}").alias(f"__k{i}") for i, c in enumerate(keys)], F.col("__first.__val").alias("__val")
+    )
+    boundary = firsts.select(_PID, F.lead(first_row).over(Window.orderBy(_PID)).alias("__after"))
+    out = ranged.withColumn("__next", local_next).join(F.broadcast(boundary), _PID, "left")
+
+    def same_group(candidate: str) -> Column:
+        cond = F.lit(True)
+        for i, c in enumerate(keys):
+            cond = cond & F.col(f"{candidate}.__k{i}").eqNullSafe(F.col(c))
+        return cond
+
+    nxt = (
+        F.when(F.col("__next").isNotNull(), F.when(same_group("__next"), F.col("__next.__val")))
+        .otherwise(F.when(F.col("__after").isNotNull() & same_group("__after"), F.col("__after.__val")))
+    )
+    return out.withColumn(name, nxt).drop(_PID, "__next", "__after")

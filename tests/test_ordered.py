@@ -32,3 +32,28 @@ def test_running_sums_and_ranks_match_brute_force(spark):
         ahead = sum(1 for r in same if (v is not None and r[2] is not None and r[2] > v)
                     or (v is None and r[2] is not None))
         assert ranked[i] == ahead + 1
+
+
+def test_next_in_group_matches_window_lead(spark):
+    from pyspark.sql import Window
+
+    from tessera.operators.ordered import with_next_in_group
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(4000):
+        key = None if i % 13 == 0 else ("hot" if i % 2 else f"k{rng.randint(0, 40)}")
+        start = None if i % 31 == 0 else rng.randint(0, 50)
+        rows.append((i % 997, key, start))
+    df = spark.createDataFrame(rows, "id long, key string, start int").repartition(5)
+    got = with_next_in_group(df, ["key"], ["start", "id"], "start", "nxt")
+    w = Window.partitionBy("key").orderBy(F.col("start").asc_nulls_first(), F.col("id").asc_nulls_first())
+    want = df.withColumn("nxt", F.lead("start").over(w))
+
+    def multiset(frame):
+        out = {}
+        for r in frame.select("id", "key", "start", "nxt").collect():
+            out[tuple(r)] = out.get(tuple(r), 0) + 1
+        return out
+
+    assert multiset(got) == multiset(want)
