@@ -25,7 +25,7 @@ def untrimmed_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows where any of ``cols`` has a leading or trailing space (NULL never reports)."""
     cond = None
     for c in cols:
-        hit = F.coalesce(untrimmed(c), F.lit(False))
+        hit = untrimmed(c)
         cond = hit if cond is None else cond | hit
     return df.where(cond)
 
@@ -39,29 +39,38 @@ def distinct_values(df: DataFrame, col: str, sort: bool = False) -> DataFrame:
 def out_of_range(df: DataFrame, col: str, lo=None, hi=None, allow_null: bool = True) -> DataFrame:
     """Rows whose value lies below ``lo`` or above ``hi``; NULL reports unless allowed."""
     c = F.col(col)
-    cond = F.lit(False)
+    terms = []
     if lo is not None:
-        cond = cond | F.coalesce(c < F.lit(lo), F.lit(False))
+        terms.append(c < F.lit(lo))
     if hi is not None:
-        cond = cond | F.coalesce(c > F.lit(hi), F.lit(False))
+        terms.append(c > F.lit(hi))
     if not allow_null:
-        cond = cond | c.isNull()
+        terms.append(c.isNull())
+    cond = terms[0]
+    for t in terms[1:]:
+        cond = cond | t
     return df.where(cond)
 
 
 def order_violations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Rows where, for any (first, later) pair, ``first`` is after ``later``; NULL never reports."""
-    cond = F.lit(False)
+    cond = None
     for first, later in pairs:
-        cond = cond | F.coalesce(F.col(first) > F.col(later), F.lit(False))
+        hit = F.col(first) > F.col(later)
+        cond = hit if cond is None else cond | hit
     return df.where(cond)
 
 
 def invalid_int_dates(df: DataFrame, col: str, lo: int, hi: int, alias: str) -> DataFrame:
-    """Integer dates that are <= 0, not 8 characters long, or outside [lo, hi]; 0 shown as NULL."""
+    """Integer dates that are <= 0, not 8 characters long, or outside [lo, hi]; 0 shown as NULL.
+
+    Written in decimal, a positive integer has 8 characters exactly when it
+    lies in 10000000..99999999, so every term compares the column with a
+    literal and the whole test is pushed into the Parquet scan.
+    """
     c = F.col(col)
-    bad = (c <= 0) | (F.length(c.cast("string")) != 8) | (c > hi) | (c < lo)
-    return df.where(F.coalesce(bad, F.lit(False))).select(F.nullif(c, F.lit(0)).alias(alias))
+    bad = (c <= 0) | (c < 10_000_000) | (c > 99_999_999) | (c > hi) | (c < lo)
+    return df.where(bad).select(F.nullif(c, F.lit(0)).alias(alias))
 
 
 def measure_violations(df: DataFrame, amount: str, quantity: str, price: str) -> DataFrame:
