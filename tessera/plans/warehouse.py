@@ -28,6 +28,7 @@ from tessera.plans.quality import CHECKS, summarize_checks
 from tessera.plans.silver import silver_from_bronze
 from tessera.schemas import FEEDS, TABLE_FEED, TABLE_ORDER
 from tessera.settings import DEFAULT_AS_OF, fresh_work_dir
+from tessera.sources.csv import bad_csv_lines, csv_lines, feed_csv_path, read_feed_csv
 from tessera.sources.feeds import parse_feed, rejected_lines
 from tessera.sources.store import read_table, replace_table, table_exists
 from tessera.sources.tables import read_bronze, read_landing
@@ -90,6 +91,30 @@ def run_bronze_load(
     return report
 
 
+def run_bronze_load_csv(spark: SparkSession, src: str, warehouse: str, max_errors: int = 0) -> list[tuple]:
+    """Load the six CSV feed files under ``src`` into bronze tables; one report row per table.
+
+    A feed with a malformed line fails (and later feeds are skipped) unless
+    ``max_errors`` allows it; allowed bad lines are counted and left out.
+    """
+    report, failed = [], False
+    for table in TABLE_ORDER:
+        if failed:
+            report.append(("bronze", table, 0, 0, 0.0, "skipped"))
+            continue
+        start = time.perf_counter()
+        path = feed_csv_path(src, table)
+        bad = bad_csv_lines(csv_lines(spark, path, table)) if max_errors > 0 else 0
+        try:
+            rows = replace_table(read_feed_csv(spark, src, table, max_errors), table_path(warehouse, "bronze", table))
+            report.append(("bronze", table, rows, bad, time.perf_counter() - start, "ok"))
+        except Exception as exc:
+            log.error("bronze load of %s from %s failed: %s", table, path, exc)
+            failed = True
+            report.append(("bronze", table, 0, bad, time.perf_counter() - start, "failed"))
+    return report
+
+
 def run_silver_load(
     spark: SparkSession,
     bronze_of: Callable[[str], DataFrame],
@@ -176,6 +201,11 @@ def load_bronze(spark: SparkSession, root: str, max_errors: int | None = None, w
     return spark.createDataFrame(rows, BRONZE_REPORT)
 
 
+def load_bronze_csv(spark: SparkSession, src: str, warehouse: str, max_errors: int = 0) -> DataFrame:
+    """Load the CSV feed files under ``src`` into the bronze tables of ``warehouse``; returns the report."""
+    return spark.createDataFrame(run_bronze_load_csv(spark, src, warehouse, max_errors), BRONZE_REPORT)
+
+
 def load_silver(
     spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF, warehouse: str | None = None
 ) -> DataFrame:
@@ -211,6 +241,6 @@ def refresh_warehouse(
 
 
 __all__ = [
-    "build_gold", "load_bronze", "load_silver", "refresh", "refresh_warehouse", "run_bronze_load",
+    "build_gold", "load_bronze", "load_bronze_csv", "load_silver", "run_bronze_load_csv", "refresh", "refresh_warehouse", "run_bronze_load",
     "run_gold_build", "run_silver_load", "table_exists", "table_path", "write_check_summary",
 ]

@@ -48,18 +48,32 @@ def csv_ingest(
         return conform_schema(reader.schema(schema).csv(path), schema)
     if table is None:
         raise ValueError("an error budget needs the bronze table whose rules apply")
-    header = ",".join(schema.fieldNames())
+    lines = csv_lines(spark, path, table)
+    bad = bad_csv_lines(lines)
+    if bad > max_errors:
+        raise TooManyBadLines(f"{path}: {bad} malformed lines, at most {max_errors} allowed")
+    return parse_feed(lines, table)
+
+
+def csv_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The lines of CSV feed files as feed lines (file, line_no, line) of ``table``'s feed.
+
+    A line equal to the declared column names is the header (line 1); the
+    text reader does not number lines, so every other line gets number 2.
+    """
+    header = ",".join(BRONZE[table].fieldNames())
     text = spark.read.text(path)
-    body = F.regexp_replace(F.col("value"), "\r$", "")
-    lines = text.select(
+    body = F.regexp_replace(F.col("value"), r"\r$", "")
+    return text.select(
         F.lit(f"{TABLE_FEED[table]}_csv").alias("file"),
         F.when(body == header, 1).otherwise(2).alias("line_no"),
         F.col("value").alias("line"),
     )
-    bad = with_reasons(lines).where(F.col("reason").isNotNull()).count()
-    if bad > max_errors:
-        raise TooManyBadLines(f"{path}: {bad} malformed lines, at most {max_errors} allowed")
-    return parse_feed(lines, table)
+
+
+def bad_csv_lines(lines: DataFrame) -> int:
+    """Number of content lines that break their feed's rules."""
+    return with_reasons(lines).where(F.col("reason").isNotNull()).count()
 
 
 def feed_csv_path(src: str, table: str) -> str:

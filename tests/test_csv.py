@@ -61,3 +61,27 @@ def test_round_trip_of_good_feed_lines(spark, sf_small, scratch_dir):
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(out))
     back = read_feed_csv(spark, scratch_dir, "crm_prd_info")
     assert normalized([tuple(r) for r in back.collect()]) == normalized([tuple(r) for r in clean.collect()])
+
+
+def test_bronze_load_from_csv_folder(spark, sf_small, scratch_dir):
+    from tessera.plans import warehouse as wh
+    from tessera.schemas import BRONZE, TABLE_FEED
+    from tessera.sources.store import read_table
+
+    src = f"{scratch_dir}/src"
+    for table, schema in BRONZE.items():
+        header = ",".join(schema.fieldNames())
+        _write(f"{src}/{TABLE_FEED[table]}.csv", header + "\n")
+    # Rows made up for this test; the demographics feed gets one short line.
+    _write(f"{src}/source_crm/cust_info.csv",
+           "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date\n"
+           "1,AW1, Ann ,Lee,M,F,2020-01-01\n2,AW2,Bo,Ray,S,,\n")
+    _write(f"{src}/source_erp/cust_az12.csv", "cid,bdate,gen\nNASAW1,1970-01-01,F\nAW2,1970-01-01\n")
+    strict = wh.run_bronze_load_csv(spark, src, f"{scratch_dir}/wh1")
+    assert [r[5] for r in strict] == ["ok", "ok", "ok", "failed", "skipped", "skipped"]
+    assert strict[0][2] == 2
+    lenient = wh.run_bronze_load_csv(spark, src, f"{scratch_dir}/wh2", max_errors=1)
+    assert [r[5] for r in lenient] == ["ok"] * 6
+    assert (lenient[3][2], lenient[3][3]) == (1, 1)
+    customers = read_table(spark, wh.table_path(f"{scratch_dir}/wh2", "bronze", "crm_cust_info"))
+    assert sorted(r.cst_firstname for r in customers.collect()) == [" Ann ", "Bo"]
