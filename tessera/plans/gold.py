@@ -172,6 +172,41 @@ class Gold:
         return self._cache["fact_sales"]
 
 
+class StoredGold(Gold):
+    """The gold model read from a warehouse folder written by the layer loads.
+
+    Reports built on it scan the stored silver and gold tables instead of
+    recomputing them from bronze.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: str, as_of: _dt.datetime = DEFAULT_AS_OF):
+        super().__init__(spark, warehouse, as_of)
+        self.warehouse = warehouse.rstrip("/")
+
+    def _stored(self, layer: str, table: str) -> DataFrame:
+        from tessera.sources.store import read_table
+
+        key = f"{layer}:{table}"
+        if key not in self._cache:
+            self._cache[key] = read_table(self.spark, f"{self.warehouse}/{layer}/{table}")
+        return self._cache[key]
+
+    def silver(self, table: str) -> DataFrame:
+        return self._stored("silver", table)
+
+    @property
+    def dim_customers(self) -> DataFrame:
+        return self._stored("gold", "dim_customers")
+
+    @property
+    def dim_products(self) -> DataFrame:
+        return self._stored("gold", "dim_products")
+
+    @property
+    def fact_sales(self) -> DataFrame:
+        return self._stored("gold", "fact_sales")
+
+
 def dim_customers(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Customer dimension from the landing folder ``root``."""
     return Gold(spark, root, as_of).dim_customers

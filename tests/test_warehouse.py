@@ -74,3 +74,22 @@ def test_refresh_end_to_end_and_restart(spark, sf_small, scratch_dir):
     assert again == first
     assert _rows(read_table(spark, wh.table_path(scratch_dir, "gold", "fact_sales")), fact.columns) == _rows(
         fact, fact.columns)
+
+
+def test_reports_over_stored_gold(spark, sf_small, scratch_dir):
+    from tessera.plans import reports
+    from tessera.plans.gold import Gold, StoredGold
+    from tests.oracle import normalized
+
+    wh.refresh(spark, read_landing(spark, sf_small, "feed_lines"), scratch_dir)
+    stored = StoredGold(spark, scratch_dir)
+    live = Gold(spark, scratch_dir)
+    live.silver = lambda t: read_table(spark, wh.table_path(scratch_dir, "silver", t))
+    for build in (
+        lambda g: reports.customer_behavior_report(g.fact_sales, g.dim_customers),
+        lambda g: reports.sales_trends_report(g.fact_sales),
+        lambda g: reports.product_performance_report(g.fact_sales, g.dim_products),
+    ):
+        a = normalized([tuple(r) for r in build(stored).collect()])
+        b = normalized([tuple(r) for r in build(live).collect()])
+        assert a == b and len(a) > 0
