@@ -1,12 +1,19 @@
-"""Join helpers."""
+"""Join helpers for lookups of a large, possibly skewed side against a unique side."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest row count a lookup table may have to be copied to every executor.
 BROADCAST_ROW_LIMIT = 100_000
+# A key is hot when it holds at least this share of the sampled rows.
+HOT_SHARE = 0.02
+# Fraction of the large side sampled to find hot keys, and its seed.
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 17
+# Number of tasks a hot key's rows are spread over.
+SALT_BUCKETS = 32
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -16,6 +23,57 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     left to the planner, which shuffles it or broadcasts it only when adaptive
     execution measures it small at run time.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if is_small(df, max_rows):
         return F.broadcast(df)
     return df
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads at most one row more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
+             fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> list:
+    """Keys holding at least ``share`` of a seeded sample of ``df``'s rows (at most 1/share keys).
+
+    The sample only finds the keys; no row is ever dropped because of it.
+    """
+    sample = df.select(key).sample(False, fraction, seed)
+    total = sample.select(F.count(F.lit(1))).scalar()
+    counted = sample.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    hot = counted.where(F.col("n") >= total * F.lit(share)).select(key)
+    return [r[0] for r in hot.limit(int(1 / share) + 1).collect()]
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str, how: str = "left",
+    key_as: str | None = None, max_broadcast_rows: int = BROADCAST_ROW_LIMIT, buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Join ``facts`` to ``lookup``, whose ``lookup_key`` is unique, on ``fact_key = lookup_key``.
+
+    A lookup of proven small size is broadcast. Otherwise the keys that hold
+    a large share of the fact rows are salted: their fact rows are spread
+    over ``buckets`` by a hash of the whole row, and only their lookup rows
+    are copied once per bucket, so a key with a third of all rows is joined
+    by many tasks instead of one. Other keys join as usual. The lookup's key
+    column is returned as ``key_as`` (NULL where nothing matched) or dropped.
+    """
+    lk = "__lookup_key"
+    lookup = lookup.withColumnRenamed(lookup_key, lk)
+    if is_small(lookup, max_broadcast_rows):
+        out = facts.join(F.broadcast(lookup), F.col(fact_key) == F.col(lk), how)
+    else:
+        hot = hot_keys(facts, fact_key)
+        if not hot:
+            out = facts.join(lookup, F.col(fact_key) == F.col(lk), how)
+        else:
+            salt = F.when(F.col(fact_key).isin(hot), F.pmod(F.xxhash64(*facts.columns), F.lit(buckets)))
+            salted_facts = facts.withColumn("__salt", salt.otherwise(F.lit(0)).cast("int"))
+            copies = F.when(F.col(lk).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
+                F.array(F.lit(0))
+            )
+            salted_lookup = lookup.withColumn("__lsalt", F.explode(copies))
+            cond = (F.col(fact_key) == F.col(lk)) & (F.col("__salt") == F.col("__lsalt"))
+            out = salted_facts.join(salted_lookup, cond, how).drop("__salt", "__lsalt")
+    return out.withColumnRenamed(lk, key_as) if key_as else out.drop(lk)

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from tessera.functions.measures import derive_price, price_was_derived, reconcile_amount
 from tessera.functions.text import strip_chars, untrimmed
 from tessera.operators.dedup import latest_per_key
+from tessera.operators.joins import lookup_join
 from tessera.plans.silver import customer_survivor_order, read_silver, with_silver_sql
 from tessera.schemas import BRONZE, TABLE_ORDER, UNKNOWN_LABEL
 from tessera.settings import DEFAULT_AS_OF
@@ -59,9 +60,9 @@ def orphan_lines(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     """Silver order lines whose customer or product is unknown to silver."""
     known_customers = customers.select(F.col("cst_id").alias("__c")).where(F.col("__c").isNotNull()).distinct()
     known_products = products.select(F.col("prd_key").alias("__p")).where(F.col("__p").isNotNull()).distinct()
+    with_customer = lookup_join(sales, known_customers, "sls_cust_id", "__c", key_as="__c")
     flagged = (
-        sales.join(known_customers, sales["sls_cust_id"] == F.col("__c"), "left")
-        .join(known_products, sales["sls_prd_key"] == F.col("__p"), "left")
+        lookup_join(with_customer, known_products, "sls_prd_key", "__p", key_as="__p")
         .select(
             "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt",
             F.col("__c").isNull().alias("missing_customer"),

@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import lookup_join
 from tessera.plans.gold import Gold
 from tessera.plans.reports import customer_rfm_report, order_headers_report
 from tessera.settings import DEFAULT_AS_OF
@@ -100,8 +101,9 @@ FORECAST_MONTHS = 12
 
 def monthly_category_sales(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Sales per (category, month) of dated lines; unmatched products form the NULL category."""
-    lines = fact.where(F.col("order_date").isNotNull()).join(
-        dim_products.select("product_key", "category"), "product_key", "left"
+    lines = lookup_join(
+        fact.where(F.col("order_date").isNotNull()), dim_products.select("product_key", "category"),
+        "product_key", "product_key",
     )
     return lines.groupBy("category", F.trunc("order_date", "month").alias("month")).agg(
         F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("double").alias("sales")

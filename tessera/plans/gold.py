@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.dedup import latest_per_key
-from tessera.operators.joins import broadcast_if_small
+from tessera.operators.joins import broadcast_if_small, lookup_join
 from tessera.plans.silver import read_silver, with_silver_sql
 from tessera.schemas import UNKNOWN_LABEL
 from tessera.settings import DEFAULT_AS_OF
@@ -109,15 +109,14 @@ def build_fact_sales(sales: DataFrame, dim_customers: DataFrame, dim_products: D
     """Every silver order line with dimension keys; a key without a dimension row becomes NULL.
 
     Only the key columns of the dimensions take part, and both are unique, so
-    the joins never add or drop lines. Adaptive execution broadcasts a key
-    set that it measures small; otherwise the sort-merge join splits a
-    customer or product that holds a large share of the lines.
+    the joins never add or drop lines. A key set of proven small size is
+    broadcast; otherwise a customer or product that holds a large share of
+    the lines is salted across tasks (see ``lookup_join``).
     """
-    prod_keys = dim_products.select(F.col("product_key").alias("__pk"))
-    cust_keys = dim_customers.select(F.col("customer_id").alias("__ck"))
-    s = sales.join(prod_keys, sales["sls_prd_key"] == F.col("__pk"), "left").join(
-        cust_keys, sales["sls_cust_id"] == F.col("__ck"), "left"
-    )
+    prod_keys = dim_products.select("product_key")
+    cust_keys = dim_customers.select("customer_id")
+    s = lookup_join(sales, prod_keys, "sls_prd_key", "product_key", key_as="__pk")
+    s = lookup_join(s, cust_keys, "sls_cust_id", "customer_id", key_as="__ck")
     return s.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("__pk").alias("product_key"),

@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import lookup_join
 from tessera.operators.ordered import rank_within, with_running_sums
 from tessera.plans.gold import Gold, with_gold_sql
 from tessera.settings import DEFAULT_AS_OF, as_of_date
@@ -126,7 +127,7 @@ def customer_age_bands_report(fact: DataFrame, dim_customers: DataFrame, as_of:
     people = banded.join(buyers, "customer_id", "left").groupBy("age_band").agg(
         F.count(F.lit(1)).alias("customers"), F.count("__buyer").alias("buyers")
     )
-    money = per_order.join(banded, "customer_id").groupBy("age_band").agg(
+    money = lookup_join(per_order, banded, "customer_id", "customer_id", how="inner").groupBy("age_band").agg(
         _sum0("__sales").alias("total_sales"), F.count_distinct("order_number").alias("orders")
     )
     out = people.join(money, "age_band", "left")
@@ -272,7 +273,7 @@ def sales_by_country_year_report(fact: DataFrame, dim_customers: DataFrame) -> D
     """Sales, quantity, orders and buying customers per customer country and order year."""
     dated = fact.where(F.col("order_date").isNotNull())
     countries = dim_customers.select("customer_id", "country")
-    lines = dated.join(countries, "customer_id", "left")
+    lines = lookup_join(dated, countries, "customer_id", "customer_id")
     return lines.groupBy("country", F.year("order_date").alias("order_year")).agg(
         _sum0("sales_amount").alias("total_sales"),
         _sum0("quantity").alias("quantity"),
@@ -285,7 +286,7 @@ def sales_by_category_month_report(fact: DataFrame, dim_products: DataFrame) ->
     """Monthly sales, quantity and orders per product category and subcategory."""
     dated = fact.where(F.col("order_date").isNotNull())
     cats = dim_products.select("product_key", "category", "subcategory")
-    lines = dated.join(cats, "product_key", "left")
+    lines = lookup_join(dated, cats, "product_key", "product_key")
     return lines.groupBy("category", "subcategory", _month("order_date").alias("month")).agg(
         _sum0("sales_amount").alias("total_sales"),
         _sum0("quantity").alias("quantity"),
@@ -315,7 +316,7 @@ def sales_kpis_by_year_report(fact: DataFrame) -> DataFrame:
 def category_year_over_year_report(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Each category's yearly sales against the same category's previous calendar year."""
     dated = fact.where(F.col("order_date").isNotNull())
-    lines = dated.join(dim_products.select("product_key", "category"), "product_key", "left")
+    lines = lookup_join(dated, dim_products.select("product_key", "category"), "product_key", "product_key")
     yearly = lines.groupBy("category", F.year("order_date").alias("order_year")).agg(
         _sum0("sales_amount").alias("total_sales")
     )
