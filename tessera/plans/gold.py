@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators.dedup import latest_per_key
 from tessera.operators.joins import broadcast_if_small, lookup_join
+from tessera.functions.text import product_short_key
 from tessera.plans.silver import read_silver, with_silver_sql
+from tessera.sources.tables import read_bronze
 from tessera.schemas import UNKNOWN_LABEL
 from tessera.settings import DEFAULT_AS_OF
 
@@ -93,15 +95,21 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def dimension_keys(customers: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The key sets of the two dimensions, straight from silver.
+def dimension_keys(bronze_customers: DataFrame, bronze_products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The key sets of the two dimensions, derived from bronze with one aggregate each.
 
-    ``dim_customers`` has one row per silver customer id and ``dim_products``
-    one per current product key, so the fact can be keyed without building
-    the enriched dimensions (no ERP or category joins in the fact's plan).
+    ``dim_customers`` holds one row per non-NULL customer id. ``dim_products``
+    holds one row per short product key: every delivered key has a last
+    version, whose end stays open, so each non-NULL key yields its short key.
+    Neither set needs the dimension itself (no window, no ERP or category
+    join), which keeps the fact's plan and the lookups' size checks cheap.
     """
-    customer_keys = customers.select(F.col("cst_id").alias("customer_id"))
-    product_keys = current_product_versions(products).select(F.col("prd_key").alias("product_key"))
+    customer_keys = bronze_customers.where(F.col("cst_id").isNotNull()).select(
+        F.col("cst_id").alias("customer_id")
+    ).distinct()
+    product_keys = bronze_products.where(F.col("prd_key").isNotNull()).select(
+        product_short_key("prd_key").alias("product_key")
+    ).distinct()
     return customer_keys, product_keys
 
 
@@ -163,7 +171,8 @@ class Gold:
     def fact_sales(self) -> DataFrame:
         if "fact_sales" not in self._cache:
             customer_keys, product_keys = dimension_keys(
-                self.silver("crm_cust_info"), self.silver("crm_prd_info")
+                read_bronze(self.spark, self.root, "crm_cust_info"),
+                read_bronze(self.spark, self.root, "crm_prd_info"),
             )
             self._cache["fact_sales"] = build_fact_sales(
                 self.silver("crm_sales_details"), customer_keys, product_keys

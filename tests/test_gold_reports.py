@@ -45,3 +45,13 @@ def test_fact_keeps_every_line_and_total(spark, sf_mid):
     assert g.dim_products.groupBy("product_key").count().where("count > 1").count() == 0
     orphans = fact.where(F.col("customer_id").isNotNull()).join(g.dim_customers, "customer_id", "left_anti")
     assert orphans.count() == 0
+
+
+def test_dimension_key_sets_equal_dimension_keys(spark, odd_dir):
+    from tessera.sources.tables import read_bronze
+
+    g = gold.Gold(spark, odd_dir)
+    customer_keys, product_keys = gold.dimension_keys(
+        read_bronze(spark, odd_dir, "crm_cust_info"), read_bronze(spark, odd_dir, "crm_prd_info"))
+    assert sorted(r[0] for r in customer_keys.collect()) == sorted(r[0] for r in g.dim_customers.select("customer_id").collect())
+    assert sorted(r[0] for r in product_keys.collect()) == sorted(r[0] for r in g.dim_products.select("product_key").collect())
