@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.intervals import as_of_lookup
+from tessera.operators.joins import lookup_join
 from tessera.plans.silver import read_silver, with_silver_sql
 from tessera.settings import DEFAULT_AS_OF
 
@@ -56,7 +57,8 @@ def product_pairs(sales: DataFrame, min_orders: int = 20) -> DataFrame:
     A pair can reach the threshold only if each of its products does, so
     orders are first cut down to their frequent products (exact pruning);
     pairs are then formed within each order and counted with a partial
-    aggregate. A hot order is split across tasks by adaptive skew handling.
+    aggregate. An order holding a large share of the lines is salted, so its
+    pairs are produced by many tasks (see ``lookup_join``).
     """
     basket = (
         sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
@@ -68,7 +70,7 @@ def product_pairs(sales: DataFrame, min_orders: int = 20) -> DataFrame:
     pruned = basket.join(frequent.select("prd"), "prd", "left_semi")
     a = pruned.select(F.col("ord"), F.col("prd").alias("product_a"))
     b = pruned.select(F.col("ord").alias("__ord"), F.col("prd").alias("product_b"))
-    pairs = a.join(b, (F.col("ord") == F.col("__ord")) & (F.col("product_a") < F.col("product_b")))
+    pairs = lookup_join(a, b, "ord", "__ord", how="inner").where(F.col("product_a") < F.col("product_b"))
     together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
     together = together.where(F.col("orders_together") >= min_orders)
     sa = frequent.select(F.col("prd").alias("product_a"), F.col("n").alias("orders_a"))
