@@ -50,3 +50,36 @@ def test_version_lookup_against_brute_force(spark):
     want = sorted((s.sls_ord_num, brute(s.sls_prd_key, s.sls_order_dt)) for s in sales.collect())
     assert got == want
     assert dict(got)["SO3"] == 3
+
+
+def test_product_pairs_against_brute_force_with_a_huge_order(spark):
+    import itertools
+    import random
+
+    rng = random.Random(11)
+    lines = []
+    for o in range(300):
+        for _ in range(rng.randint(1, 4)):
+            lines.append((f"SO{o}", f"P{rng.randint(0, 12)}"))
+    lines += [("SOBIG", f"P{p}") for p in range(13)] * 40      # one order with a third of the lines
+    lines += [(None, "P1"), ("SO1", None)]
+    sales = spark.createDataFrame(lines, "sls_ord_num string, sls_prd_key string")
+    got = {(r.product_a, r.product_b): (r.orders_together, r.orders_a, r.orders_b, round(r.lift, 9))
+           for r in pa.product_pairs(sales, min_orders=5).collect()}
+
+    baskets: dict[str, set] = {}
+    for o, p in lines:
+        if o is not None and p is not None:
+            baskets.setdefault(o, set()).add(p)
+    total = len({o for o, _ in lines if o is not None})
+    support: dict[str, int] = {}
+    for items in baskets.values():
+        for p in items:
+            support[p] = support.get(p, 0) + 1
+    together: dict[tuple, int] = {}
+    for items in baskets.values():
+        for a, b in itertools.combinations(sorted(items), 2):
+            together[(a, b)] = together.get((a, b), 0) + 1
+    want = {k: (n, support[k[0]], support[k[1]], round(n * total / (support[k[0]] * support[k[1]]), 9))
+            for k, n in together.items() if n >= 5}
+    assert got == want and len(want) > 0
