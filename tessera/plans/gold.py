@@ -9,6 +9,7 @@ customers.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.operators.dedup import latest_per_key
 from tessera.operators.joins import broadcast_if_small, lookup_join
 from tessera.functions.text import product_short_key
-from tessera.plans.silver import read_silver, with_silver_sql
+from tessera.plans.silver import silver_from_bronze, with_silver_sql
 from tessera.sources.tables import read_bronze
 from tessera.schemas import UNKNOWN_LABEL
 from tessera.settings import DEFAULT_AS_OF
@@ -139,16 +140,30 @@ def build_fact_sales(sales: DataFrame, dim_customers: DataFrame, dim_products: D
 
 
 class Gold:
-    """The gold model computed from a landing folder, built lazily and shared by reports."""
+    """The gold model computed from bronze tables, built lazily and shared by reports.
 
-    def __init__(self, spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF):
+    Bronze tables come from the landing folder ``root`` unless ``bronze``
+    (a function of the table name) supplies them, e.g. from a warehouse.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF,
+        bronze: Callable[[str], DataFrame] | None = None,
+    ):
         self.spark, self.root, self.as_of = spark, root, as_of
+        self._bronze = bronze or (lambda table: read_bronze(spark, root, table))
         self._cache: dict[str, DataFrame] = {}
 
+    def bronze(self, table: str) -> DataFrame:
+        key = f"bronze:{table}"
+        if key not in self._cache:
+            self._cache[key] = self._bronze(table)
+        return self._cache[key]
+
     def silver(self, table: str) -> DataFrame:
         key = f"silver:{table}"
         if key not in self._cache:
-            self._cache[key] = read_silver(self.spark, self.root, table, self.as_of)
+            self._cache[key] = silver_from_bronze(self.bronze(table), table, self.as_of)
         return self._cache[key]
 
     @property
@@ -170,10 +185,7 @@ class Gold:
     @property
     def fact_sales(self) -> DataFrame:
         if "fact_sales" not in self._cache:
-            customer_keys, product_keys = dimension_keys(
-                read_bronze(self.spark, self.root, "crm_cust_info"),
-                read_bronze(self.spark, self.root, "crm_prd_info"),
-            )
+            customer_keys, product_keys = dimension_keys(self.bronze("crm_cust_info"), self.bronze("crm_prd_info"))
             self._cache["fact_sales"] = build_fact_sales(
                 self.silver("crm_sales_details"), customer_keys, product_keys
             )
@@ -199,6 +211,9 @@ class StoredGold(Gold):
             self._cache[key] = read_table(self.spark, f"{self.warehouse}/{layer}/{table}")
         return self._cache[key]
 
+    def bronze(self, table: str) -> DataFrame:
+        return self._stored("bronze", table)
+
     def silver(self, table: str) -> DataFrame:
         return self._stored("silver", table)
 

@@ -83,8 +83,7 @@ def test_reports_over_stored_gold(spark, sf_small, scratch_dir):
 
     wh.refresh(spark, read_landing(spark, sf_small, "feed_lines"), scratch_dir)
     stored = StoredGold(spark, scratch_dir)
-    live = Gold(spark, scratch_dir)
-    live.silver = lambda t: read_table(spark, wh.table_path(scratch_dir, "silver", t))
+    live = Gold(spark, scratch_dir, bronze=lambda t: read_table(spark, wh.table_path(scratch_dir, "bronze", t)))
     for build in (
         lambda g: reports.customer_behavior_report(g.fact_sales, g.dim_customers),
         lambda g: reports.sales_trends_report(g.fact_sales),
