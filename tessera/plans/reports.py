@@ -295,17 +295,29 @@ def sales_by_category_month_report(fact: DataFrame, dim_products: DataFrame) ->
 
 
 def sales_kpis_by_year_report(fact: DataFrame) -> DataFrame:
-    """Headline figures per order year."""
+    """Headline figures per order year.
+
+    Lines are first reduced per (year, order, customer, product), so the
+    three exact distinct counts run over far fewer rows.
+    """
     dated = fact.where(F.col("order_date").isNotNull())
     unmatched = F.col("customer_id").isNull() | F.col("product_key").isNull()
-    agg = dated.groupBy(F.year("order_date").alias("order_year")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        _sum0("sales_amount").alias("total_sales"),
-        _sum0("quantity").alias("quantity"),
+    partial = dated.groupBy(
+        F.year("order_date").alias("order_year"), "order_number", "customer_id", "product_key"
+    ).agg(
+        F.count(F.lit(1)).alias("__lines"),
+        F.sum("sales_amount").alias("__sales"),
+        F.sum("quantity").alias("__qty"),
+        F.count(F.when(unmatched, 1)).alias("__unmatched"),
+    )
+    agg = partial.groupBy("order_year").agg(
+        F.sum("__lines").cast("long").alias("lines"),
+        _sum0("__sales").alias("total_sales"),
+        _sum0("__qty").alias("quantity"),
         F.count_distinct("order_number").alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("product_key").alias("products"),
-        F.count(F.when(unmatched, 1)).alias("unmatched_lines"),
+        F.sum("__unmatched").cast("long").alias("unmatched_lines"),
     )
     return agg.select(
         "order_year", "lines", "total_sales", "quantity", "orders", "customers", "products",
@@ -331,16 +343,28 @@ def category_year_over_year_report(fact: DataFrame, dim_products: DataFrame) ->
 
 
 def order_headers_report(fact: DataFrame) -> DataFrame:
-    """One header per order: customer, dates, line count and totals."""
-    return fact.groupBy("order_number").agg(
+    """One header per order: customer, dates, line count and totals.
+
+    Lines are first reduced per (order, customer, product), so the exact
+    distinct counts per order run over far fewer rows.
+    """
+    partial = fact.groupBy("order_number", "customer_id", "product_key").agg(
+        F.count(F.lit(1)).alias("__lines"),
+        F.min("order_date").alias("__order"),
+        F.max("shipping_date").alias("__ship"),
+        F.min("due_date").alias("__due"),
+        F.sum("sales_amount").alias("__sales"),
+        F.sum("quantity").alias("__qty"),
+    )
+    return partial.groupBy("order_number").agg(
         F.min("customer_id").alias("customer_id"),
         F.count_distinct("customer_id").alias("customers"),
-        F.count(F.lit(1)).alias("lines"),
-        F.min("order_date").alias("order_date"),
-        F.max("shipping_date").alias("last_ship_date"),
-        F.min("due_date").alias("due_date"),
-        F.sum("sales_amount").cast("long").alias("total_sales"),
-        F.sum("quantity").cast("long").alias("total_quantity"),
+        F.sum("__lines").cast("long").alias("lines"),
+        F.min("__order").alias("order_date"),
+        F.max("__ship").alias("last_ship_date"),
+        F.min("__due").alias("due_date"),
+        F.sum("__sales").cast("long").alias("total_sales"),
+        F.sum("__qty").cast("long").alias("total_quantity"),
         F.count_distinct("product_key").alias("products"),
     )
 
