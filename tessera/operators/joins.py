@@ -28,8 +28,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
+# Above this planner size estimate a side is treated as large without counting it.
+ESTIMATE_LIMIT_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (an upper-bound style guess, not a proof)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (reads at most one row more)."""
+    """Whether ``df`` provably has at most ``max_rows`` rows.
+
+    A side the optimizer already estimates as large is not counted at all
+    (it would cost a full extra pass); otherwise the proof is an exact count
+    that reads at most one row more than allowed.
+    """
+    if estimated_bytes(df) > ESTIMATE_LIMIT_BYTES:
+        return False
     return df.limit(max_rows + 1).count() <= max_rows
 
 

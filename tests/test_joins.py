@@ -16,7 +16,7 @@ def test_salted_lookup_join_equals_plain_join(spark):
         F.col("id").alias("line"),
     )
     lookup = spark.range(0, 400).select(F.col("id").alias("key"), (F.col("id") * 2).alias("attr")).union(
-        spark.createDataFrame([(11000, -1)], "key long, attr long"))
+        spark.range(11000, 11001).select(F.col("id").alias("key"), F.lit(-1).cast("long").alias("attr")))
     assert hot_keys(facts, "k") == [11000]
     got = lookup_join(facts, lookup, "k", "key", max_broadcast_rows=10, key_as="key")
     want = facts.join(lookup, facts["k"] == lookup["key"], "left")
@@ -26,3 +26,11 @@ def test_salted_lookup_join_equals_plain_join(spark):
     assert "__salt" in plan and "__lsalt" in plan
     small = lookup_join(facts, lookup, "k", "key", key_as="key")
     assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+
+
+def test_size_estimate_is_available(spark):
+    from tessera.operators.joins import estimated_bytes, is_small
+
+    df = spark.range(10)
+    assert estimated_bytes(df) > 0
+    assert is_small(df, 10) and not is_small(df, 9)
