@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +67,7 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str, how: str = "left",
     key_as: str | None = None, max_broadcast_rows: int = BROADCAST_ROW_LIMIT, buckets: int = SALT_BUCKETS,
+    hot: list | Callable[[], list] | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup``, whose ``lookup_key`` is unique, on ``fact_key = lookup_key``.
 
@@ -74,13 +77,19 @@ def lookup_join(
     are copied once per bucket, so a key with a third of all rows is joined
     by many tasks instead of one. Other keys join as usual. The lookup's key
     column is returned as ``key_as`` (NULL where nothing matched) or dropped.
+    ``max_broadcast_rows`` 0 skips the broadcast check, and ``hot`` gives the
+    hot keys (or a function finding them, called only when needed) when the
+    caller can find them on a cheaper input than ``facts``.
     """
     lk = "__lookup_key"
     lookup = lookup.withColumnRenamed(lookup_key, lk)
-    if is_small(lookup, max_broadcast_rows):
+    if max_broadcast_rows > 0 and is_small(lookup, max_broadcast_rows):
         out = facts.join(F.broadcast(lookup), F.col(fact_key) == F.col(lk), how)
     else:
-        hot = hot_keys(facts, fact_key)
+        if hot is None:
+            hot = hot_keys(facts, fact_key)
+        elif callable(hot):
+            hot = hot()
         if not hot:
             out = facts.join(lookup, F.col(fact_key) == F.col(lk), how)
         else:

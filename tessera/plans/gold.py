@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.dedup import latest_per_key
-from tessera.operators.joins import broadcast_if_small, lookup_join
+from tessera.operators.joins import broadcast_if_small, hot_keys, lookup_join
 from tessera.functions.text import product_short_key
 from tessera.plans.silver import silver_from_bronze, with_silver_sql
 from tessera.sources.tables import read_bronze
@@ -125,7 +125,9 @@ def build_fact_sales(sales: DataFrame, dim_customers: DataFrame, dim_products: D
     prod_keys = dim_products.select("product_key")
     cust_keys = dim_customers.select("customer_id")
     s = lookup_join(sales, prod_keys, "sls_prd_key", "product_key", key_as="__pk")
-    s = lookup_join(s, cust_keys, "sls_cust_id", "customer_id", key_as="__ck")
+    s = lookup_join(
+        s, cust_keys, "sls_cust_id", "customer_id", key_as="__ck", hot=lambda: hot_keys(sales, "sls_cust_id")
+    )
     return s.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("__pk").alias("product_key"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.intervals import as_of_lookup
-from tessera.operators.joins import lookup_join
+from tessera.operators.joins import hot_keys, lookup_join
 from tessera.plans.silver import read_silver, with_silver_sql
 from tessera.settings import DEFAULT_AS_OF
 
@@ -70,7 +70,10 @@ def product_pairs(sales: DataFrame, min_orders: int = 20) -> DataFrame:
     pruned = basket.join(frequent.select("prd"), "prd", "left_semi")
     a = pruned.select(F.col("ord"), F.col("prd").alias("product_a"))
     b = pruned.select(F.col("ord").alias("__ord"), F.col("prd").alias("product_b"))
-    pairs = lookup_join(a, b, "ord", "__ord", how="inner").where(F.col("product_a") < F.col("product_b"))
+    hot_orders = hot_keys(sales.select(F.col("sls_ord_num").alias("ord")), "ord")
+    pairs = lookup_join(a, b, "ord", "__ord", how="inner", max_broadcast_rows=0, hot=hot_orders).where(
+        F.col("product_a") < F.col("product_b")
+    )
     together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
     together = together.where(F.col("orders_together") >= min_orders)
     sa = frequent.select(F.col("prd").alias("product_a"), F.col("n").alias("orders_a"))

@@ -34,3 +34,15 @@ def test_size_estimate_is_available(spark):
     df = spark.range(10)
     assert estimated_bytes(df) > 0
     assert is_small(df, 10) and not is_small(df, 9)
+
+
+def test_salted_path_on_sales_with_the_hot_reseller(spark, sf_mid):
+    from tessera.plans.silver import read_silver
+
+    sales = read_silver(spark, sf_mid, "crm_sales_details")
+    customers = read_silver(spark, sf_mid, "crm_cust_info").select("cst_id", "cst_key")
+    hot = hot_keys(sales, "sls_cust_id")
+    assert 11000 in hot
+    got = lookup_join(sales, customers, "sls_cust_id", "cst_id", max_broadcast_rows=0, key_as="cst_id")
+    want = sales.join(customers, sales["sls_cust_id"] == customers["cst_id"], "left")
+    assert normalized([tuple(r) for r in got.collect()]) == normalized([tuple(r) for r in want.collect()])
