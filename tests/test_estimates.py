@@ -44,6 +44,7 @@ def test_quantiles_are_real_order_totals_within_rank_error(spark, sf_mid):
 
 
 def test_segments_recover_separated_groups(spark):
+    # Customer figures made up for this test.
     rows = []
     for i in range(60):
         rows.append((i, 5 + i % 3, 40 + i % 5, 90000 + i))       # recent, frequent, big spenders
@@ -55,6 +56,7 @@ def test_segments_recover_separated_groups(spark):
 
 
 def test_forecast_reproduces_exact_trend_and_season(spark):
+    # A sales history made up for this test: linear trend plus a December peak.
     rows = []
     start = dt.date(2020, 1, 1)
     for m in range(36):

@@ -22,6 +22,7 @@ def test_on_odd_rows(spark, odd_dir, name):
 
 def test_version_lookup_against_brute_force(spark):
     d = dt.date
+    # Product versions and order lines made up for this test.
     products = spark.createDataFrame(
         [
             (1, "A_B", "X", 10, d(2020, 1, 1), d(2020, 6, 30)),
@@ -57,6 +58,7 @@ def test_product_pairs_against_brute_force_with_a_huge_order(spark):
     import random
 
     rng = random.Random(11)
+    # Order lines made up for this test.
     lines = []
     for o in range(300):
         for _ in range(rng.randint(1, 4)):
