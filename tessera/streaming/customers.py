@@ -5,6 +5,8 @@ new records keeps, per id, the record that wins under the silver rule
 (newest create date, NULL dates losing, then the raw tie-break columns), so
 the result does not depend on arrival order, and merging the same records
 twice changes nothing. The silver table is derived from the stored records.
+Both are partitioned by a hash bucket of the id, and a merge rewrites only
+the buckets its records fall into.
 """
 
 from __future__ import annotations
@@ -16,8 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans.silver import decode_customers, latest_customer_records
 from tessera.schemas import BRONZE
-from tessera.settings import DEFAULT_AS_OF, fresh_work_dir
-from tessera.sources.store import read_table, replace_table, table_exists
+from tessera.settings import DEFAULT_AS_OF, ensure_checkpoint_dir, fresh_work_dir, path_exists
 from tessera.sources.tables import read_bronze
 from tessera.streaming.sales import _await
 from tessera.streaming.sources import stream_landing
@@ -40,12 +41,49 @@ def merge_customer_records(current: DataFrame | None, incoming: DataFrame) -> Da
     return untouched.unionByName(latest_customer_records(contenders))
 
 
+# Hash buckets of the customer id; a merge rewrites only the buckets it touches.
+CUSTOMER_BUCKETS = 64
+
+
+def _bucket(c: str):
+    return F.pmod(F.xxhash64(F.col(c)), F.lit(CUSTOMER_BUCKETS)).cast("int")
+
+
+def _write_buckets(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+
+
 def merge_into(spark: SparkSession, folder: str, incoming: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> int:
-    """Merge ``incoming`` raw records into the customer tables under ``folder``; returns silver rows."""
-    records_table, silver_table = f"{folder}/customer_records", f"{folder}/crm_cust_info"
-    current = read_table(spark, records_table) if table_exists(spark, records_table) else None
-    replace_table(merge_customer_records(current, incoming), records_table)
-    return replace_table(decode_customers(read_table(spark, records_table), as_of), silver_table)
+    """Merge ``incoming`` raw records into the customer tables under ``folder``; returns rows rewritten.
+
+    Both tables are partitioned by a hash bucket of the id. Only the buckets
+    holding an incoming id are read, re-decided and overwritten; the merge
+    is idempotent, so replaying a delivery or a micro-batch changes nothing.
+    """
+    records_path, silver_path = f"{folder}/customer_records", f"{folder}/crm_cust_info"
+    incoming = incoming.select(*RAW_COLUMNS)
+    touched = [
+        r[0] for r in incoming.where(F.col("cst_id").isNotNull()).select(_bucket("cst_id")).distinct().collect()
+    ]
+    if not touched:
+        return 0
+    if path_exists(spark, records_path):
+        current = spark.read.parquet(records_path).where(F.col("bucket").isin(touched)).select(*RAW_COLUMNS)
+        merged = merge_customer_records(current, incoming)
+    else:
+        merged = merge_customer_records(None, incoming)
+    ensure_checkpoint_dir(spark)
+    # Cut lineage from the files that are about to be replaced.
+    merged = merged.withColumn("bucket", _bucket("cst_id")).checkpoint(eager=True)
+    _write_buckets(merged, records_path)
+    decoded = decode_customers(merged.drop("bucket"), as_of).withColumn("bucket", _bucket("cst_id"))
+    _write_buckets(decoded, silver_path)
+    return merged.count()
+
+
+def read_current_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The current silver customer table kept under ``folder``."""
+    return spark.read.parquet(f"{folder}/crm_cust_info").drop("bucket")
 
 
 def start_customer_latest(
@@ -84,7 +122,7 @@ def stream_customer_latest(spark: SparkSession, root: str, as_of: _dt.datetime =
     work = fresh_work_dir(spark, "stream_customer_latest")
     _await(start_customer_latest(spark, stream_landing(spark, root, "crm_cust_info"), f"{work}/tables",
                                  f"{work}/ckpt", as_of))
-    return read_table(spark, f"{work}/tables/crm_cust_info")
+    return read_current_customers(spark, f"{work}/tables")
 
 
 def upsert_customers(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -92,4 +130,4 @@ def upsert_customers(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAU
     work = fresh_work_dir(spark, "upsert_customers")
     for delivery in deliveries(read_bronze(spark, root, "crm_cust_info")):
         merge_into(spark, work, delivery, as_of)
-    return read_table(spark, f"{work}/crm_cust_info")
+    return read_current_customers(spark, work)

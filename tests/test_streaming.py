@@ -94,9 +94,7 @@ def test_customer_stream_any_order(spark, odd_dir, scratch_dir):
     _arrive(paths, landing, 4)
     customers._await(customers.start_customer_latest(
         spark, stream_table(spark, landing, "crm_cust_info", max_files=1), folder, ckpt))
-    from tessera.sources.store import read_table
-
-    assert _rows(read_table(spark, f"{folder}/crm_cust_info")) == _rows(read_silver(spark, odd_dir, "crm_cust_info"))
+    assert _rows(customers.read_current_customers(spark, folder)) == _rows(read_silver(spark, odd_dir, "crm_cust_info"))
 
 
 def test_upsert_customers_matches_full_rebuild_and_is_idempotent(spark, odd_dir, scratch_dir):
@@ -105,9 +103,19 @@ def test_upsert_customers_matches_full_rebuild_and_is_idempotent(spark, odd_dir,
     assert sum(p.count() for p in parts) == bronze.count()
     for p in parts:
         customers.merge_into(spark, scratch_dir, p)
-    from tessera.sources.store import read_table
-
-    first = _rows(read_table(spark, f"{scratch_dir}/crm_cust_info"))
+    first = _rows(customers.read_current_customers(spark, scratch_dir))
     assert first == _rows(read_silver(spark, odd_dir, "crm_cust_info"))
     customers.merge_into(spark, scratch_dir, parts[1])
-    assert _rows(read_table(spark, f"{scratch_dir}/crm_cust_info")) == first
+    assert _rows(customers.read_current_customers(spark, scratch_dir)) == first
+    # A delivery of one customer rewrites only that customer's bucket.
+    import os
+
+    before = {d: sorted(os.listdir(f"{scratch_dir}/crm_cust_info/{d}")) for d in os.listdir(f"{scratch_dir}/crm_cust_info")
+              if d.startswith("bucket=")}
+    one = parts[2].where("cst_id is not null").limit(1)
+    customers.merge_into(spark, scratch_dir, one)
+    after = {d: sorted(os.listdir(f"{scratch_dir}/crm_cust_info/{d}")) for d in os.listdir(f"{scratch_dir}/crm_cust_info")
+             if d.startswith("bucket=")}
+    changed = [d for d in before if before[d] != after.get(d)]
+    assert len(changed) == 1
+    assert _rows(customers.read_current_customers(spark, scratch_dir)) == first
