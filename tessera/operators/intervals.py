@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import lookup_join
 from tessera.operators.ordered import with_next_in_group
 
 
@@ -42,9 +43,9 @@ def as_of_lookup(
     ``start <= date <= end`` (NULL end is open). Among several matches the one
     that is greatest under ``winner_order`` wins. The winner depends only on
     (key, date), so the range join runs on the distinct (key, date) pairs, the
-    winner is picked by an aggregate, and the facts get it through a plain
-    equi-join on (key, date). A hot product therefore spreads over its dates,
-    and no fact row is ever paired with more than one version.
+    winner is picked by an aggregate, and the facts get it through an
+    equi-join on (key, date) that salts a (key, date) holding a large share
+    of the facts. No fact row is ever paired with more than one version.
     """
     probes = (
         facts.select(F.col(fact_key).alias("__k"), F.col(fact_date).alias("__d"))
@@ -69,9 +70,4 @@ def as_of_lookup(
         F.max_by(F.struct(*[F.col(c) for c in payload]), order_key).alias("__win")
     )
     best = best.select("__k", "__d", *[F.col(f"__win.{c}").alias(c) for c in payload])
-    joined = facts.join(
-        best,
-        (facts[fact_key] == best["__k"]) & (facts[fact_date] == best["__d"]),
-        "left",
-    )
-    return joined.drop("__k", "__d")
+    return lookup_join(facts, best, [fact_key, fact_date], ["__k", "__d"], "left")

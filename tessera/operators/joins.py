@@ -65,40 +65,58 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str, how: str = "left",
-    key_as: str | None = None, max_broadcast_rows: int = BROADCAST_ROW_LIMIT, buckets: int = SALT_BUCKETS,
+    facts: DataFrame, lookup: DataFrame, fact_key: str | list[str], lookup_key: str | list[str],
+    how: str = "left", key_as: str | list[str] | None = None,
+    max_broadcast_rows: int = BROADCAST_ROW_LIMIT, buckets: int = SALT_BUCKETS,
     hot: list | Callable[[], list] | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to ``lookup``, whose ``lookup_key`` is unique, on ``fact_key = lookup_key``.
+    """Join ``facts`` to ``lookup`` on equal keys (one column or several, pairwise).
 
     A lookup of proven small size is broadcast. Otherwise the keys that hold
     a large share of the fact rows are salted: their fact rows are spread
     over ``buckets`` by a hash of the whole row, and only their lookup rows
     are copied once per bucket, so a key with a third of all rows is joined
-    by many tasks instead of one. Other keys join as usual. The lookup's key
-    column is returned as ``key_as`` (NULL where nothing matched) or dropped.
-    ``max_broadcast_rows`` 0 skips the broadcast check, and ``hot`` gives the
-    hot keys (or a function finding them, called only when needed) when the
-    caller can find them on a cheaper input than ``facts``.
+    by many tasks instead of one. Other keys join as usual. Several key
+    columns are tracked through one 64-bit hash of the key, which only
+    decides what to salt; the join itself compares the columns. The lookup's
+    key columns are returned as ``key_as`` (NULL where nothing matched) or
+    dropped. ``max_broadcast_rows`` 0 skips the broadcast check, and ``hot``
+    gives the hot keys (or a function finding them, called only when needed)
+    when the caller can find them on a cheaper input than ``facts``.
     """
-    lk = "__lookup_key"
-    lookup = lookup.withColumnRenamed(lookup_key, lk)
+    fkeys = [fact_key] if isinstance(fact_key, str) else list(fact_key)
+    lkeys = [lookup_key] if isinstance(lookup_key, str) else list(lookup_key)
+    names = None if key_as is None else ([key_as] if isinstance(key_as, str) else list(key_as))
+    renamed = [f"__lookup_key{i}" for i in range(len(lkeys))]
+    for old, new in zip(lkeys, renamed):
+        lookup = lookup.withColumnRenamed(old, new)
+    cond = None
+    for f, lk in zip(fkeys, renamed):
+        term = F.col(f) == F.col(lk)
+        cond = term if cond is None else cond & term
+    single = len(fkeys) == 1
+    fact_id = F.col(fkeys[0]) if single else F.xxhash64(*[F.col(c) for c in fkeys])
+    lookup_id = F.col(renamed[0]) if single else F.xxhash64(*[F.col(c) for c in renamed])
     if max_broadcast_rows > 0 and is_small(lookup, max_broadcast_rows):
-        out = facts.join(F.broadcast(lookup), F.col(fact_key) == F.col(lk), how)
+        out = facts.join(F.broadcast(lookup), cond, how)
     else:
         if hot is None:
-            hot = hot_keys(facts, fact_key)
+            hot = hot_keys(facts.select(fact_id.alias("__key_id")), "__key_id")
         elif callable(hot):
             hot = hot()
         if not hot:
-            out = facts.join(lookup, F.col(fact_key) == F.col(lk), how)
+            out = facts.join(lookup, cond, how)
         else:
-            salt = F.when(F.col(fact_key).isin(hot), F.pmod(F.xxhash64(*facts.columns), F.lit(buckets)))
+            salt = F.when(fact_id.isin(hot), F.pmod(F.xxhash64(*facts.columns), F.lit(buckets)))
             salted_facts = facts.withColumn("__salt", salt.otherwise(F.lit(0)).cast("int"))
-            copies = F.when(F.col(lk).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
+            copies = F.when(lookup_id.isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
                 F.array(F.lit(0))
             )
             salted_lookup = lookup.withColumn("__lsalt", F.explode(copies))
-            cond = (F.col(fact_key) == F.col(lk)) & (F.col("__salt") == F.col("__lsalt"))
-            out = salted_facts.join(salted_lookup, cond, how).drop("__salt", "__lsalt")
-    return out.withColumnRenamed(lk, key_as) if key_as else out.drop(lk)
+            out = salted_facts.join(salted_lookup, cond & (F.col("__salt") == F.col("__lsalt")), how)
+            out = out.drop("__salt", "__lsalt")
+    if names:
+        for old, new in zip(renamed, names):
+            out = out.withColumnRenamed(old, new)
+        return out
+    return out.drop(*renamed)

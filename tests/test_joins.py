@@ -46,3 +46,18 @@ def test_salted_path_on_sales_with_the_hot_reseller(spark, sf_mid):
     got = lookup_join(sales, customers, "sls_cust_id", "cst_id", max_broadcast_rows=0, key_as="cst_id")
     want = sales.join(customers, sales["sls_cust_id"] == customers["cst_id"], "left")
     assert normalized([tuple(r) for r in got.collect()]) == normalized([tuple(r) for r in want.collect()])
+
+
+def test_two_column_keys_with_a_hot_pair(spark):
+    facts = spark.range(20000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("P1")).otherwise(F.concat(F.lit("P"), (F.col("id") % 50).cast("string")))
+        .alias("k"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 7).cast("int").alias("d"),
+        F.col("id").alias("line"),
+    )
+    lookup = facts.select("k", "d").distinct().withColumn("w", F.length("k") + F.col("d"))
+    lookup = lookup.select(F.col("k").alias("lk"), F.col("d").alias("ld"), "w")
+    got = lookup_join(facts, lookup, ["k", "d"], ["lk", "ld"], max_broadcast_rows=0)
+    want = facts.join(lookup, (facts["k"] == lookup["lk"]) & (facts["d"] == lookup["ld"]), "left").drop("lk", "ld")
+    assert "__salt" in got._jdf.queryExecution().executedPlan().toString()
+    assert normalized([tuple(r) for r in got.collect()]) == normalized([tuple(r) for r in want.collect()])
