@@ -113,15 +113,15 @@ BRONZE_FEED_SQL = {table: _parse_sql(table) for table in BRONZE}
 
 REJECTED_FEED_LINES_SQL = (
     f"WITH prepared AS ({_PREPARED_SQL}), content AS ({_CONTENT_SQL}), "
-    f"verdicts AS (SELECT file, line_no, line, {_reason_sql()} AS reason FROM content)\n"
-    "SELECT file, line_no, line, reason FROM verdicts WHERE reason IS NOT NULL"
+    f"line_checks AS (SELECT file, line_no, line, {_reason_sql()} AS reason FROM content)\n"
+    "SELECT file, line_no, line, reason FROM line_checks WHERE reason IS NOT NULL"
 )
 
 FEED_LINE_COUNTS_SQL = (
     f"WITH prepared AS ({_PREPARED_SQL}), "
-    "verdicts AS (SELECT *, CASE WHEN line_no <> 1 AND body <> '' THEN "
+    "line_checks AS (SELECT *, CASE WHEN line_no <> 1 AND body <> '' THEN "
     f"(SELECT 1) END AS is_content, string_split(body, ',') AS f FROM prepared), "
-    f"reasoned AS (SELECT *, CASE WHEN is_content = 1 THEN {_reason_sql()} END AS reason FROM verdicts)\n"
+    f"reasoned AS (SELECT *, CASE WHEN is_content = 1 THEN {_reason_sql()} END AS reason FROM line_checks)\n"
     "SELECT file, min(feed) AS feed, count(*) AS total_lines, "
     "count(*) FILTER (WHERE suffix(line, chr(13))) AS crlf_lines, "
     "count(*) FILTER (WHERE line_no <> 1 AND body = '') AS empty_lines, "

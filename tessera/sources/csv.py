@@ -28,7 +28,7 @@ def csv_ingest(
     """Typed rows of the CSV file(s) at ``path``; strings over 50 characters are errors too.
 
     Strict reads (``max_errors`` 0) use Spark's CSV reader in FAILFAST mode.
-    With an error budget the files are read as text lines and judged by the
+    With an error budget the files are read as text lines and checked by the
     same rules as delivered feed lines (exact field count, typed fields,
     string length), because the CSV reader pads short lines with NULLs
     instead of rejecting them. ``table`` names the bronze table whose rules

@@ -98,13 +98,13 @@ def _reason() -> Column:
     """The rejection reason of a content line of any feed (NULL when good)."""
     reason = None
     for feed, table in FEEDS.items():
-        verdict = _verdict(BRONZE[table])
+        rejection = _rejection(BRONZE[table])
         cond = F.col("feed") == feed
-        reason = F.when(cond, verdict) if reason is None else reason.when(cond, verdict)
+        reason = F.when(cond, rejection) if reason is None else reason.when(cond, rejection)
     return reason.otherwise(F.lit("unknown_feed"))
 
 
-def _verdict(schema: T.StructType) -> Column:
+def _rejection(schema: T.StructType) -> Column:
     """NULL for a good line of this feed, else the reason it is rejected."""
     _, too_long, bad = _typed_fields(schema)
     return (
