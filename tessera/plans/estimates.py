@@ -55,8 +55,8 @@ SEGMENT_SEED = 42
 def rfm_features(rfm: DataFrame) -> DataFrame:
     """Standardized log-scaled recency, frequency and monetary value as an ML feature vector.
 
-    Means and deviations come from one aggregate, attached as scalar
-    subqueries, so scaling stays a narrow projection.
+    The three means and deviations come from one aggregate over all
+    customers (a single six-number row), so scaling stays a narrow projection.
     """
     from pyspark.ml.feature import VectorAssembler
 
@@ -66,12 +66,15 @@ def rfm_features(rfm: DataFrame) -> DataFrame:
         F.log1p(F.col("frequency")).alias("__f"),
         F.log1p(F.greatest(F.col("monetary"), F.lit(0))).alias("__m"),
     )
+    features = ("__r", "__f", "__m")
+    stats = logs.agg(
+        *[F.avg(c).alias(f"{c}_mean") for c in features], *[F.stddev_pop(c).alias(f"{c}_std") for c in features]
+    ).first()
     scaled = logs
-    for c in ("__r", "__f", "__m"):
-        mean = logs.select(F.avg(c)).scalar()
-        std = logs.select(F.stddev_pop(c)).scalar()
-        scaled = scaled.withColumn(c, F.when(std > 0, (F.col(c) - mean) / std).otherwise(F.lit(0.0)))
-    return VectorAssembler(inputCols=["__r", "__f", "__m"], outputCol="features").transform(scaled)
+    for c in features:
+        mean, std = stats[f"{c}_mean"] or 0.0, stats[f"{c}_std"] or 0.0
+        scaled = scaled.withColumn(c, (F.col(c) - F.lit(mean)) / F.lit(std) if std > 0 else F.lit(0.0))
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(scaled)
 
 
 def segment_customers(rfm: DataFrame, k: int = SEGMENT_COUNT, seed: int = SEGMENT_SEED) -> DataFrame:
