@@ -119,3 +119,13 @@ def test_upsert_customers_matches_full_rebuild_and_is_idempotent(spark, odd_dir,
     changed = [d for d in before if before[d] != after.get(d)]
     assert len(changed) == 1
     assert _rows(customers.read_current_customers(spark, scratch_dir)) == first
+
+
+def test_landing_table_stored_as_a_folder(spark, sf_small, scratch_dir):
+    from tessera.streaming.sources import stream_landing
+
+    read_bronze(spark, sf_small, "crm_sales_details").repartition(3).write.parquet(
+        f"{scratch_dir}/crm_sales_details.parquet")
+    sink, ckpt = f"{scratch_dir}/sink", f"{scratch_dir}/ckpt"
+    sales._await(sales.start_silver_sales(stream_landing(spark, scratch_dir, "crm_sales_details", 1), sink, ckpt))
+    assert _rows(spark.read.parquet(sink)) == _rows(read_silver(spark, sf_small, "crm_sales_details"))
