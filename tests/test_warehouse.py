@@ -92,3 +92,15 @@ def test_reports_over_stored_gold(spark, sf_small, scratch_dir):
         a = normalized([tuple(r) for r in build(stored).collect()])
         b = normalized([tuple(r) for r in build(live).collect()])
         assert a == b and len(a) > 0
+
+
+def test_refresh_skips_gold_after_a_failed_feed(spark, sf_small, scratch_dir):
+    lines = read_landing(spark, sf_small, "feed_lines")
+    report = wh.refresh(spark, lines, scratch_dir, max_errors=-1)
+    by_layer = {}
+    for layer, table, rows, status in report:
+        by_layer.setdefault(layer, []).append((table, rows, status))
+    assert by_layer["bronze"][0][2] == "failed"
+    assert all(status == "skipped" for _, _, status in by_layer["bronze"][1:])
+    assert by_layer["silver"][0][2] == "failed"
+    assert by_layer["gold"] == [(t, 0, "skipped") for t in wh.GOLD_TABLES]
