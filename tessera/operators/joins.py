@@ -31,7 +31,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 
 # Above this planner size estimate a side is treated as large without counting it.
-ESTIMATE_LIMIT_BYTES = 256 * 1024 * 1024
+ESTIMATE_LIMIT_BYTES = 8 * 1024 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
