@@ -37,10 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     import tempfile
 
-    configured = tempfile.mkdtemp(prefix="tessera-")
-    spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
