@@ -15,7 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.frames import masked, masked_name, read_corpus, unmasked
+from tessera.llm.frames import masked, masked_name, read_corpus, stored, unmasked
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -58,11 +58,12 @@ def drop_repeated_lines(
     long_enough = F.length("key") >= min_chars
 
     keys = F.filter(F.transform(lines, line_key), lambda k: F.length(k) >= min_chars)
-    repeated = (
+    # Stored, so that the join below can send a small table to all tasks and split a very common line.
+    repeated = stored(
         rows.select("id", F.explode(F.array_distinct(keys)).alias("key"))
         .select("id", *_hashes(F.col("key")))
         .groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("docs"), F.max("id").alias("keeper"))
-        .where(F.col("docs") >= min_docs).select("h1", "h2", "keeper")
+        .where(F.col("docs") >= min_docs).select("h1", "h2", "keeper"), "repeated-lines",
     )
     dropped = (
         rows.select("id", "print", F.posexplode(F.transform(lines, line_key)).alias("pos", "key"))
