@@ -15,9 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +23,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.frames import read_corpus
+from tessera.llm.frames import blocks, read_corpus
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters beyond the end of a piece that the pattern may have looked at.
 LOOKAHEAD = 2
+# Characters of text that a task splits into pieces at once.
+BLOCK_CHARS = 4_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -41,75 +41,109 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class BytePairCodec:
     """Encodes and decodes with one vocabulary. ``remembered`` bounds the entries kept for reuse."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = 600_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.packed = {token: np.int32(rank).tobytes() for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=0)
         self.split = regex.compile(pattern)
         self.remembered = remembered
-        self.apart: dict[tuple[bytes, bytes], bool] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.made_of: dict[bytes, tuple[bytes, bytes]] = {}
+        self.apart: dict[bytes, dict[bytes, bool]] = {}
+        self.pairs = 0
+        self.pieces: dict[str, bytes] = {}
+
+    def halves(self, token: bytes) -> tuple[bytes, bytes]:
+        """The two tokens whose merge makes ``token``."""
+        made_of = self.made_of.get(token)
+        if made_of is None:
+            parts = [bytes([b]) for b in token]
+            while len(parts) > 2:
+                at = min(range(len(parts) - 1), key=lambda i: self.ranks.get(parts[i] + parts[i + 1], 1 << 62))
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            if max(self.ranks.get(part, 1 << 62) for part in parts) > self.ranks[token]:
+                raise ValueError(f"{token!r} is not a merge of two earlier tokens")
+            made_of = self.made_of[token] = (parts[0], parts[1])
+        return made_of
 
     def stay_apart(self, left: bytes, right: bytes) -> bool:
         """Whether merging the bytes of two tokens, lowest rank first, ends with just these two.
 
-        With ``left`` empty: whether the merges build the token ``right`` at all.
+        The merges are undone, the last one first. What then touches between the
+        two must not merge earlier than the merge that was undone.
         """
-        known = self.apart.get((left, right))
-        if known is None:
-            parts = [bytes([b]) for b in left + right]
-            while len(parts) > 1:
-                rank, at = min(
-                    (self.ranks.get(a + b, 1 << 62), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
-                )
-                if rank == 1 << 62:
-                    break
-                parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            if len(self.apart) >= self.remembered:
-                self.apart.clear()
-            known = self.apart[left, right] = parts == [t for t in (left, right) if t]
-        return known
+        ranks, before = self.ranks, 1 << 62
+        while True:
+            if ranks.get(left + right, before) < before:
+                return False
+            if ranks[left] > ranks[right] and len(left) > 1:
+                before, left = ranks[left], self.halves(left)[1]
+            elif len(right) > 1:
+                # Of two equal merges the one further left comes first.
+                before, right = ranks[right] + 1, self.halves(right)[0]
+            elif len(left) > 1:
+                before, left = ranks[left], self.halves(left)[1]
+            else:
+                return True
 
     def extend_prefixes(self, piece: bytes, last: list[bytes]) -> list[bytes]:
         """Continue ``last``, the last token of each prefix of ``piece``, to the end of the piece."""
-        ranks, longest, apart = self.ranks, self.longest, self.apart
+        ranks, longest = self.ranks, self.longest
         for end in range(len(last) + 1, len(piece) + 1):
-            for start in range(max(0, end - longest), end):
+            for start in range(end - 1, max(0, end - longest) - 1, -1):
                 token = piece[start:end]
-                if token in ranks:
-                    before = last[start - 1] if start else b""
-                    known = apart.get((before, token))
-                    if known or known is None and self.stay_apart(before, token):
-                        last.append(token)
-                        break
+                if token not in ranks:
+                    continue
+                if not start:
+                    break
+                known = self.apart.get(before := last[start - 1])
+                if known is None:
+                    known = self.apart[before] = {}
+                fits = known.get(token)
+                if fits is None:
+                    fits = known[token] = self.stay_apart(before, token)
+                    self.pairs += 1
+                if fits:
+                    break
             else:
                 raise ValueError(f"the vocabulary lacks the byte {piece[end - 1 : end]!r}")
+            last.append(token)
         return last
 
-    def follow_back(self, last: list[bytes]) -> tuple[int, ...]:
-        """The tokens of the piece whose prefixes end in ``last``."""
-        ids, end = [], len(last)
+    def follow_back(self, piece: bytes, last: list[bytes]) -> bytes:
+        """The tokens of ``piece``, whose prefixes end in ``last``, as int32. A piece that is a token is that token."""
+        if piece in self.packed:
+            return self.packed[piece]
+        ids, end = [], len(piece)
         while end:
-            ids.append(self.ranks[last[end - 1]])
+            ids.append(self.packed[last[end - 1]])
             end -= len(last[end - 1])
-        return tuple(reversed(ids))
-
-    def encode_piece(self, piece: str) -> tuple[int, ...]:
-        """The tokens of one match of the pattern. A piece that is a token of the vocabulary is that token."""
-        ids = self.pieces.get(piece)
-        if ids is None:
-            data = piece.encode()
-            whole = self.ranks.get(data)
-            ids = (whole,) if whole is not None else self.follow_back(self.extend_prefixes(data, []))
-            if len(self.pieces) >= self.remembered:
-                self.pieces.clear()
-            if len(piece) <= 64:
-                self.pieces[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> Iterator[int]:
-        known, encode_piece = self.pieces.get, self.encode_piece
-        return chain.from_iterable(known(p) or encode_piece(p) for p in self.split.findall(text))
+        ids.reverse()
+        return b"".join(ids)
+
+    def learn(self, pieces: set[str]) -> None:
+        """Encode new pieces in order, so that each continues the prefixes it shares with the one before."""
+        before, last = b"", []
+        for piece in sorted(pieces):
+            data, shared = piece.encode(), 0
+            for a, b in zip(before, data):
+                if a != b:
+                    break
+                shared += 1
+            del last[shared:]
+            self.pieces[piece] = self.follow_back(data, self.extend_prefixes(data, last))
+            before = data
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The tokens of each text. What is held grows with the texts given at once."""
+        if len(self.pieces) > self.remembered:
+            self.pieces.clear()
+        if self.pairs > self.remembered:
+            self.apart.clear()
+            self.pairs = 0
+        split, known = [self.split.findall(text) for text in texts], self.pieces
+        self.learn({piece for pieces in split for piece in pieces if piece not in known})
+        return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32) for pieces in split]
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes of a list of tokens; they need not form whole characters."""
@@ -125,7 +159,7 @@ class EncodedText:
         self.append(text)
 
     def tokens(self) -> list[int]:
-        return list(chain.from_iterable(self.ids))
+        return np.frombuffer(b"".join(self.ids), np.int32).tolist()
 
     def append(self, more: str) -> None:
         """Add text at the end. If the last piece only grows, its prefixes are continued."""
@@ -146,10 +180,9 @@ class EncodedText:
             known: list[bytes] = []
             if match.start() == old_start and piece.startswith(old_text[old_start:].encode()):
                 known = old_last
-            whole = self.codec.ranks.get(piece)
             self.last = self.codec.extend_prefixes(piece, list(known))
             self.ends.append(match.end())
-            self.ids.append((whole,) if whole is not None else self.codec.follow_back(self.last))
+            self.ids.append(self.codec.follow_back(piece, self.last))
             if match.end() >= start + len(new) and match.end() in after:
                 rest = after[match.end()] + 1
                 if rest < len(old_ends):
@@ -182,8 +215,9 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", pattern:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(sent.value, pattern)
-        rows = [np.fromiter(codec.encode(t.as_py() or ""), np.int32) for t in texts]
+        codec, texts, rows = _codec(sent.value, pattern), [t or "" for t in texts.to_pylist()], []
+        for start, end in blocks(texts, BLOCK_CHARS):
+            rows += codec.encode(texts[start:end])
         offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate(rows) if rows else np.empty(0, np.int32))
 
@@ -198,7 +232,10 @@ def decode_ids(encoded: DataFrame, ranks_path: str, ids: str = "ids") -> DataFra
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
         codec = _codec(sent.value, SPLIT_PATTERN)
-        return pa.array([codec.decode(row.values.to_pylist() if row.is_valid else []) for row in rows], pa.binary())
+        flat, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
+        given = rows.is_valid().to_numpy(zero_copy_only=False)
+        texts = (codec.decode(flat[a:b].tolist()) if some else b"" for a, b, some in zip(ends, ends[1:], given))
+        return pa.array(texts, pa.binary())
 
     return encoded.withColumn("decoded", decode(F.col(ids)))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,3 +44,15 @@ def unmasked(df: DataFrame, results: dict[str, Column] | None = None) -> list[Co
     results = dict(results or {})
     columns = [results.pop(name, F.col(f"c{i}")).alias(name) for i, name in enumerate(df.columns)]
     return columns + [value.alias(name) for name, value in results.items()]
+
+
+def blocks(texts: list[str], size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of about ``size`` characters together, or of one longer text."""
+    start, chars = 0, 0
+    for i, text in enumerate(texts):
+        chars += len(text)
+        if chars >= size:
+            yield start, i + 1
+            start, chars = i + 1, 0
+    if start < len(texts):
+        yield start, len(texts)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.frames import read_corpus
+from tessera.llm.frames import blocks, read_corpus
 
 DIMENSIONS = 1024
 SEED = 7
@@ -64,18 +64,6 @@ def bundle(texts: list[str]) -> np.ndarray:
     return counts.reshape(len(texts), len(kinds)).astype(np.float32) @ bound.astype(np.float32)
 
 
-def blocks(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts of about BLOCK_CHARS characters together."""
-    start, chars = 0, 0
-    for i, text in enumerate(texts):
-        chars += len(text)
-        if chars >= BLOCK_CHARS:
-            yield start, i + 1
-            start, chars = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
-
-
 PROFILE = T.StructType([T.StructField("lang", T.StringType()), T.StructField("vector", T.ArrayType(T.DoubleType()))])
 
 
@@ -99,7 +87,7 @@ def language_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang
             for t, code in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 by_lang.setdefault(code, []).append(t)
             for code, texts in by_lang.items():
-                for start, end in blocks(texts):
+                for start, end in blocks(texts, BLOCK_CHARS):
                     sums[code] = sums.get(code, 0) + bundle([" ".join(texts[start:end])])[0].astype(np.float64)
         yield _profile_batch(sums)
 
@@ -135,7 +123,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: st
     def guess(texts: pa.Array) -> pa.Array:
         texts = [t or "" for t in texts.to_pylist()]
         best, score = np.full(len(texts), len(codes) - 1), np.zeros(len(texts))
-        for start, end in blocks(texts) if len(matrix) else ():
+        for start, end in blocks(texts, BLOCK_CHARS) if len(matrix) else ():
             vectors = bundle(texts[start:end]).astype(np.float64)
             lengths = np.sqrt((vectors * vectors).sum(axis=1))
             cosines = vectors @ matrix.T / np.where(lengths > 0, lengths, 1)[:, None]
