@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,9 @@ from pyspark.sql import functions as F
 
 # Largest row count a lookup table may have to be copied to every executor.
 BROADCAST_ROW_LIMIT = 100_000
-# A key is hot when it holds at least this share of the sampled rows.
-HOT_SHARE = 0.02
 # Fraction of the large side sampled to find hot keys, and its seed.
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 17
-# Number of tasks a hot key's rows are spread over.
-SALT_BUCKETS = 32
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -25,75 +22,61 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     left to the planner, which shuffles it or broadcasts it only when adaptive
     execution measures it small at run time.
     """
-    if is_small(df, max_rows):
-        return F.broadcast(df)
-    return df
-
-
-# Above this planner size estimate a side is treated as large without counting it.
-ESTIMATE_LIMIT_BYTES = 8 * 1024 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (an upper-bound style guess, not a proof)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` provably has at most ``max_rows`` rows.
-
-    A side the optimizer already estimates as large is not counted at all
-    (it would cost a full extra pass); otherwise the proof is an exact count
-    that reads at most one row more than allowed.
-    """
-    if estimated_bytes(df) > ESTIMATE_LIMIT_BYTES:
-        return False
+    """Whether ``df`` has at most ``max_rows`` rows, by a count that stops one row above."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
-             fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> list:
-    """Keys holding at least ``share`` of a seeded sample of ``df``'s rows (at most 1/share keys).
+def hot_keys(
+    df: DataFrame, key: str, tasks: int | None = None, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
+) -> dict:
+    """Keys with more rows than one task's fair share, and over how many tasks to spread each.
 
-    The sample only finds the keys; no row is ever dropped because of it.
+    The share of a key is that in a seeded sample of ``df``. With ``tasks``
+    shuffle partitions (the session's setting by default), a key with more than
+    1/``tasks`` of the rows is hot, and is spread over as many tasks as its share
+    of them. There are fewer hot keys than tasks. The sample only finds the keys;
+    no row is ever dropped because of it.
     """
-    sample = df.select(key).sample(False, fraction, seed)
-    total = sample.select(F.count(F.lit(1))).scalar()
-    counted = sample.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    hot = counted.where(F.col("n") >= total * F.lit(share)).select(key)
-    return [r[0] for r in hot.limit(int(1 / share) + 1).collect()]
+    tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = df.select(F.col(key).alias("k")).sample(False, fraction, seed)
+    limit = sample.count() / tasks
+    hot = sample.where(F.col("k").isNotNull()).groupBy("k").count().where(F.col("count") > limit)
+    return {row["k"]: math.ceil(row["count"] / limit) for row in hot.collect()}
 
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, fact_key: str | list[str], lookup_key: str | list[str],
     how: str = "left", key_as: str | list[str] | None = None,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT, buckets: int = SALT_BUCKETS,
-    hot: list | Callable[[], list] | None = None,
+    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    hot: dict | Callable[[], dict] | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` on equal keys (one column or several, pairwise).
 
-    A lookup of proven small size is broadcast. Otherwise the keys that hold
-    a large share of the fact rows are salted: their fact rows are spread
-    over ``buckets`` by a hash of the whole row, and only their lookup rows
-    are copied once per bucket, so a key with a third of all rows is joined
-    by many tasks instead of one. Other keys join as usual. Several key
-    columns are tracked through one 64-bit hash of the key, which only
-    decides what to salt; the join itself compares the columns. The lookup's
-    key columns are returned as ``key_as`` (NULL where nothing matched) or
-    dropped. ``max_broadcast_rows`` 0 skips the broadcast check, and ``hot``
-    gives the hot keys (or a function finding them, called only when needed)
-    when the caller can find them on a cheaper input than ``facts``.
+    A lookup of proven small size is broadcast. Otherwise both sides are
+    shuffled by key and a salt. The rows of a hot key get salts by a hash of the
+    whole row, over as many values as ``hot`` says, and only its lookup rows are
+    copied once per salt. Rows with a NULL key match nothing and are spread over
+    all tasks. All other rows have salt 0.
+
+    Several key columns are tracked through one 64-bit hash of the key, which
+    only decides what to salt; the join itself compares the columns. The
+    lookup's key columns are returned as ``key_as`` (NULL where nothing matched)
+    or dropped. ``max_broadcast_rows`` 0 skips the broadcast check, and ``hot``
+    gives the hot keys as ``hot_keys`` does (or a function finding them, called
+    only when needed) when they can be found on a cheaper input than ``facts``.
     """
     fkeys = [fact_key] if isinstance(fact_key, str) else list(fact_key)
     lkeys = [lookup_key] if isinstance(lookup_key, str) else list(lookup_key)
     names = None if key_as is None else ([key_as] if isinstance(key_as, str) else list(key_as))
     renamed = [f"__lookup_key{i}" for i in range(len(lkeys))]
-    for old, new in zip(lkeys, renamed):
-        lookup = lookup.withColumnRenamed(old, new)
-    cond = None
+    lookup = lookup.withColumnsRenamed(dict(zip(lkeys, renamed)))
+    cond, no_key = F.lit(True), F.lit(False)
     for f, lk in zip(fkeys, renamed):
-        term = F.col(f) == F.col(lk)
-        cond = term if cond is None else cond & term
+        cond, no_key = cond & (F.col(f) == F.col(lk)), no_key | F.col(f).isNull()
     single = len(fkeys) == 1
     fact_id = F.col(fkeys[0]) if single else F.xxhash64(*[F.col(c) for c in fkeys])
     lookup_id = F.col(renamed[0]) if single else F.xxhash64(*[F.col(c) for c in renamed])
@@ -104,19 +87,17 @@ def lookup_join(
             hot = hot_keys(facts.select(fact_id.alias("__key_id")), "__key_id")
         elif callable(hot):
             hot = hot()
-        if not hot:
-            out = facts.join(lookup, cond, how)
-        else:
-            salt = F.when(fact_id.isin(hot), F.pmod(F.xxhash64(*facts.columns), F.lit(buckets)))
-            salted_facts = facts.withColumn("__salt", salt.otherwise(F.lit(0)).cast("int"))
-            copies = F.when(lookup_id.isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
-                F.array(F.lit(0))
-            )
-            salted_lookup = lookup.withColumn("__lsalt", F.explode(copies))
-            out = salted_facts.join(salted_lookup, cond & (F.col("__salt") == F.col("__lsalt")), how)
-            out = out.drop("__salt", "__lsalt")
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        fact_salts, lookup_salts = F.when(no_key, tasks), F.when(F.lit(False), 1)
+        for salts in sorted(set(hot.values())):
+            keys = [key for key, spread in hot.items() if spread == salts]
+            fact_salts = fact_salts.when(fact_id.isin(keys), salts)
+            lookup_salts = lookup_salts.when(lookup_id.isin(keys), salts)
+        salt = F.pmod(F.xxhash64(*facts.columns), fact_salts.otherwise(1)).cast("int")
+        copies = F.explode(F.sequence(F.lit(0), lookup_salts.otherwise(1) - 1))
+        salted = facts.withColumn("__salt", salt)
+        out = salted.join(lookup.withColumn("__lsalt", copies), cond & (F.col("__salt") == F.col("__lsalt")), how)
+        out = out.drop("__salt", "__lsalt")
     if names:
-        for old, new in zip(renamed, names):
-            out = out.withColumnRenamed(old, new)
-        return out
+        return out.withColumnsRenamed(dict(zip(renamed, names)))
     return out.drop(*renamed)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.schemas import BRONZE, FEEDS
-from tessera.settings import MAX_STRING_LENGTH
+from tessera.schemas import BRONZE, FEEDS, TABLE_FEED
+from tessera.settings import MAX_STRING_LENGTH, fresh_work_dir
 from tessera.sources.feeds import line_counts, parse_feed, rejected_lines
+from tessera.sources.store import replace_table, stored_table, table_path
 from tessera.sources.tables import read_landing
 
 
@@ -16,12 +18,22 @@ def feed_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_landing(spark, root, "feed_lines")
 
 
+def load_feed(lines: DataFrame, table: str, warehouse: str) -> DataFrame:
+    """Replace bronze ``table`` with the good lines of its feed, and its quarantine with the bad ones."""
+    bad = rejected_lines(lines.where(F.col("file").startswith(f"{TABLE_FEED[table]}_")))
+    replace_table(bad, table_path(warehouse, "quarantine", f"rejected_{table}"))
+    return stored_table(parse_feed(lines, table), table_path(warehouse, "bronze", table))
+
+
 def _bronze_job(table: str):
-    def job(spark: SparkSession, root: str) -> DataFrame:
-        return parse_feed(feed_lines(spark, root), table)
+    def job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+        return load_feed(feed_lines(spark, root), table, warehouse or fresh_work_dir(spark, "warehouse"))
 
     job.__name__ = f"bronze_{table}"
-    job.__doc__ = f"Bronze table {table}: the good lines of its feed in landing folder ``root``, typed."
+    job.__doc__ = (
+        f"Load bronze table {table} from its feed in landing folder ``root``; returns the stored rows.\n\n"
+        "Bad lines go to the table's quarantine. Without ``warehouse`` the tables are written to a new folder."
+    )
     return job
 
 
@@ -33,9 +45,12 @@ bronze_erp_loc_a101 = _bronze_job("erp_loc_a101")
 bronze_erp_px_cat_g1v2 = _bronze_job("erp_px_cat_g1v2")
 
 
-def rejected_feed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine: every delivered line that cannot be loaded, with the reason."""
-    return rejected_lines(feed_lines(spark, root))
+def rejected_feed_lines(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Write the quarantine table: every delivered line that cannot be loaded, with the reason."""
+    warehouse = warehouse or fresh_work_dir(spark, "warehouse")
+    return stored_table(
+        rejected_lines(feed_lines(spark, root)), table_path(warehouse, "quarantine", "rejected_feed_lines")
+    )
 
 
 def feed_line_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -118,9 +118,11 @@ def _month_index(c) -> F.Column:
 
 
 def forecast_sales(history: DataFrame, horizon: int = FORECAST_MONTHS) -> DataFrame:
-    """Next ``horizon`` months of sales per category: linear trend plus calendar-month seasonality.
+    """Sales per category in the ``horizon`` months after the last month of the whole history.
 
-    Months without sales inside a category's span count as 0. With at least
+    The forecast is a linear trend plus calendar-month seasonality. Months
+    without sales count as 0, from a category's first month to the last of the
+    whole history, so one that has ended is forecast for the same months. With at least
     13 months of history the trend is the mean change over twelve months
     divided by twelve, and each calendar month's level is the mean of its
     de-trended values, which reproduces any series made of a linear trend
@@ -128,7 +130,8 @@ def forecast_sales(history: DataFrame, horizon: int = FORECAST_MONTHS) -> DataFr
     All steps are aggregates over (category) or (category, month), so the
     fit is distributed like any other grouping.
     """
-    span = history.groupBy("category").agg(F.min("month").alias("__first"), F.max("month").alias("__last"))
+    last_month = history.agg(F.max("month")).scalar()
+    span = history.groupBy("category").agg(F.min("month").alias("__first")).withColumn("__last", last_month)
     grid = span.select(
         "category", F.explode(F.sequence("__first", "__last", F.expr("interval 1 month"))).alias("month")
     )

@@ -20,7 +20,8 @@ from tessera.functions.text import product_short_key
 from tessera.plans.silver import silver_from_bronze, with_silver_sql
 from tessera.sources.tables import read_bronze
 from tessera.schemas import UNKNOWN_LABEL
-from tessera.settings import DEFAULT_AS_OF
+from tessera.settings import DEFAULT_AS_OF, fresh_work_dir
+from tessera.sources.store import stored_table, table_path
 
 
 def one_demographic_per_id(demographics: DataFrame) -> DataFrame:
@@ -232,19 +233,24 @@ class StoredGold(Gold):
         return self._stored("gold", "fact_sales")
 
 
-def dim_customers(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Customer dimension from the landing folder ``root``."""
-    return Gold(spark, root, as_of).dim_customers
+def _gold_job(table: str, content: str):
+    def job(
+        spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF, warehouse: str | None = None
+    ) -> DataFrame:
+        path = table_path(warehouse or fresh_work_dir(spark, "warehouse"), "gold", table)
+        return stored_table(getattr(Gold(spark, root, as_of), table), path)
 
-
-def dim_products(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Product dimension from the landing folder ``root``."""
-    return Gold(spark, root, as_of).dim_products
+    job.__name__ = table
+    job.__doc__ = (
+        f"Write the {content} of the landing folder ``root`` and return the stored rows.\n\n"
+        "Without ``warehouse`` the table is written to a new folder."
+    )
+    return job
 
 
-def fact_sales(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Sales fact from the landing folder ``root``."""
-    return Gold(spark, root, as_of).fact_sales
+dim_customers = _gold_job("dim_customers", "customer dimension")
+dim_products = _gold_job("dim_products", "product dimension")
+fact_sales = _gold_job("fact_sales", "sales fact")
 
 
 # Reference SQL (DuckDB dialect) for the gold tables, as CTE bodies over silver CTEs.

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.intervals import as_of_lookup
-from tessera.operators.joins import hot_keys, lookup_join
 from tessera.plans.silver import read_silver, with_silver_sql
 from tessera.settings import DEFAULT_AS_OF
 
@@ -51,14 +50,20 @@ def margins(costed: DataFrame) -> DataFrame:
     )
 
 
+# Orders with more frequent products than this may be set aside when pairs are formed.
+LARGE_ORDER = 100
+
+
 def product_pairs(sales: DataFrame, min_orders: int = 20) -> DataFrame:
     """Pairs of products found together in at least ``min_orders`` distinct orders, with lift.
 
     A pair can reach the threshold only if each of its products does, so
-    orders are first cut down to their frequent products (exact pruning);
-    pairs are then formed within each order and counted with a partial
-    aggregate. An order holding a large share of the lines is salted, so its
-    pairs are produced by many tasks (see ``lookup_join``).
+    orders are first cut down to their frequent products (exact pruning).
+
+    Pairs are formed within each order, which takes the square of its size. So
+    the largest orders are set aside, fewer than ``min_orders`` of them. A pair that
+    qualifies is then also in another order at least, and only the pairs found
+    there are counted in those set aside.
     """
     basket = (
         sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
@@ -67,14 +72,25 @@ def product_pairs(sales: DataFrame, min_orders: int = 20) -> DataFrame:
     )
     support = basket.groupBy("prd").agg(F.count(F.lit(1)).alias("n"))
     frequent = support.where(F.col("n") >= min_orders)
-    pruned = basket.join(frequent.select("prd"), "prd", "left_semi")
-    a = pruned.select(F.col("ord"), F.col("prd").alias("product_a"))
-    b = pruned.select(F.col("ord").alias("__ord"), F.col("prd").alias("product_b"))
-    hot_orders = hot_keys(sales.select(F.col("sls_ord_num").alias("ord")), "ord")
-    pairs = lookup_join(a, b, "ord", "__ord", how="inner", max_broadcast_rows=0, hot=hot_orders).where(
-        F.col("product_a") < F.col("product_b")
-    )
-    together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    pruned = basket.join(frequent.select("prd"), "prd", "left_semi").select("ord", "prd")
+    sizes = pruned.groupBy("ord").count().where(F.col("count") > LARGE_ORDER)
+    large = [row.ord for row in sizes.orderBy(F.desc("count"), "ord").limit(max(min_orders - 1, 0)).collect()]
+    others = pruned.where(~F.col("ord").isin(large)) if large else pruned
+
+    def paired(a: DataFrame, b: DataFrame) -> DataFrame:
+        a, b = a.toDF("ord", "product_a"), b.toDF("ord", "product_b")
+        return a.join(b, "ord").where(F.col("product_a") < F.col("product_b"))
+
+    together = paired(others, others).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    if large:
+        together = together.where(F.col("orders_together") >= min_orders - len(large))
+        aside = pruned.where(F.col("ord").isin(large)).groupBy("prd").agg(F.collect_set("ord").alias("large"))
+        a, b = aside.toDF("product_a", "large_a"), aside.toDF("product_b", "large_b")
+        in_both = F.col("large_a").isNotNull() & F.col("large_b").isNotNull()
+        both = F.when(in_both, F.size(F.array_intersect("large_a", "large_b"))).otherwise(0)
+        together = together.join(a, "product_a", "left").join(b, "product_b", "left").select(
+            "product_a", "product_b", (F.col("orders_together") + both).alias("orders_together")
+        )
     together = together.where(F.col("orders_together") >= min_orders)
     sa = frequent.select(F.col("prd").alias("product_a"), F.col("n").alias("orders_a"))
     sb = frequent.select(F.col("prd").alias("product_b"), F.col("n").alias("orders_b"))

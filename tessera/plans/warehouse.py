@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +28,9 @@ from tessera.plans.quality import CHECKS, summarize_checks
 from tessera.plans.silver import silver_from_bronze
 from tessera.schemas import FEEDS, TABLE_FEED, TABLE_ORDER
 from tessera.settings import DEFAULT_AS_OF, fresh_work_dir
-from tessera.sources.csv import bad_csv_lines, csv_lines, feed_csv_path, read_feed_csv
-from tessera.sources.feeds import parse_feed, rejected_lines
-from tessera.sources.store import read_table, replace_table, table_exists
+from tessera.sources.csv import TooManyBadLines, bad_csv_lines, csv_lines, feed_csv_path
+from tessera.sources.feeds import parse_feed, typed_rows, with_reasons
+from tessera.sources.store import read_table, replace_table, table_exists, table_path
 from tessera.sources.tables import read_bronze, read_landing
 
 log = logging.getLogger(__name__)
@@ -54,21 +54,18 @@ REFRESH_REPORT = T.StructType([
 ])
 
 
-def table_path(warehouse: str, layer: str, table: str) -> str:
-    return f"{warehouse.rstrip('/')}/{layer}/{table}"
-
-
 def run_bronze_load(
     spark: SparkSession, lines: DataFrame, warehouse: str, max_errors: int | None = None
 ) -> list[tuple]:
     """Parse the six feeds into bronze tables and quarantine bad lines; one report row per table."""
+    # Each line is split and checked once; the six tables and the quarantine are then read from the result.
+    checked = fresh_work_dir(spark, "checked-feed-lines")
+    with_reasons(lines).select("feed", "file", "line_no", "line", "n_fields", "fields", "reason").write.parquet(checked)
+    checked = spark.read.parquet(checked)
     quarantine = table_path(warehouse, "quarantine", "rejected_feed_lines")
-    replace_table(rejected_lines(lines), quarantine)
-    per_feed = (
-        read_table(spark, quarantine)
-        .groupBy(F.regexp_extract("file", r"^(.*)_[^_]*$", 1).alias("feed"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    bad_lines = checked.where(F.col("reason").isNotNull())
+    replace_table(bad_lines.select("file", F.col("line_no").cast("int"), "line", "reason"), quarantine)
+    per_feed = bad_lines.groupBy("feed").agg(F.count(F.lit(1)).alias("n"))
     rejected = {r.feed: int(r.n) for r in per_feed.where(F.col("feed").isin(list(FEEDS))).collect()}
     report, failed = [], False
     for table in TABLE_ORDER:
@@ -82,7 +79,8 @@ def run_bronze_load(
             report.append(("bronze", table, 0, bad, time.perf_counter() - start, "failed"))
             continue
         try:
-            rows = replace_table(parse_feed(lines, table), table_path(warehouse, "bronze", table))
+            good = checked.where((F.col("feed") == TABLE_FEED[table]) & F.col("reason").isNull())
+            rows = replace_table(typed_rows(good, table), table_path(warehouse, "bronze", table))
             report.append(("bronze", table, rows, bad, time.perf_counter() - start, "ok"))
         except Exception as exc:
             log.error("bronze load of %s failed: %s", table, exc)
@@ -103,10 +101,13 @@ def run_bronze_load_csv(spark: SparkSession, src: str, warehouse: str, max_error
             report.append(("bronze", table, 0, 0, 0.0, "skipped"))
             continue
         start = time.perf_counter()
-        path = feed_csv_path(src, table)
-        bad = bad_csv_lines(csv_lines(spark, path, table)) if max_errors > 0 else 0
+        path, bad = feed_csv_path(src, table), 0
         try:
-            rows = replace_table(read_feed_csv(spark, src, table, max_errors), table_path(warehouse, "bronze", table))
+            lines = csv_lines(spark, path, table)
+            bad = bad_csv_lines(lines)
+            if bad > max_errors:
+                raise TooManyBadLines(f"{bad} malformed lines, at most {max_errors} allowed")
+            rows = replace_table(parse_feed(lines, table), table_path(warehouse, "bronze", table))
             report.append(("bronze", table, rows, bad, time.perf_counter() - start, "ok"))
         except Exception as exc:
             log.error("bronze load of %s from %s failed: %s", table, path, exc)
@@ -120,11 +121,15 @@ def run_silver_load(
     bronze_of: Callable[[str], DataFrame],
     warehouse: str,
     as_of: _dt.datetime = DEFAULT_AS_OF,
+    loaded: Collection[str] = TABLE_ORDER,
 ) -> list[tuple]:
-    """Cleanse each bronze table into its silver table; one report row per table."""
+    """Cleanse each bronze table into its silver table; one report row per table.
+
+    A table that is not among those ``loaded`` to bronze is skipped and keeps its contents.
+    """
     report, failed = [], False
     for table in TABLE_ORDER:
-        if failed:
+        if failed or table not in loaded:
             report.append(("silver", table, 0, 0.0, "skipped"))
             continue
         start = time.perf_counter()
@@ -177,7 +182,7 @@ def refresh(
     def stored_bronze(table: str) -> DataFrame:
         return read_table(spark, table_path(warehouse, "bronze", table))
 
-    silver = run_silver_load(spark, stored_bronze, warehouse, as_of)
+    silver = run_silver_load(spark, stored_bronze, warehouse, as_of, [r[1] for r in bronze if r[5] == "ok"])
     report = [(r[0], r[1], r[2], r[5]) for r in bronze] + [(r[0], r[1], r[2], r[4]) for r in silver]
     if all(r[3] == "ok" for r in report):
 

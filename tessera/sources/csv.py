@@ -1,20 +1,19 @@
-"""Reading the six feeds from delivered CSV files with Spark's CSV reader.
-
-Files have one header line and comma-separated, unquoted fields: quotes are
-data, an empty field is NULL and surrounding spaces are kept. Fields bind by
-position to the declared bronze schema. By default any malformed line fails
-the read; with ``max_errors`` a feed may carry up to that many bad lines,
-which are then left out.
+"""Reading the six feeds from delivered CSV files.
+
+The first line of each file is its header, whatever it says. All other lines
+follow the rules of delivered feed lines: fields are separated by commas and
+unquoted, quotes are data, an empty field is NULL, surrounding spaces are
+kept, and fields bind by position to the declared bronze schema. A feed may
+have up to ``max_errors`` malformed lines, which are left out; with more, the
+read fails. The number allowed never changes how a line is read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tessera.operators.conform import conform_schema
-from tessera.schemas import BRONZE, TABLE_FEED
+from tessera.schemas import TABLE_FEED
 from tessera.sources.feeds import parse_feed, with_reasons
 
 
@@ -22,32 +21,8 @@ class TooManyBadLines(ValueError):
     """A feed holds more malformed lines than it is allowed."""
 
 
-def csv_ingest(
-    spark: SparkSession, path: str, schema: T.StructType, max_errors: int = 0, table: str | None = None
-) -> DataFrame:
-    """Typed rows of the CSV file(s) at ``path``; strings over 50 characters are errors too.
-
-    Strict reads (``max_errors`` 0) use Spark's CSV reader in FAILFAST mode.
-    With an error budget the files are read as text lines and checked by the
-    same rules as delivered feed lines (exact field count, typed fields,
-    string length), because the CSV reader pads short lines with NULLs
-    instead of rejecting them. ``table`` names the bronze table whose rules
-    apply; it is required with an error budget.
-    """
-    if max_errors <= 0:
-        reader = (
-            spark.read.option("header", True)
-            .option("quote", "")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("dateFormat", "yyyy-MM-dd")
-            .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss]")
-            .option("enforceSchema", True)
-            .option("mode", "FAILFAST")
-        )
-        return conform_schema(reader.schema(schema).csv(path), schema)
-    if table is None:
-        raise ValueError("an error budget needs the bronze table whose rules apply")
+def csv_ingest(spark: SparkSession, path: str, table: str, max_errors: int = 0) -> DataFrame:
+    """Typed rows of the CSV file(s) at ``path``, which deliver the feed of bronze ``table``."""
     lines = csv_lines(spark, path, table)
     bad = bad_csv_lines(lines)
     if bad > max_errors:
@@ -58,15 +33,19 @@ def csv_ingest(
 def csv_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The lines of CSV feed files as feed lines (file, line_no, line) of ``table``'s feed.
 
-    A line equal to the declared column names is the header (line 1); the
-    text reader does not number lines, so every other line gets number 2.
+    Lines are read in order within a part of a file, so the first line of a
+    file has the lowest row id among those of the part that starts at byte 0.
+    It gets number 1 and every other line number 2.
     """
-    header = ",".join(BRONZE[table].fieldNames())
-    text = spark.read.text(path)
-    body = F.regexp_replace(F.col("value"), r"\r$", "")
-    return text.select(
+    text = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    # One row per file.
+    headers = text.where("part = 0").groupBy("path").agg(F.min("row").alias("header")).select("header")
+    return text.join(F.broadcast(headers), F.col("row") == F.col("header"), "left").select(
         F.lit(f"{TABLE_FEED[table]}_csv").alias("file"),
-        F.when(body == header, 1).otherwise(2).alias("line_no"),
+        F.when(F.col("header").isNotNull(), 1).otherwise(2).alias("line_no"),
         F.col("value").alias("line"),
     )
 
@@ -83,7 +62,7 @@ def feed_csv_path(src: str, table: str) -> str:
 
 def read_feed_csv(spark: SparkSession, src: str, table: str, max_errors: int = 0) -> DataFrame:
     """Bronze ``table`` read from its CSV feed under ``src`` (e.g. ``source_crm/cust_info.csv``)."""
-    return csv_ingest(spark, feed_csv_path(src, table), BRONZE[table], max_errors, table)
+    return csv_ingest(spark, feed_csv_path(src, table), table, max_errors)
 
 
 def bronze_crm_cust_info_csv(spark: SparkSession, src: str, max_errors: int = 0) -> DataFrame:

@@ -18,10 +18,10 @@ from pyspark.sql import types as T
 from tessera.schemas import BRONZE, FEEDS
 from tessera.settings import MAX_STRING_LENGTH
 
-_INT_RE = r"^-?[0-9]+$"
-_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_MAX_FIELDS = max(len(schema.fields) for schema in BRONZE.values())
-_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+# \z is the very end of the text; $ would also match before a line break at the end.
+_INT_RE = r"\A-?[0-9]+\z"
+_DATE_RE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME_RE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 
 def feed_of(file: Column) -> Column:
@@ -37,33 +37,22 @@ def body_of(line: Column) -> Column:
 def prepared(lines: DataFrame) -> DataFrame:
     """Feed lines with their feed, header flag, body, fields and field count.
 
-    The fields are produced by a one-row-per-line ``inline`` generator. The
-    optimizer cannot push the validity filters below a generator, so the
-    line is split once instead of once per field reference.
+    The split line comes out of a generator with one row per line. The
+    optimizer cannot merge what stands above a generator into it, so the line
+    is split once, and each field is then read from the result.
     """
-    body = body_of(F.col("line"))
-    fields = F.split(body, ",", -1)
-    per_line = F.struct(
-        F.col("file").alias("file"),
-        F.col("line_no").alias("line_no"),
-        F.col("line").alias("line"),
-        feed_of(F.col("file")).alias("feed"),
-        (F.col("line_no") == 1).alias("is_header"),
-        body.alias("body"),
-        (body == "").alias("is_empty"),
-        F.size(fields).alias("n_fields"),
-        *[F.get(fields, i).alias(f"__f{i}") for i in range(_MAX_FIELDS)],
+    split = lines.select("file", "line_no", "line", body_of(F.col("line")).alias("body")).select(
+        "*", F.explode(F.array(F.split("body", ",", -1))).alias("fields")
     )
-    split = lines.select(F.inline(F.array(per_line)))
     return split.select(
-        "file", "line_no", "line", "feed", "is_header", "body", "is_empty", "n_fields",
-        *[F.when(F.col(f"__f{i}") != "", F.col(f"__f{i}")).alias(f"f{i}") for i in range(_MAX_FIELDS)],
+        "file", "line_no", "line", feed_of(F.col("file")).alias("feed"), (F.col("line_no") == 1).alias("is_header"),
+        "body", (F.col("body") == "").alias("is_empty"), F.size("fields").alias("n_fields"), "fields",
     )
 
 
 def _field(i: int) -> Column:
     """Field ``i`` of the line, NULL when empty or absent."""
-    return F.col(f"f{i}")
+    return F.nullif(F.get("fields", F.lit(i)), F.lit(""))
 
 
 def _converted(text: Column, dtype: T.DataType) -> Column:
@@ -119,15 +108,31 @@ def content_lines(lines: DataFrame) -> DataFrame:
     return prepared(lines).where(~F.col("is_header") & ~F.col("is_empty"))
 
 
+def typed_rows(fields: DataFrame, table: str) -> DataFrame:
+    """Lines with ``fields`` of the feed of bronze ``table``: the good ones, typed, columns in file order.
+
+    Each field is converted once, below a generator; what makes a line bad is
+    then seen from the fields and their values.
+    """
+    schema = BRONZE[table]
+    values, _, _ = _typed_fields(schema)
+    converted = F.struct(F.array(*map(_field, range(len(schema.fields)))).alias("__texts"), *values)
+    rows = fields.where(F.col("n_fields") == len(schema.fields)).select(F.inline(F.array(converted)))
+    good = F.lit(True)
+    for i, field in enumerate(schema.fields):
+        value = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            good = good & (value.isNull() | (F.length(value) <= MAX_STRING_LENGTH))
+        else:
+            good = good & (value.isNotNull() | F.get("__texts", F.lit(i)).isNull())
+    return rows.where(good).drop("__texts")
+
+
 def parse_feed(lines: DataFrame, table: str) -> DataFrame:
     """The good lines of the feed that loads bronze ``table``, as typed rows in file order of columns."""
     feed = next(f for f, t in FEEDS.items() if t == table)
-    schema = BRONZE[table]
-    values, too_long, bad = _typed_fields(schema)
     mine = content_lines(lines.where(F.col("file").startswith(feed + "_")))
-    mine = mine.where(F.col("feed") == feed)
-    good = (F.col("n_fields") == len(schema.fields)) & ~too_long & ~bad
-    return mine.where(good).select(*values)
+    return typed_rows(mine.where(F.col("feed") == feed), table)
 
 
 def with_reasons(lines: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
 
+# Versions that this process wrote, by table, oldest first; only these are ever removed.
+_written: dict[str, list[str]] = {}
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -23,8 +26,13 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def current_version(spark: SparkSession, table: str) -> str | None:
-    """Folder of the live version of ``table``, or None if it was never written."""
+def table_path(warehouse: str, layer: str, table: str) -> str:
+    """Folder of a stored table: ``<warehouse>/<layer>/<table>``."""
+    return f"{warehouse.rstrip('/')}/{layer}/{table}"
+
+
+def read_pointer(spark: SparkSession, table: str) -> str | None:
+    """The line in the pointer file of ``table``, or None if it was never written."""
     jvm, _, fs = _fs(spark, table)
     pointer = jvm.org.apache.hadoop.fs.Path(f"{table}/{POINTER}")
     if not fs.exists(pointer):
@@ -35,10 +43,17 @@ def current_version(spark: SparkSession, table: str) -> str | None:
         name = reader.readLine()
     finally:
         stream.close()
-    return f"{table}/{name.strip()}"
+    return name.strip()
 
 
-def _point_to(spark: SparkSession, table: str, version: str) -> None:
+def current_version(spark: SparkSession, table: str) -> str | None:
+    """Folder of the live version of ``table``, or None if it was never written."""
+    version = read_pointer(spark, table)
+    return version and f"{table}/{version}"
+
+
+def write_pointer(spark: SparkSession, table: str, version: str) -> None:
+    """Replace the line in the pointer file of ``table`` in one step."""
     jvm, _, fs = _fs(spark, table)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{table}/.{POINTER}.{uuid.uuid4().hex}")
     out = fs.create(tmp, False)
@@ -55,10 +70,13 @@ def _point_to(spark: SparkSession, table: str, version: str) -> None:
     ctx.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{table}/{POINTER}"), overwrite)
 
 
-def replace_table(df: DataFrame, table: str) -> int:
+def replace_table(df: DataFrame, table: str, keep: int | None = None) -> int:
     """Replace the contents of ``table`` with ``df`` and return the number of rows written.
 
     Rows are counted while they are written, so the data is computed once.
+    With ``keep``, only the last ``keep`` versions written by this process stay,
+    the live one included; versions that others wrote are never removed. Give
+    readers of an older version time to finish: keep more than one.
     """
     spark = df.sparkSession
     version = f"v-{uuid.uuid4().hex}"
@@ -67,10 +85,21 @@ def replace_table(df: DataFrame, table: str) -> int:
         f"{table}/{version}"
     )
     rows = int(obs.get["rows"])
-    _point_to(spark, table, version)
+    write_pointer(spark, table, version)
+    written = _written.setdefault(table, [])
+    written.append(version)
+    while keep and len(written) > keep:
+        _, path, fs = _fs(spark, f"{table}/{written.pop(0)}")
+        fs.delete(path, True)
     return rows
 
 
+def stored_table(df: DataFrame, table: str) -> DataFrame:
+    """Replace the contents of ``table`` with ``df`` and return the stored rows."""
+    replace_table(df, table)
+    return read_table(df.sparkSession, table)
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The live version of a stored table."""
     version = current_version(spark, table)

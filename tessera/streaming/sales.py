@@ -22,9 +22,13 @@ from tessera.sources.store import read_table, replace_table
 from tessera.streaming.sources import stream_landing
 
 
+# Versions of a table that a running stream leaves in place for its readers.
+KEPT_VERSIONS = 3
+
+
 def _replace_each_batch(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, table)
+        replace_table(batch, table, keep=KEPT_VERSIONS)
 
     return write
 

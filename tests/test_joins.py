@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import hot_keys, lookup_join
+from tessera.operators.joins import hot_keys, is_small, lookup_join
 from tests.oracle import normalized
 
 
@@ -17,7 +17,8 @@ def test_salted_lookup_join_equals_plain_join(spark):
     )
     lookup = spark.range(0, 400).select(F.col("id").alias("key"), (F.col("id") * 2).alias("attr")).union(
         spark.range(11000, 11001).select(F.col("id").alias("key"), F.lit(-1).cast("long").alias("attr")))
-    assert hot_keys(facts, "k") == [11000]
+    assert hot_keys(facts, "k", fraction=1.0) == {11000: 3}  # a third of the rows over 3 of 8 tasks
+    assert hot_keys(facts, "k", tasks=300, fraction=1.0)[11000] == 100
     got = lookup_join(facts, lookup, "k", "key", max_broadcast_rows=10, key_as="key")
     want = facts.join(lookup, facts["k"] == lookup["key"], "left")
     assert got.count() == facts.count()
@@ -28,12 +29,22 @@ def test_salted_lookup_join_equals_plain_join(spark):
     assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
 
 
-def test_size_estimate_is_available(spark):
-    from tessera.operators.joins import estimated_bytes, is_small
+def test_size_check(spark):
+    assert is_small(spark.range(10), 10) and not is_small(spark.range(10), 9)
 
-    df = spark.range(10)
-    assert estimated_bytes(df) > 0
-    assert is_small(df, 10) and not is_small(df, 9)
+
+def test_rows_without_a_key_are_spread(spark):
+    # A third of the rows have no key, and one key holds a hundredth of them.
+    facts = spark.range(30000).select(
+        F.when(F.col("id") % 3 != 0, F.when(F.col("id") % 100 == 1, -1).otherwise(F.col("id"))).alias("k"), F.col("id").alias("line")
+    )
+    lookup = facts.where("k IS NOT NULL").select(F.col("k").alias("key")).distinct().withColumn("found", F.lit(True))
+    got = lookup_join(facts, lookup, "k", "key", max_broadcast_rows=0, hot=lambda: hot_keys(facts, "k", tasks=200, fraction=1.0))
+    assert got.where("found").count() == 20000 and got.count() == 30000
+    assert "__salt" in got._jdf.queryExecution().executedPlan().toString()
+    # Rows without a key get as many salts as there are tasks.
+    salts = facts.where("k IS NULL").select(F.pmod(F.xxhash64("k", "line"), F.lit(8)))
+    assert salts.distinct().count() == 8
 
 
 def test_salted_path_on_sales_with_the_hot_reseller(spark, sf_mid):
@@ -41,9 +52,10 @@ def test_salted_path_on_sales_with_the_hot_reseller(spark, sf_mid):
 
     sales = read_silver(spark, sf_mid, "crm_sales_details")
     customers = read_silver(spark, sf_mid, "crm_cust_info").select("cst_id", "cst_key")
-    hot = hot_keys(sales, "sls_cust_id")
+    # The reseller has a tenth of the lines, more than the fair share of one of 20 tasks.
+    hot = hot_keys(sales, "sls_cust_id", tasks=20)
     assert 11000 in hot
-    got = lookup_join(sales, customers, "sls_cust_id", "cst_id", max_broadcast_rows=0, key_as="cst_id")
+    got = lookup_join(sales, customers, "sls_cust_id", "cst_id", max_broadcast_rows=0, key_as="cst_id", hot=hot)
     want = sales.join(customers, sales["sls_cust_id"] == customers["cst_id"], "left")
     assert normalized([tuple(r) for r in got.collect()]) == normalized([tuple(r) for r in want.collect()])
 

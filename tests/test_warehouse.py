@@ -97,10 +97,13 @@ def test_reports_over_stored_gold(spark, sf_small, scratch_dir):
 def test_refresh_skips_gold_after_a_failed_feed(spark, sf_small, scratch_dir):
     lines = read_landing(spark, sf_small, "feed_lines")
     report = wh.refresh(spark, lines, scratch_dir, max_errors=-1)
+    # A warehouse that holds tables of an earlier run gives the same report.
+    wh.run_bronze_load(spark, lines, f"{scratch_dir}/used")
+    assert wh.refresh(spark, lines, f"{scratch_dir}/used", max_errors=-1) == report
     by_layer = {}
     for layer, table, rows, status in report:
         by_layer.setdefault(layer, []).append((table, rows, status))
     assert by_layer["bronze"][0][2] == "failed"
     assert all(status == "skipped" for _, _, status in by_layer["bronze"][1:])
-    assert by_layer["silver"][0][2] == "failed"
+    assert all(status == "skipped" for _, _, status in by_layer["silver"])
     assert by_layer["gold"] == [(t, 0, "skipped") for t in wh.GOLD_TABLES]
