@@ -8,7 +8,9 @@ which reads bronze sales.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Collection
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +26,12 @@ from tessera.operators.checks import (
     out_of_range,
     untrimmed_rows,
 )
-from tessera.plans.silver import read_silver, with_silver_sql
+from tessera.plans.silver import product_attributes, read_silver, with_silver_sql
 from tessera.settings import DEFAULT_AS_OF, as_of_date
 from tessera.sources.tables import read_bronze
 
+log = logging.getLogger(__name__)
+
 # Oldest plausible birth date, and the accepted range of raw yyyyMMdd due dates.
 OLDEST_BIRTH_DATE = _dt.date(1916, 2, 10)
 RAW_DATE_RANGE = (19000101, 20500101)
@@ -98,15 +102,15 @@ def review_maintenance_rows(categories: DataFrame) -> DataFrame:
     return distinct_values(categories, "maintenance")
 
 
-# name -> (kind, input table, silver or bronze input, check)
+# name -> (kind, input table, its layer, check). Layer 'attributes' is silver without the products' end dates.
 CHECKS: dict[str, tuple[str, str, str, Callable[..., DataFrame]]] = {
     "check_customer_key": ("violation", "crm_cust_info", "silver", check_customer_key_rows),
     "check_customer_key_spaces": ("violation", "crm_cust_info", "silver", check_customer_key_spaces_rows),
     "review_marital_status": ("review", "crm_cust_info", "silver", review_marital_status_rows),
-    "check_product_key": ("violation", "crm_prd_info", "silver", check_product_key_rows),
-    "check_product_name_spaces": ("violation", "crm_prd_info", "silver", check_product_name_spaces_rows),
-    "check_product_cost": ("violation", "crm_prd_info", "silver", check_product_cost_rows),
-    "review_product_line": ("review", "crm_prd_info", "silver", review_product_line_rows),
+    "check_product_key": ("violation", "crm_prd_info", "attributes", check_product_key_rows),
+    "check_product_name_spaces": ("violation", "crm_prd_info", "attributes", check_product_name_spaces_rows),
+    "check_product_cost": ("violation", "crm_prd_info", "attributes", check_product_cost_rows),
+    "review_product_line": ("review", "crm_prd_info", "attributes", review_product_line_rows),
     "check_product_dates": ("violation", "crm_prd_info", "silver", check_product_dates_rows),
     "check_raw_due_date": ("violation", "crm_sales_details", "bronze", check_raw_due_date_rows),
     "check_sales_chronology": ("violation", "crm_sales_details", "silver", check_sales_chronology_rows),
@@ -119,18 +123,31 @@ CHECKS: dict[str, tuple[str, str, str, Callable[..., DataFrame]]] = {
 }
 
 
-def apply_check(name: str, frames: dict[tuple[str, str], DataFrame], as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Run check ``name`` on ``frames``, keyed by (layer, table)."""
+def apply_check(
+    name: str, frame_of: Callable[[str, str], DataFrame], as_of: _dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Run check ``name`` on the table that ``frame_of`` gives for its layer and name."""
     _, table, layer, fn = CHECKS[name]
-    df = frames[(layer, table)]
+    df = frame_of(layer, table)
     return fn(df, as_of) if name == "check_birth_dates" else fn(df)
 
 
+def landing_frames(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> Callable[[str, str], DataFrame]:
+    """A function of (layer, table) that cleanses the tables of landing folder ``root`` as needed, each once."""
+
+    @cache
+    def frame_of(layer: str, table: str) -> DataFrame:
+        if layer == "silver":
+            return read_silver(spark, root, table, as_of)
+        bronze = read_bronze(spark, root, table)
+        return product_attributes(bronze, as_of) if layer == "attributes" else bronze
+
+    return frame_of
+
+
 def run_check(spark: SparkSession, root: str, name: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Check ``name`` over the tables of landing folder ``root``, cleansed to silver as needed."""
-    _, table, layer, _ = CHECKS[name]
-    df = read_bronze(spark, root, table) if layer == "bronze" else read_silver(spark, root, table, as_of)
-    return apply_check(name, {(layer, table): df}, as_of)
+    return apply_check(name, landing_frames(spark, root, as_of), as_of)
 
 
 SUMMARY_SCHEMA = T.StructType([
@@ -141,36 +158,44 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def summarize_checks(frames: dict[tuple[str, str], DataFrame], as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def summarize_checks(
+    frame_of: Callable[[str, str], DataFrame], as_of: _dt.datetime = DEFAULT_AS_OF, names: Collection[str] = CHECKS
+) -> DataFrame:
     """One row per check with the number of rows it returns and whether it passed.
 
-    The sixteen counts form one plan: each check ends in a partially
-    aggregated count, so only sixteen one-row results are unioned.
+    The counts form one plan: each check ends in a partially aggregated
+    count, so only one-row results are unioned.
     """
     parts = []
-    for name, (kind, _, _, _) in CHECKS.items():
-        counted = apply_check(name, frames, as_of).agg(F.count(F.lit(1)).alias("result_rows"))
-        parts.append(counted.select(F.lit(name).alias("check_name"), F.lit(kind).alias("kind"), "result_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for name in names:
+        counted = apply_check(name, frame_of, as_of).agg(F.count(F.lit(1)).alias("result_rows"))
+        parts.append(counted.select(F.lit(name).alias("check_name"), F.lit(CHECKS[name][0]).alias("kind"), "result_rows"))
     passed = F.when(F.col("kind") == "violation", F.col("result_rows") == 0)
-    return out.select("check_name", "kind", F.col("result_rows").cast("long"), passed.alias("passed"))
-
-
-def silver_and_bronze_frames(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF):
-    frames = {}
-    for _, table, layer, _ in CHECKS.values():
-        if (layer, table) not in frames:
-            frames[(layer, table)] = (
-                read_bronze(spark, root, table) if layer == "bronze" else read_silver(spark, root, table, as_of)
-            )
-    return frames
+    return reduce(DataFrame.unionByName, parts).select(
+        "check_name", "kind", F.col("result_rows").cast("long"), passed.alias("passed")
+    )
+
+
+def run_checks(
+    spark: SparkSession, frame_of: Callable[[str, str], DataFrame], as_of: _dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The summary of all checks. A check that ends in an error has NULL result_rows and has not passed."""
+    try:
+        rows = summarize_checks(frame_of, as_of).collect()
+    except Exception:
+        rows = []
+        for name, (kind, *_) in CHECKS.items():
+            try:
+                rows += summarize_checks(frame_of, as_of, [name]).collect()
+            except Exception as error:
+                log.error("%s failed: %s", name, error)
+                rows.append((name, kind, None, False if kind == "violation" else None))
+    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
 def run_quality_checks(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Summary of all sixteen checks over the landing folder ``root``."""
-    return summarize_checks(silver_and_bronze_frames(spark, root, as_of), as_of)
+    return run_checks(spark, landing_frames(spark, root, as_of), as_of)
 
 
 def _job(name: str):

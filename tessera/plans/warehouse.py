@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.plans.gold import build_dim_customers, build_dim_products, build_fact_sales
-from tessera.plans.quality import CHECKS, summarize_checks
+from tessera.plans.quality import run_checks
 from tessera.plans.silver import silver_from_bronze
 from tessera.schemas import FEEDS, TABLE_FEED, TABLE_ORDER
 from tessera.settings import DEFAULT_AS_OF, fresh_work_dir
@@ -163,10 +163,11 @@ def run_gold_build(spark: SparkSession, silver_of: Callable[[str], DataFrame], w
 
 def write_check_summary(spark: SparkSession, warehouse: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> int:
     """Run the quality checks over the stored bronze and silver tables and store the summary."""
-    frames = {}
-    for _, table, layer, _ in CHECKS.values():
-        frames[(layer, table)] = read_table(spark, table_path(warehouse, layer, table))
-    return replace_table(summarize_checks(frames, as_of), table_path(warehouse, "checks", "quality_summary"))
+
+    def stored(layer: str, table: str) -> DataFrame:
+        return read_table(spark, table_path(warehouse, "bronze" if layer == "bronze" else "silver", table))
+
+    return replace_table(run_checks(spark, stored, as_of), table_path(warehouse, "checks", "quality_summary"))
 
 
 def refresh(

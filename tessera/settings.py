@@ -52,14 +52,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the cluster file system (any Hadoop scheme)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so plain Python can open a local path."""
     if path.startswith("file:"):

@@ -5,20 +5,24 @@ new records keeps, per id, the record that wins under the silver rule
 (newest create date, NULL dates losing, then the raw tie-break columns), so
 the result does not depend on arrival order, and merging the same records
 twice changes nothing. The silver table is derived from the stored records.
-Both are partitioned by a hash bucket of the id, and a merge rewrites only
-the buckets its records fall into.
+Both are divided by a hash bucket of the id. A merge writes new files for the
+buckets its records fall into, and then switches to them in one step, so a
+merge that is stopped at any point leaves the tables as they were.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.silver import decode_customers, latest_customer_records
 from tessera.schemas import BRONZE
-from tessera.settings import DEFAULT_AS_OF, ensure_checkpoint_dir, fresh_work_dir, path_exists
+from tessera.settings import DEFAULT_AS_OF, fresh_work_dir
+from tessera.sources.store import read_pointer, write_pointer
 from tessera.sources.tables import read_bronze
 from tessera.streaming.sales import _await
 from tessera.streaming.sources import stream_landing
@@ -49,41 +53,46 @@ def _bucket(c: str):
     return F.pmod(F.xxhash64(F.col(c)), F.lit(CUSTOMER_BUCKETS)).cast("int")
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+def live_buckets(spark: SparkSession, folder: str) -> dict[str, str]:
+    """For each bucket of the customer tables under ``folder`` the version folder that holds it."""
+    return json.loads(read_pointer(spark, folder) or "{}")
+
+
+def _read_buckets(spark: SparkSession, folder: str, table: str, live: dict[str, str]) -> DataFrame:
+    return spark.read.parquet(*(f"{folder}/{version}/{table}/bucket={bucket}" for bucket, version in live.items()))
 
 
 def merge_into(spark: SparkSession, folder: str, incoming: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> int:
     """Merge ``incoming`` raw records into the customer tables under ``folder``; returns rows rewritten.
 
-    Both tables are partitioned by a hash bucket of the id. Only the buckets
-    holding an incoming id are read, re-decided and overwritten; the merge
-    is idempotent, so replaying a delivery or a micro-batch changes nothing.
+    Only the buckets that hold an incoming id are read, decided again and
+    written, to a new version folder. One pointer file names the folder of every
+    bucket of both tables; replacing it makes the merge visible. The merge is
+    idempotent, so replaying a delivery or a micro-batch changes nothing.
     """
-    records_path, silver_path = f"{folder}/customer_records", f"{folder}/crm_cust_info"
     incoming = incoming.select(*RAW_COLUMNS)
     touched = [
-        r[0] for r in incoming.where(F.col("cst_id").isNotNull()).select(_bucket("cst_id")).distinct().collect()
+        str(r[0]) for r in incoming.where(F.col("cst_id").isNotNull()).select(_bucket("cst_id")).distinct().collect()
     ]
     if not touched:
         return 0
-    if path_exists(spark, records_path):
-        current = spark.read.parquet(records_path).where(F.col("bucket").isin(touched)).select(*RAW_COLUMNS)
-        merged = merge_customer_records(current, incoming)
-    else:
-        merged = merge_customer_records(None, incoming)
-    ensure_checkpoint_dir(spark)
-    # Cut lineage from the files that are about to be replaced.
-    merged = merged.withColumn("bucket", _bucket("cst_id")).checkpoint(eager=True)
-    _write_buckets(merged, records_path)
-    decoded = decode_customers(merged.drop("bucket"), as_of).withColumn("bucket", _bucket("cst_id"))
-    _write_buckets(decoded, silver_path)
+    live = live_buckets(spark, folder)
+    stored = {bucket: live[bucket] for bucket in touched if bucket in live}
+    current = _read_buckets(spark, folder, "customer_records", stored) if stored else None
+    version = f"v-{uuid.uuid4().hex}"
+    records = f"{folder}/{version}/customer_records"
+    merged = merge_customer_records(current, incoming).withColumn("bucket", _bucket("cst_id"))
+    merged.write.partitionBy("bucket").parquet(records)
+    merged = spark.read.parquet(records).select(*RAW_COLUMNS)
+    decoded = decode_customers(merged, as_of).withColumn("bucket", _bucket("cst_id"))
+    decoded.write.partitionBy("bucket").parquet(f"{folder}/{version}/crm_cust_info")
+    write_pointer(spark, folder, json.dumps(live | dict.fromkeys(touched, version)))
     return merged.count()
 
 
 def read_current_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The current silver customer table kept under ``folder``."""
-    return spark.read.parquet(f"{folder}/crm_cust_info").drop("bucket")
+    return _read_buckets(spark, folder, "crm_cust_info", live_buckets(spark, folder))
 
 
 def start_customer_latest(

@@ -30,9 +30,13 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
 
 
 @pytest.mark.parametrize("job", [
-    silver.silver_crm_cust_info, silver.silver_crm_prd_info, gold.fact_sales, gold.dim_customers,
-    reports.customer_behavior, reports.sales_trends, quality.run_quality_checks,
-])
+    lambda spark, root: silver.read_silver(spark, root, "crm_cust_info"),
+    lambda spark, root: silver.read_silver(spark, root, "crm_prd_info"),
+    lambda spark, root: gold.Gold(spark, root).fact_sales,
+    lambda spark, root: gold.Gold(spark, root).dim_customers,
+    reports.customer_behavior, reports.sales_trends,
+    lambda spark, root: quality.summarize_checks(quality.landing_frames(spark, root)),
+], ids=["customers", "products", "fact", "dim_customers", "behavior", "trends", "checks"])
 def test_no_python_evaluation(spark, sf_small, job):
     plan = _plan(job(spark, sf_small))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):

@@ -37,3 +37,16 @@ def test_checks_catch_bronze_duplicates(spark, sf_mid):
 
     out = quality.check_customer_key_rows(read_bronze(spark, sf_mid, "crm_cust_info"))
     assert out.count() > 0
+
+
+def test_a_check_that_errors_leaves_the_others(spark, sf_small):
+    whole = {r.check_name: tuple(r) for r in quality.run_quality_checks(spark, sf_small).collect()}
+    frames = quality.landing_frames(spark, sf_small)
+
+    def broken(layer, table):
+        if table == "erp_loc_a101":
+            raise OSError("made up for this test")
+        return frames(layer, table)
+
+    got = {r.check_name: tuple(r) for r in quality.run_checks(spark, broken).collect()}
+    assert got == whole | {"review_country": ("review_country", "review", None, None)}

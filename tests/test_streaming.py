@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans.silver import read_silver
+from tessera.sources.store import read_table, replace_table
 from tessera.sources.tables import read_bronze
 from tessera.streaming import customers, sales
 from tessera.streaming.sources import stream_table
@@ -108,19 +110,40 @@ def test_upsert_customers_matches_full_rebuild_and_is_idempotent(spark, odd_dir,
     customers.merge_into(spark, scratch_dir, parts[1])
     assert _rows(customers.read_current_customers(spark, scratch_dir)) == first
     # A delivery of one customer rewrites only that customer's bucket.
-    import os
-
-    before = {d: sorted(os.listdir(f"{scratch_dir}/crm_cust_info/{d}")) for d in os.listdir(f"{scratch_dir}/crm_cust_info")
-              if d.startswith("bucket=")}
-    one = parts[2].where("cst_id is not null").limit(1)
-    customers.merge_into(spark, scratch_dir, one)
-    after = {d: sorted(os.listdir(f"{scratch_dir}/crm_cust_info/{d}")) for d in os.listdir(f"{scratch_dir}/crm_cust_info")
-             if d.startswith("bucket=")}
-    changed = [d for d in before if before[d] != after.get(d)]
-    assert len(changed) == 1
+    before = customers.live_buckets(spark, scratch_dir)
+    customers.merge_into(spark, scratch_dir, parts[2].where("cst_id is not null").limit(1))
+    after = customers.live_buckets(spark, scratch_dir)
+    assert len([bucket for bucket in before if before[bucket] != after[bucket]]) == 1
     assert _rows(customers.read_current_customers(spark, scratch_dir)) == first
 
 
+def test_merge_stopped_before_the_switch_loses_nothing(spark, odd_dir, scratch_dir, monkeypatch):
+    first, *later = customers.deliveries(read_bronze(spark, odd_dir, "crm_cust_info"))
+    customers.merge_into(spark, scratch_dir, first)
+    before = _rows(customers.read_current_customers(spark, scratch_dir))
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(customers, "write_pointer", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            customers.merge_into(spark, scratch_dir, later[0])
+    assert _rows(customers.read_current_customers(spark, scratch_dir)) == before
+    for delivery in later:
+        customers.merge_into(spark, scratch_dir, delivery)
+    assert _rows(customers.read_current_customers(spark, scratch_dir)) == _rows(read_silver(spark, odd_dir, "crm_cust_info"))
+
+
+def test_replaced_table_keeps_its_last_versions(spark, scratch_dir):
+    table = f"{scratch_dir}/table"
+    replace_table(spark.range(100), table)
+    for n in range(20):
+        replace_table(spark.range(n), table, keep=3)
+    assert read_table(spark, table).count() == 19
+    assert len([name for name in os.listdir(table) if name.startswith("v-")]) == 3
+
+
 def test_landing_table_stored_as_a_folder(spark, sf_small, scratch_dir):
     from tessera.streaming.sources import stream_landing
 
