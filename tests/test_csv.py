@@ -85,3 +85,22 @@ def test_bronze_load_from_csv_folder(spark, sf_small, scratch_dir):
     assert (lenient[3][2], lenient[3][3]) == (1, 1)
     customers = read_table(spark, wh.table_path(f"{scratch_dir}/wh2", "bronze", "crm_cust_info"))
     assert sorted(r.cst_firstname for r in customers.collect()) == [" Ann ", "Bo"]
+
+
+def test_lines_are_read_alike_at_any_budget(spark, scratch_dir):
+    # Rows made up for this test: a header that names other columns, and a number with a plus sign.
+    _write(f"{scratch_dir}/source_erp/loc_a101.csv", "CID,Land\nAW-1,DE\n")
+    _write(f"{scratch_dir}/source_crm/prd_info.csv", "x\n1,K,N,+5,M,,\n2,K,N,5,M,,\n")
+    for budget in (0, 5):
+        assert [tuple(r) for r in read_feed_csv(spark, scratch_dir, "erp_loc_a101", budget).collect()] == [("AW-1", "DE")]
+    assert [r.prd_id for r in read_feed_csv(spark, scratch_dir, "crm_prd_info", 1).collect()] == [2]
+    with pytest.raises(TooManyBadLines):
+        read_feed_csv(spark, scratch_dir, "crm_prd_info")
+
+
+def test_missing_file_fails_its_table_at_any_budget(spark, scratch_dir):
+    from tessera.plans.warehouse import run_bronze_load_csv
+
+    for budget in (0, 5):
+        report = run_bronze_load_csv(spark, f"{scratch_dir}/nowhere", f"{scratch_dir}/wh", budget)
+        assert [r[5] for r in report] == ["failed"] + ["skipped"] * 5

@@ -69,3 +69,14 @@ def test_forecast_reproduces_exact_trend_and_season(spark):
         month = dt.date(start.year + (m // 12), m % 12 + 1, 1)
         want = 1000.0 + 10.0 * m + (50.0 if month.month == 12 else -50.0 / 11)
         assert math.isclose(got[month], want, rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_every_category_is_forecast_for_the_same_months(spark):
+    months = [dt.date(2020 + m // 12, m % 12 + 1, 1) for m in range(36)]
+    history = [("runs", m, 100.0) for m in months] + [("ended", m, 100.0) for m in months[:18]] + [(None, months[-1], 5.0)]
+    rows = estimates.forecast_sales(spark.createDataFrame(history, "category string, month date, sales double")).collect()
+    ahead = {dt.date(2023, m, 1) for m in range(1, 13)}
+    for category in ("runs", "ended", None):
+        assert {r.month for r in rows if r.category == category} == ahead
+    assert all(abs(r.forecast_sales - 100) < 1e-6 for r in rows if r.category == "runs")
+    assert sum(r.forecast_sales for r in rows if r.category == "ended") < 600
