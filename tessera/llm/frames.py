@@ -46,11 +46,14 @@ def unmasked(df: DataFrame, results: dict[str, Column] | None = None) -> list[Co
     return columns + [value.alias(name) for name, value in results.items()]
 
 
-def blocks(texts: list[str], size: int) -> Iterator[tuple[int, int]]:
-    """Ranges of texts of about ``size`` characters together, or of one longer text."""
+def blocks(texts: list[str], size: int, least: int = 0) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of about ``size`` characters together, or of one longer text.
+
+    A shorter text counts as ``least`` characters, which bounds the number of texts in a range.
+    """
     start, chars = 0, 0
     for i, text in enumerate(texts):
-        chars += len(text)
+        chars += max(len(text), least)
         if chars >= size:
             yield start, i + 1
             start, chars = i + 1, 0

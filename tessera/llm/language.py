@@ -26,6 +26,8 @@ SEED = 7
 UNDETERMINED = "und"
 # Characters of text that are bundled in one matrix product.
 BLOCK_CHARS = 200_000
+# A block has a row of counts per text, so short texts count as this many characters.
+LEAST_CHARS = 500
 
 
 @lru_cache(maxsize=1)
@@ -123,7 +125,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: st
     def guess(texts: pa.Array) -> pa.Array:
         texts = [t or "" for t in texts.to_pylist()]
         best, score = np.full(len(texts), len(codes) - 1), np.zeros(len(texts))
-        for start, end in blocks(texts, BLOCK_CHARS) if len(matrix) else ():
+        for start, end in blocks(texts, BLOCK_CHARS, LEAST_CHARS) if len(matrix) else ():
             vectors = bundle(texts[start:end]).astype(np.float64)
             lengths = np.sqrt((vectors * vectors).sum(axis=1))
             cosines = vectors @ matrix.T / np.where(lengths > 0, lengths, 1)[:, None]

@@ -53,7 +53,7 @@ def _record(fields: dict[str, Column | str], block: Column) -> Column:
 
 def write_archives(
     pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html",
-    min_shared_bytes: int = 1000, pages_per_archive: int = 10_000,
+    min_shared_bytes: int = 1000, pages_per_archive: int = 1_000,
 ) -> None:
     """Write one record per row of ``pages`` to new archives in the folder ``path``.
 
@@ -61,6 +61,9 @@ def write_archives(
     with the largest id is a response and the others revisit it. All other pages
     are responses, and so is each of several rows that share the largest id.
 
+    A reader holds one archive at a time, so ``pages_per_archive`` bounds what it
+    needs: at most 1 GB for pages of up to 1 MB.
+
     A NULL html is an empty payload. A NULL url is left out of the header, and
     control characters and spaces in one are percent-encoded.
     """

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tessera.llm.frames import blocks
 from tessera.llm.language import held_out, identify_language, language_profiles
 
 # Common words, from which the tests make up texts.
@@ -40,3 +41,9 @@ def test_odd_rows(spark, odd_docs):
         assert (row.language.lang in WORDS) == letters and (row.language.lang == "und") != letters
     assert language_profiles(odd_docs.limit(0)) == {}
     assert {r.language.lang for r in identify_language(odd_docs, {}).collect()} == {"und"}
+
+
+def test_short_texts_share_blocks_of_bounded_length():
+    found = list(blocks(["ab", ""] * 50 + ["x" * 90] + ["ab"], 100, least=10))
+    assert found[:10] == [(i, i + 10) for i in range(0, 100, 10)]
+    assert found[10:] == [(100, 102)]
