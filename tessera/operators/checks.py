@@ -76,7 +76,7 @@ def invalid_int_dates(df: DataFrame, col: str, lo: int, hi: int, alias: str) ->
 def measure_violations(df: DataFrame, amount: str, quantity: str, price: str) -> DataFrame:
     """Distinct sorted (amount, quantity, price) triples that are missing, non-positive or inconsistent."""
     # The optimizer would write the long expression of a repaired amount into the filter wherever it is
-    # named, which makes code too large to be compiled. Columns from a generator are computed once.
+    # named, which takes several times as long. Columns from a generator are computed once.
     measures = df.select(F.inline(F.array(F.struct(amount, quantity, price))))
     s, q, p = (F.col(c) for c in (amount, quantity, price))
     inconsistent = s.cast("long") != q.cast("long") * p.cast("long")
