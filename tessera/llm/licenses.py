@@ -1,12 +1,15 @@
 """Finding licence notices in text by an exact set-similarity join with known notices.
 
-Every line of a text is a block, compared with notices as sets of words. A block
-matches if it contains at least ``threshold`` of a notice's words. Words are
-ordered by their count in the corpus, rarest first. A matching block must share a
-word with the prefix of the notice, the rarest words of which one at least
-cannot be missing, so blocks and notices are joined on these words alone. Pairs
-whose lengths or word positions rule a match out are dropped, and the rest are
-compared in full. All of it is built from DataFrame functions.
+Notices are compared as sets of words with stretches of a text, runs of words up to
+half as long again as the notice. Line breaks don't matter. A stretch matches if it
+contains at least ``threshold`` of a notice's words.
+
+Words are ordered by the number of texts that hold them, rarest first. A matching
+stretch must share a word with the prefix of the notice, the rarest words of which one
+at least cannot be missing. Texts are cut into blocks that overlap, so that each stretch
+lies whole in one, and blocks and notices are joined on these words alone. Pairs with
+too few common words are dropped, and in the rest all stretches are compared. All of it
+is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -43,9 +46,18 @@ NOTICES = [
 ]
 
 
+def words_in_order(text: str) -> list[str]:
+    return [word for word in re.split(BETWEEN_WORDS, text.lower()) if word]
+
+
 def notice_words(notice: str) -> list[str]:
     """The distinct words of a notice in lower case."""
-    return sorted(set(re.split(BETWEEN_WORDS, notice.lower())) - {""})
+    return sorted(set(words_in_order(notice)))
+
+
+def stretch_length(notice: str) -> int:
+    """How many words of a text may hold the notice: half as many again as it has."""
+    return math.ceil(1.5 * len(words_in_order(notice)))
 
 
 def phrase_places(words: Column, phrase: list[str]) -> Column:
@@ -61,74 +73,76 @@ def phrase_places(words: Column, phrase: list[str]) -> Column:
     return F.when((last >= 0) & F.array_contains(words, phrase[0]), places).otherwise(F.array().cast("array<int>"))
 
 
-def match_notices(blocks: DataFrame, notices: list[tuple[str, str]], threshold: float) -> DataFrame:
-    """Matches (row, label, containment) of ``blocks`` (row, words) with notices.
+def match_notices(texts: DataFrame, notices: list[tuple[str, str]], threshold: float) -> DataFrame:
+    """Matches (row, label, containment) of ``texts`` (row, words) with notices.
 
-    ``words`` are the distinct words of a block that occur in any notice; words
-    of no notice cannot take part in a match.
+    ``words`` are those of a text in order, with an empty string for each that is in no notice.
     """
-    spark = blocks.sparkSession
-    counted = blocks.select(F.explode("words").alias("word")).groupBy("word").count()
-    # At most as many rows as the notices have words.
+    spark = texts.sparkSession
+    counted = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    # At most as many rows as the notices have words, and one.
     counts = {row.word: row["count"] for row in counted.collect()}
-    order = sorted({w for _, n in notices for w in notice_words(n)}, key=lambda w: (counts.get(w, 0), w))
     prefixes = []
     for label, notice in notices:
-        words = sorted(notice_words(notice), key=order.index)
+        words = sorted(notice_words(notice), key=lambda w: (counts.get(w, 0), w))
         needed = math.ceil(threshold * len(words) - 1e-9)
-        prefixes += [(w, at, label, words, needed) for at, w in enumerate(words[: len(words) - needed + 1])]
+        shared = (label, words, needed, stretch_length(notice))
+        prefixes += [(word, *shared) for word in words[: len(words) - needed + 1]]
+    rare = F.array(*map(F.lit, sorted({word for word, *_ in prefixes}))).cast("array<string>")
     prefixes = spark.createDataFrame(
-        prefixes, "word string, notice_at int, label string, notice array<string>, needed int"
+        prefixes, "word string, label string, notice array<string>, needed int, length int"
     )
-    ordered = blocks.select("row", F.array_intersect(F.array(*map(F.lit, order)), "words").alias("words"))
-    sharing = ordered.select("row", "words", F.posexplode("words").alias("at", "word")).join(F.broadcast(prefixes), "word")
-    long_enough = F.size("words") >= F.col("needed")
-    left = 1 + F.least(F.size("words") - F.col("at") - 1, F.size("notice") - F.col("notice_at") - 1)
-    # A pair is found by its first common word, for which nothing before can add to what is left.
-    shared = F.size(F.array_intersect("words", "notice"))
+    longest = max((stretch_length(notice) for _, notice in notices), default=1)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(longest))
+    blocks = texts.select("row", F.explode(F.transform(starts, lambda at: F.slice("words", at, 2 * longest))).alias("block"))
+    sharing = blocks.select("row", "block", F.explode(F.array_intersect("block", rare)).alias("word"))
+
+    def shared_words(at: Column) -> Column:
+        """How many words of the notice are in the stretch that starts at ``at``."""
+        return F.size(F.array_intersect("notice", F.slice("block", at, F.col("length"))))
+
+    stretches = F.sequence(F.lit(1), F.greatest(F.size("block") - F.col("length") + 1, F.lit(1)))
     return (
-        sharing.where(long_enough & (left >= F.col("needed"))).withColumn("shared", shared)
+        sharing.join(F.broadcast(prefixes), "word")
+        .where(F.size(F.array_intersect("notice", "block")) >= F.col("needed"))
+        .select("row", "label", "notice", "needed", F.array_max(F.transform(stretches, shared_words)).alias("shared"))
         .where(F.col("shared") >= F.col("needed"))
         .select("row", "label", (F.col("shared") / F.size("notice")).alias("containment"))
     )
 
 
-def split_blocks(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, text: str = "text") -> DataFrame:
+def scan_words(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, text: str = "text") -> DataFrame:
     """``docs`` with the struct ``scanned``, all that ``find_licenses`` needs to know of a text.
 
     It has n_words; ``places``, an array per phrase of PHRASES of the positions
-    where it stands; and ``blocks``, for each line its distinct words that occur
-    in a notice. A NULL or empty text has no words.
+    where it stands; and ``words``, those of the text in order, with an empty string
+    for each that is in no notice. A NULL or empty text has no words.
     """
-    known = F.array(*[F.lit(w) for w in sorted({w for _, n in notices for w in notice_words(n)})]).cast("array<string>")
+    known = sorted({w for _, n in notices for w in notice_words(n)})
     text_col = F.coalesce(F.col(masked_name(docs, text)), F.lit(""))
-    line_words = F.transform(
-        F.split(text_col, "\n"), lambda line: F.array_remove(F.split(F.lower(line), BETWEEN_WORDS), "")
-    )
-    rows = masked(docs).withColumn("lines", line_words).withColumn("words", F.flatten("lines"))
-    blocks = F.transform("lines", lambda words: F.array_intersect(words, known))
+    rows = masked(docs).withColumn("words", F.array_remove(F.split(F.lower(text_col), BETWEEN_WORDS), ""))
     return rows.select(*unmasked(docs, {"scanned": F.struct(
         F.size("words").cast("long").alias("n_words"),
         F.array(*[phrase_places(F.col("words"), phrase.split()) for phrase in PHRASES]).alias("places"),
-        F.filter(blocks, lambda words: F.size(words) > 0).alias("blocks"),
+        F.transform("words", lambda word: F.when(word.isin(known), word).otherwise("")).alias("words"),
     )}))
 
 
 def find_licenses(
     scanned: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshold: float = 0.8
 ) -> DataFrame:
-    """Documents with ``scanned``, as ``split_blocks`` gives it for the same notices, with their ``licenses``.
+    """Documents with ``scanned``, as ``scan_words`` gives it for the same notices, with their ``licenses``.
 
-    ``licenses`` is a struct: ``labels`` of all notices that a line of the text
+    ``licenses`` is a struct: ``labels`` of all notices that a stretch of the text
     matches, sorted, and ``score``, the largest share of a notice's words in a
-    matching line. Without a match these are empty and 0. A line may match
+    matching stretch. Without a match these are empty and 0. A stretch may match
     several notices. Repeated rows are returned one by one.
     """
     rows = masked(scanned).withColumns({
-        "row": F.monotonically_increasing_id(), "blocks": F.col(masked_name(scanned, "scanned"))["blocks"],
+        "row": F.monotonically_increasing_id(), "words": F.col(masked_name(scanned, "scanned"))["words"],
     })
-    rows = stored(rows, "license-blocks")
-    matched = match_notices(rows.select("row", F.explode("blocks").alias("words")), notices, threshold)
+    rows = stored(rows, "license-words")
+    matched = match_notices(rows.select("row", "words"), notices, threshold)
     labelled = matched.groupBy("row").agg(
         F.sort_array(F.collect_set("label")).alias("labels"), F.max("containment").alias("score")
     )
@@ -141,7 +155,7 @@ def find_licenses(
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Per document: where phrases that name a licence stand, and the labels of these and of matched notices."""
     docs = read_corpus(spark, root, "documents").select("doc_id", "text")
-    found = find_licenses(split_blocks(docs).drop("text")).select("doc_id", "scanned.*", "licenses.*")
+    found = find_licenses(scan_words(docs).drop("text")).select("doc_id", "scanned.*", "licenses.*")
     all_places = F.flatten("places")
     named = F.filter(
         F.array(*[F.when(F.size(F.get("places", i)) > 0, label) for i, label in enumerate(PHRASES.values())]),

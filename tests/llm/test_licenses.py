@@ -1,35 +1,34 @@
 from __future__ import annotations
 
 import random
-import re
 
 from pyspark.sql import functions as F
 
-from tessera.llm.licenses import BETWEEN_WORDS, NOTICES, PHRASES, find_licenses, notice_words, split_blocks
+from tessera.llm.licenses import NOTICES, PHRASES, find_licenses, notice_words, scan_words, stretch_length, words_in_order
 
 NOTES = [("X", "one two three four five"), ("Y", "four five six"), ("Z", "one ONE seven")]
 
 
 def by_hand(text: str | None, notices: list[tuple[str, str]], threshold: float) -> tuple[list[str], float]:
     labels, best = set(), 0.0
-    for line in (text or "").split("\n"):
-        words = set(re.split(BETWEEN_WORDS, line.lower()))
-        for label, notice in notices:
-            own = set(notice_words(notice))
-            share = len(own & words) / len(own)
-            if len(own & words) >= threshold * len(own) - 1e-9:
+    words = words_in_order(text or "")
+    for label, notice in notices:
+        own = set(notice_words(notice))
+        for at in range(len(words)):
+            shared = len(own & set(words[at : at + stretch_length(notice)]))
+            if shared >= threshold * len(own) - 1e-9:
                 labels.add(label)
-                best = max(best, share)
+                best = max(best, shared / len(own))
     return sorted(labels), best
 
 
 def test_matches_as_all_pairs_do(spark):
     rng = random.Random(4)
     pool = "one two three four five six seven eight".split()
-    texts = [" ".join(rng.choices(pool, k=rng.randrange(9))) + rng.choice(["", "\n", ". "]) + " ".join(rng.choices(pool, k=4)) for _ in range(300)]
+    texts = [" ".join(rng.choices(pool, k=rng.randrange(9))) + rng.choice(["", "\n", ". "]) + " ".join(rng.choices(pool, k=rng.choice([4, 40]))) for _ in range(300)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
     for threshold in (0.8, 0.6, 1.0):
-        rows = find_licenses(split_blocks(docs, NOTES), NOTES, threshold).collect()
+        rows = find_licenses(scan_words(docs, NOTES), NOTES, threshold).collect()
         assert len(rows) == len(texts)
         for row in rows:
             assert (row.licenses.labels, round(row.licenses.score, 9)) == tuple(
@@ -40,15 +39,29 @@ def test_matches_as_all_pairs_do(spark):
 def test_phrases_and_notices(spark):
     text = "MIT License! The mit\nlicense, mitlicense; GNU General Public License\nLicensed under  CC-BY-NC, 4.0"
     docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
-    row = find_licenses(split_blocks(docs)).first()
+    row = find_licenses(scan_words(docs)).first()
     assert dict(zip(PHRASES, row.scanned.places)) == {"mit license": [0, 3], "apache license": [], "general public license": [7]}
     assert row.scanned.n_words == 17 and row.licenses.labels == ["CC-BY-NC-4.0"] and row.licenses.score == 1.0
 
 
+def labels_of(spark, texts: list[str]) -> list[list[str]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    return [row.licenses.labels for row in find_licenses(scan_words(docs)).orderBy("doc_id").collect()]
+
+
+def test_notices_over_several_lines(spark):
+    bsd = (" * Redistribution and use in source and binary forms, with or without\n"
+           " * modification, are permitted provided that the following conditions\n * are met:\n")
+    mpl = ("# This Source Code Form is subject to the terms of the Mozilla Public\n"
+           "# License, v. 2.0. If a copy of the MPL was not distributed with this\n# file, You can obtain one\n")
+    before = "some other words\n" * 37
+    assert labels_of(spark, [bsd, before + bsd + before, mpl, before + mpl]) == [["BSD"], ["BSD"], ["MPL-2.0"], ["MPL-2.0"]]
+
+
 def test_odd_rows(odd_docs):
-    rows = find_licenses(split_blocks(odd_docs)).collect()
+    rows = find_licenses(scan_words(odd_docs)).collect()
     assert len(rows) == 10 and not any(r.licenses.labels for r in rows)
     assert {r.scanned.n_words for r in rows if not (r.text or "").strip()} == {0}
-    assert find_licenses(split_blocks(odd_docs.limit(0))).count() == 0
-    assert find_licenses(split_blocks(odd_docs, []), []).select(F.max("licenses.score")).first()[0] == 0
+    assert find_licenses(scan_words(odd_docs.limit(0))).count() == 0
+    assert find_licenses(scan_words(odd_docs, []), []).select(F.max("licenses.score")).first()[0] == 0
     assert all(len(notice_words(n)) > 3 for _, n in NOTICES)
