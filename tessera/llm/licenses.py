@@ -2,7 +2,7 @@
 
 Notices are compared as sets of words with stretches of a text, runs of words up to
 half as long again as the notice. Line breaks don't matter. A stretch matches if it
-contains at least ``threshold`` of a notice's words.
+contains at least ``threshold`` of a notice's words, and the words that name the licence.
 
 Words are ordered by the number of texts that hold them, rarest first. A matching
 stretch must share a word with the prefix of the notice, the rarest words of which one
@@ -29,20 +29,21 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 # Notices that projects and publishers put on their works, by the family of licences they name.
-# Notices of one family that differ in a version or a condition only would match each other.
+# Words in brackets tell the licence from others with a similar notice. A stretch of text must
+# hold them all, those of one pair of brackets side by side.
 NOTICES = [
-    ("MIT", "Released under the MIT License."),
+    ("MIT", "Released under the [MIT] License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL", "This work is licensed under the GNU General Public License."),
-    ("GPL", "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+    ("Apache-2.0", "Licensed under the [Apache] License, Version [2].0."),
+    ("GPL", "This work is licensed under the [GNU] [General Public] License."),
+    ("GPL", "you can redistribute it and/or modify it under the terms of the [GNU] [General Public] License as "
             "published by the Free Software Foundation"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public] License, v. [2].0."),
+    ("CC", "This work is licensed under a [Creative Commons] Attribution 4.0 International License."),
+    ("CC-BY-NC-4.0", "Licensed under [CC BY-NC 4].0."),
 ]
 
 
@@ -55,6 +56,11 @@ def notice_words(notice: str) -> list[str]:
     return sorted(set(words_in_order(notice)))
 
 
+def naming_words(notice: str) -> list[str]:
+    """The words in each pair of brackets, with a space before, between and after them."""
+    return [f" {' '.join(words_in_order(name))} " for name in re.findall(r"\[(.*?)\]", notice)]
+
+
 def stretch_length(notice: str) -> int:
     """How many words of a text may hold the notice: half as many again as it has."""
     return math.ceil(1.5 * len(words_in_order(notice)))
@@ -86,11 +92,11 @@ def match_notices(texts: DataFrame, notices: list[tuple[str, str]], threshold: f
     for label, notice in notices:
         words = sorted(notice_words(notice), key=lambda w: (counts.get(w, 0), w))
         needed = math.ceil(threshold * len(words) - 1e-9)
-        shared = (label, words, needed, stretch_length(notice))
+        shared = (label, words, needed, naming_words(notice), stretch_length(notice))
         prefixes += [(word, *shared) for word in words[: len(words) - needed + 1]]
     rare = F.array(*map(F.lit, sorted({word for word, *_ in prefixes}))).cast("array<string>")
     prefixes = spark.createDataFrame(
-        prefixes, "word string, label string, notice array<string>, needed int, length int"
+        prefixes, "word string, label string, notice array<string>, needed int, names array<string>, length int"
     )
     longest = max((stretch_length(notice) for _, notice in notices), default=1)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(longest))
@@ -98,8 +104,11 @@ def match_notices(texts: DataFrame, notices: list[tuple[str, str]], threshold: f
     sharing = blocks.select("row", "block", F.explode(F.array_intersect("block", rare)).alias("word"))
 
     def shared_words(at: Column) -> Column:
-        """How many words of the notice are in the stretch that starts at ``at``."""
-        return F.size(F.array_intersect("notice", F.slice("block", at, F.col("length"))))
+        """How many words of the notice are in the stretch that starts at ``at``; 0 if it doesn't name the licence."""
+        stretch = F.slice("block", at, F.col("length"))
+        spaced = F.concat(F.lit(" "), F.array_join(stretch, " "), F.lit(" "))
+        named = F.forall("names", lambda name: F.contains(spaced, name))
+        return F.when(named, F.size(F.array_intersect("notice", stretch))).otherwise(0)
 
     stretches = F.sequence(F.lit(1), F.greatest(F.size("block") - F.col("length") + 1, F.lit(1)))
     return (

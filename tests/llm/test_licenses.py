@@ -58,6 +58,17 @@ def test_notices_over_several_lines(spark):
     assert labels_of(spark, [bsd, before + bsd + before, mpl, before + mpl]) == [["BSD"], ["BSD"], ["MPL-2.0"], ["MPL-2.0"]]
 
 
+def test_similar_notices_of_other_licences(spark):
+    others = [
+        "Released under the Apache License.", "Licensed under CC BY 4.0.", "Licensed under CC BY-NC-SA 4.0.",
+        "Licensed under CC BY-NC 3.0.", "This work is licensed under the Mozilla Public License.",
+        "This work is licensed under the GNU Free Documentation License.", "Licensed under the Educational License, Version 2.0.",
+        "The film was released in May under the name that its makers had chosen, and MIT has a license to show it.",
+    ]
+    assert labels_of(spark, others) == [[]] * len(others)
+    assert labels_of(spark, [notice for _, notice in NOTICES]) == [[label] for label, _ in NOTICES]
+
+
 def test_odd_rows(odd_docs):
     rows = find_licenses(scan_words(odd_docs)).collect()
     assert len(rows) == 10 and not any(r.licenses.labels for r in rows)
