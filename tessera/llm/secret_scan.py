@@ -33,8 +33,11 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 UPPER_HEX = re.compile(r"(?<![0-9A-Za-z])30[0-9A-F]{30,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 # An encoded key starts with the bytes of a sequence, or with the name of the OpenSSH format.
-# Its base64 may be broken into lines.
-ENCODED_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*")
+ENCODED_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?:M|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/]{30,}")
+KEY_START = re.compile(rb"0(?:[\0-\x7F]|\x81.|\x82..|\x83...|\x84....)\x02\x01[\0\1]|openssh-key-v1\0", re.S)
+# Its base64 may be broken into lines, which may be indented. In a quoted string the breaks may be escaped.
+LINE_BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
+MORE_LINES = re.compile(rf"(?:{LINE_BREAK.pattern}[A-Za-z0-9+/]+)*")
 
 INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
 
@@ -104,8 +107,10 @@ def _is_signed_header(part: str) -> bool:
 
 
 def _encoded_key_end(text: str, start: int, end: int) -> int:
-    """Where the base64 of a private key that begins at ``start`` ends; 0 if there is none."""
-    letters = re.sub(r"[\r\n]", "", text[start:end])
+    """Where the base64 of a private key ends whose first line is from ``start`` to ``end``; 0 if there is none."""
+    if not KEY_START.match(base64.b64decode(text[start : start + 28])):
+        return 0
+    letters = LINE_BREAK.sub("", text[start : MORE_LINES.match(text, end).end()])
     try:
         size = private_key_bytes(base64.b64decode(letters[: len(letters) // 4 * 4] + _last_group(letters)))
     except binascii.Error:
@@ -114,8 +119,10 @@ def _encoded_key_end(text: str, start: int, end: int) -> int:
         return 0
     needed = (size * 8 + 5) // 6
     while needed:
-        needed -= text[start] not in "\r\n"
+        if line_break := LINE_BREAK.match(text, start):
+            start = line_break.end()
         start += 1
+        needed -= 1
     while text.startswith("=", start) and size % 3:
         start += 1
         size += 1
@@ -140,9 +147,12 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     for start, end in hexes + [m.span() for m in UPPER_HEX.finditer(text)]:
         if size := private_key_bytes(bytes.fromhex(text[start : end - (end - start) % 2])):
             spans.append((start, start + 2 * size, "key"))
-    for m in ENCODED_KEY.finditer(text):
+    at = 0
+    while m := ENCODED_KEY.search(text, at):
+        at = m.end()
         if end := _encoded_key_end(text, *m.span()):
             spans.append((m.start(), end, "key"))
+            at = end
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

@@ -52,6 +52,17 @@ def test_keys_need_lengths_in_agreement():
     assert kinds("M" * 80) == []
 
 
+def test_keys_with_escaped_or_indented_lines():
+    for key in (RSA, WRAPPED, OPENSSH):
+        text = base64.b64encode(key).decode()
+        lines = [text[i : i + 64] for i in range(0, len(text), 64)]
+        for line_break in ("\\n", "\\r\\n", "\\\\n", "\n    ", "\r\n\t", " \n"):
+            body = line_break.join(lines)
+            found = f'"pem": "-----BEGIN KEY-----{line_break}{body}{line_break}-----END KEY-----{line_break}"'
+            assert kinds(found) == [("key", body)]
+            assert kinds(line_break.join([body, body, "M" * 64, body])) == [("key", body)] * 3
+
+
 def test_odd_rows(odd_docs):
     rows = scan_secrets(odd_docs).collect()
     assert len(rows) == 10 and not any(r.secrets for r in rows)
