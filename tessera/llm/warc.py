@@ -8,7 +8,8 @@ of that one.
 The reader takes plain and gzipped archives. Every record is checked: its version
 line, header, length, end and payload digest. After a failed check it searches
 for the next version line or gzip member that passes, goes on from there, and
-reports the bytes between as a gap.
+reports the bytes between as a gap. The content of a gzip member is searched in the
+same way, as far as it can be decompressed.
 """
 
 from __future__ import annotations
@@ -154,44 +155,80 @@ def read_record(data: bytes, at: int) -> tuple[Record, int]:
     return Record(fields, payload, len(payload), actual), end + len(RECORD_END)
 
 
-def read_member(data: bytes, at: int) -> tuple[list[Record], int]:
-    """The records in the gzip member that starts at ``at``, and where the member ends."""
-    member, parts, end = zlib.decompressobj(wbits=31), [], at
-    try:
-        while not member.eof and end < len(data):
-            parts.append(member.decompress(data[end : end + 65_536]))
-            end = min(end + 65_536, len(data))
-    except zlib.error as error:
-        raise Damaged("gzip member") from error
-    if not member.eof:
+def decompress_member(data: bytes, at: int) -> tuple[bytes, int, bool]:
+    """The content of the gzip member that starts at ``at``, where reading it ended, and whether it is undamaged.
+
+    The content of a damaged member is what stands before the damage.
+    """
+    member, parts, end, step = zlib.decompressobj(wbits=31), [], at, 65_536
+    while not member.eof and end < len(data):
+        before = member.copy() if step > 1 else member
+        try:
+            parts.append(member.decompress(data[end : end + step]))
+        except zlib.error:
+            if step == 1:
+                break
+            # An error discards the output of its whole step, so this one is repeated byte by byte.
+            member, step = before, 1
+            continue
+        end = min(end + step, len(data))
+    return b"".join(parts), end - len(member.unused_data), member.eof
+
+
+def read_member(data: bytes, at: int) -> tuple[list[Record | str], int, bool]:
+    """What the gzip member that starts at ``at`` holds, where reading it ended, and whether it is undamaged.
+
+    That is its records and, if it is undamaged, the reason of each gap between them.
+    Raises ``Damaged`` if there are gaps only.
+    """
+    content, end, whole = decompress_member(data, at)
+    found = [entry for _, _, entry in salvage(content, VERSION_LINE)]
+    records = [entry for entry in found if isinstance(entry, Record)]
+    if not records and not whole:
         raise Damaged("gzip member")
-    content, records, start = b"".join(parts), [], 0
-    while start < len(content):
-        record, start = read_record(content, start)
-        records.append(record)
-    return records, end - len(member.unused_data)
+    if not records and found:
+        raise Damaged(found[0])
+    return found if whole else records, end, whole
 
 
-def salvage(data: bytes) -> Iterator[tuple[int, int, Record | str]]:
-    """All that an archive holds, in order: (start, end, record), or (start, end, reason) for a gap."""
+def salvage(data: bytes, starts: re.Pattern[bytes] = RECORD_START) -> Iterator[tuple[int, int, Record | str]]:
+    """All that an archive holds, in order: (start, end, record), or (start, end, reason) for a gap.
+
+    Gaps in a gzip member have the positions of the member, as its records do. The gap of a
+    damaged member goes from its start to the next sound record. ``starts`` is VERSION_LINE
+    for data without gzip members.
+    """
     at, gap, reason = 0, 0, ""
+    # Payload digests of the last damaged member. Its records may also stand in its bytes as they are, if they didn't compress.
+    known, known_end = set(), 0
     while at < len(data):
+        whole = True
         try:
-            if data.startswith(GZIP_START, at):
-                records, end = read_member(data, at)
+            if starts is RECORD_START and data.startswith(GZIP_START, at):
+                found, end, whole = read_member(data, at)
             else:
                 record, end = read_record(data, at)
-                records = [record]
+                found = [record]
+                if at < known_end and record.payload_digest in known:
+                    at = end
+                    continue
         except Damaged as error:
             reason = reason or str(error)
-            following = RECORD_START.search(data, at + 1)
+            following = starts.search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if reason:
             yield gap, at, reason
-        for record in records:
-            yield at, end, record
-        at, gap, reason = end, end, ""
+        for entry in found:
+            yield at, end, entry
+        if whole:
+            at, gap, reason = end, end, ""
+        else:
+            known, known_end = {record.payload_digest for record in found}, end
+            gap, reason = at, "gzip member"
+            # The next member may start before the place where the damage showed.
+            following = starts.search(data, at + 1)
+            at = following.start() if following else len(data)
     if reason:
         yield gap, len(data), reason
 
@@ -208,8 +245,8 @@ ENTRIES = T.StructType([
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """One row per record of the archives in the folder ``path``, and one per gap.
 
-    ``start`` and ``end`` are byte positions in the archive; records of one gzip
-    member share them. In a gap's row ``gap`` is the first check that failed, and
+    ``start`` and ``end`` are byte positions in the archive; records and gaps of one gzip
+    member have those of the member. In a gap's row ``gap`` is the first check that failed, and
     the fields of a record are NULL. ``payload_bytes`` and ``payload_digest`` (SHA-1)
     are those of the full payload also for revisits, which have no payload here.
     Without ``payloads`` the column ``payload`` is NULL. A task holds one archive.
