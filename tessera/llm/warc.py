@@ -54,7 +54,7 @@ def _record(fields: dict[str, Column | str], block: Column) -> Column:
 
 def write_archives(
     pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html",
-    min_shared_bytes: int = 1000, pages_per_archive: int = 1_000,
+    min_shared_bytes: int = 1000, pages_per_archive: int = 1_000, archive_bytes: int = 1 << 30,
 ) -> None:
     """Write one record per row of ``pages`` to new archives in the folder ``path``.
 
@@ -62,8 +62,9 @@ def write_archives(
     with the largest id is a response and the others revisit it. All other pages
     are responses, and so is each of several rows that share the largest id.
 
-    A reader holds one archive at a time, so ``pages_per_archive`` bounds what it
-    needs: at most 1 GB for pages of up to 1 MB.
+    A reader holds one archive at a time, and can't hold 2 GiB. An archive has at most
+    ``pages_per_archive`` pages, and only as many as fit in ``archive_bytes`` if all were
+    as large as the largest. A page that is larger by itself has an archive of its own.
 
     A NULL html is an empty payload. A NULL url is left out of the header, and
     control characters and spaces in one are percent-encoded.
@@ -74,6 +75,10 @@ def write_archives(
         columns[page_id].cast("bigint").alias("page"), columns[url].alias("url"), payload.alias("payload"),
         F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("size"),
     )
+    # Percent-encoding makes three bytes of one; the other fields of both headers take less than 1,000.
+    record_bytes = F.col("size") + 3 * F.coalesce(F.octet_length("url"), F.lit(0)) + 1000
+    largest = rows.agg(F.max(record_bytes.cast("bigint"))).first()[0] or 1
+    pages_per_archive = max(min(pages_per_archive, archive_bytes // largest), 1)
     shared = stored(
         rows.where(F.col("size") >= min_shared_bytes).groupBy("digest")
         .agg(F.max("page").alias("response"), F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-payloads",
