@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.frames import masked, masked_name, read_corpus, stored, unmasked
+from tessera.llm.frames import masked, masked_name, read_corpus, unmasked
 
 # Low bits of a key that tell copies of a text apart.
 COPY_BITS = 20
@@ -143,13 +143,12 @@ def shard_by_bytes(
 
 
 def sharded_documents(spark: SparkSession, root: str, shards: int = 40) -> DataFrame:
-    """Per document: its size, a checksum of its text, and its place in one of ``shards`` shards of equal bytes."""
+    """Per document: its size, its place in one of ``shards`` shards of equal bytes, and a checksum of its text there."""
     text = F.coalesce("text", F.lit(""))
-    docs = stored(read_corpus(spark, root, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        corpus_key(text, F.col("doc_id")).alias("key"),
-    ), "document-sizes")
+    docs = read_corpus(spark, root, "documents").select(
+        "doc_id", "text", (F.octet_length(text) + 16).cast("long").alias("size"), corpus_key(text, F.col("doc_id")).alias("key"),
+    )
     return shard_by_bytes(docs, shards).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        "doc_id", "size", F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )

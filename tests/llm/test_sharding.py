@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import zlib
+
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.sharding import corpus_key, shard_by_bytes
+from tessera.llm import sharding
+from tessera.llm.sharding import corpus_key, shard_by_bytes, sharded_documents
 
 
 def sharded(docs, shards, **options):
@@ -37,6 +40,16 @@ def test_one_text_with_a_third_of_the_rows_is_divided(spark):
     assert max(sizes) - min(sizes) < 0.25 * sum(sizes) / 10
 
 
+def test_checksums_are_of_the_texts_in_the_shards(spark, scratch_dir, monkeypatch):
+    texts = ["one", "", None, "é" * 50]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {row.doc_id: row.text_crc32 for row in sharded_documents(spark, scratch_dir, 2).collect()}
+    assert found == {i: zlib.crc32((text or "").encode()) for i, text in enumerate(texts)}
+    changing = lambda docs, shards: shard_by_bytes(docs, shards).withColumn("text", F.lit("changed on the way"))
+    monkeypatch.setattr(sharding, "shard_by_bytes", changing)
+    assert {row.text_crc32 for row in sharded_documents(spark, scratch_dir, 2).collect()} == {zlib.crc32(b"changed on the way")}
+
+
 def test_odd_rows(odd_docs):
     assert len(sharded(odd_docs, 4)) == 10
     assert len(sharded(odd_docs, 1)) == 10
