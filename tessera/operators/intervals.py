@@ -17,9 +17,8 @@ def close_intervals(
     """Set ``end`` to the day before the next version's start; the last version gets NULL.
 
     Versions of a key are ordered by ``start`` and then ``tie_break``, all
-    ascending with NULLs first. The delivered end value is discarded. The
-    next start is found over range slices of the whole table rather than a
-    window per key, so a key with very many versions is still spread out.
+    ascending with NULLs first. The delivered end value is discarded. A key
+    with very many versions is spread out by the day on which they start.
     """
     nxt = "__next_start"
     out = with_next_in_group(df, keys, [start, *tie_break], start, nxt)

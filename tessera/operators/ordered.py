@@ -1,11 +1,13 @@
-"""Order-dependent results computed without funnelling a whole table through one task.
-
-A window without a partition key, or with a key that a third of the rows
-share, puts that whole group in one task. These operators instead
-range-partition the rows by the full sort order, so each task holds one
-contiguous, sampled-to-balance slice, compute a local result per slice, and
-add the totals of all earlier slices. Only one row per slice (a few hundred
-at most) is ever combined in a single place.
+"""Order-dependent results for groups that may hold a large share of a table.
+
+A window over such a group puts all of it in one task. Here a group is first cut into
+steps along the order: days, magnitudes of a number, or beginnings of a text. Rows are
+compared in windows of one group and step. What lies in earlier or later steps is known
+from one row per step, and a group has few steps however many rows it has. Nothing runs
+until the result is asked for.
+
+An order is a list of column names. ``-name`` sorts descending with NULLs last; ascending
+columns have NULLs first.
 """
 
 from __future__ import annotations
@@ -14,128 +16,86 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tessera.settings import ensure_checkpoint_dir
+# Steps from a number to its double.
+STEPS_PER_DOUBLING = 64
 
-_PID = "__tessera_slice"
 
+def sort_columns(order: Sequence[str]) -> list[Column]:
+    return [F.col(c[1:]).desc_nulls_last() if c.startswith("-") else F.col(c).asc_nulls_first() for c in order]
 
-def _slice_count(df: DataFrame) -> int:
-    spark = df.sparkSession
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, spark.sparkContext.defaultParallelism, 1)
 
+def step_of(df: DataFrame, column: str) -> Column:
+    """A coarser value that never falls where ``column`` rises: its day, magnitude or first letters."""
+    kind, value = df.schema[column].dataType, F.col(column)
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        return value.cast("date")
+    if isinstance(kind, T.NumericType):
+        size = F.log2(F.abs(value.cast("double")) + 1) * STEPS_PER_DOUBLING
+        return F.floor(F.signum(value.cast("double")) * F.floor(size)).cast("long")
+    if isinstance(kind, T.StringType):
+        return F.substring(value, 1, 3)
+    return value
 
-def _ranged(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Rows range-partitioned by ``order``, tagged with their slice, lineage cut.
 
-    The checkpoint freezes which slice every row is in, so the per-slice
-    totals and the per-row results below read the very same slices even if a
-    task is retried.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    ranged = df.repartitionByRange(_slice_count(df), *order).withColumn(_PID, F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+def _in_steps(df: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``df`` with ``__at``, the group and step of each row. As a struct it is never NULL, whatever it holds."""
+    fields = [F.col(g).alias(f"g{i}") for i, g in enumerate(groups)]
+    return df.withColumn("__at", F.struct(*fields, step_of(df, order[0].removeprefix("-")).alias("step")))
+
 
+def _over_steps(groups: Sequence[str], order: Sequence[str]) -> Window:
+    """A window over the steps of each group, in their order."""
+    step = F.col("__at.step")
+    by_step = step.desc_nulls_last() if order[0].startswith("-") else step.asc_nulls_first()
+    return Window.partitionBy(*[F.col(f"__at.g{i}") for i in range(len(groups))]).orderBy(by_step)
 
-def with_running_sums(df: DataFrame, order: Sequence[Column], sums: dict[str, Column]) -> DataFrame:
-    """Add one column per entry of ``sums``: the running total of its value under ``order``.
 
-    Each total covers this row and all rows before it. ``order`` must be a
-    total order (include a unique column) for the result to be
-    deterministic. NULL values count as 0. All totals share one range
-    partitioning and one checkpoint.
+def with_running_sums(
+    df: DataFrame, order: Sequence[str], sums: dict[str, Column], groups: Sequence[str] = ()
+) -> DataFrame:
+    """Add one column per entry of ``sums``: the running total of its value under ``order``, per group.
+
+    Each total covers this row and all rows of its group before it. ``order`` must be a total
+    order (include a unique column) for the result to be deterministic. NULL values count as 0.
     """
-    names = list(sums)
-    values = {f"__v{i}": F.coalesce(sums[n], F.lit(0)) for i, n in enumerate(names)}
-    ranged = _ranged(df.withColumns(values), order)
-    slice_totals = ranged.groupBy(_PID).agg(*[F.sum(v).alias(f"{v}_slice") for v in values])
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slice_totals.select(
-        _PID, *[F.coalesce(F.sum(f"{v}_slice").over(before), F.lit(0)).alias(f"{v}_offset") for v in values]
+    values = {f"__v{i}": F.coalesce(value, F.lit(0)) for i, value in enumerate(sums.values())}
+    rows = _in_steps(df.withColumns(values), groups, order)
+    earlier = _over_steps(groups, order).rowsBetween(Window.unboundedPreceding, -1)
+    steps = rows.groupBy("__at").agg(*[F.sum(v).alias(v) for v in values]).select(
+        "__at", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"{v}_earlier") for v in values]
     )
-    upto = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = ranged.withColumns({f"{v}_local": F.sum(v).over(upto) for v in values}).join(F.broadcast(offsets), _PID)
-    out = out.withColumns(
-        {n: F.col(f"__v{i}_offset") + F.col(f"__v{i}_local") for i, n in enumerate(names)}
+    here = Window.partitionBy("__at").orderBy(*sort_columns(order)).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumns({v: F.sum(v).over(here) for v in values}).join(steps, "__at")
+    totals = {name: F.col(v) + F.col(f"{v}_earlier") for name, v in zip(sums, values)}
+    return rows.withColumns(totals).drop("__at", *values, *[f"{v}_earlier" for v in values])
+
+
+def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: the SQL ``rank()`` of each row within its group under ``order``. NULL groups are a group."""
+    rows = _in_steps(df, groups, order)
+    earlier = _over_steps(groups, order).rowsBetween(Window.unboundedPreceding, -1)
+    steps = rows.groupBy("__at").agg(F.count(F.lit(1)).alias("__rows")).select(
+        "__at", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__earlier")
     )
-    helper = [_PID] + [c for v in values for c in (v, f"{v}_local", f"{v}_offset")]
-    return out.drop(*helper)
-
+    here = F.rank().over(Window.partitionBy("__at").orderBy(*sort_columns(order)))
+    ranked = rows.withColumn("__here", here).join(steps, "__at")
+    return ranked.withColumn(name, (F.col("__here") + F.col("__earlier")).cast("int")).drop("__at", "__here", "__earlier")
 
-def with_running_sum(df: DataFrame, order: Sequence[Column], value: Column, name: str) -> DataFrame:
-    """Add ``name``: the running total of ``value`` under ``order`` (see ``with_running_sums``)."""
-    return with_running_sums(df, order, {name: value})
 
+def with_next_in_group(df: DataFrame, groups: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the next row of the same group, NULL for the last row.
 
-def rank_within(
-    df: DataFrame, groups: Sequence[str], order: Sequence[Column], order_values: Sequence[str], name: str
-) -> DataFrame:
-    """Add ``name``: the SQL ``rank()`` of each row within its group under ``order``.
-
-    Equal ``order_values`` share a rank and the next rank skips. The rank is
-    1 + the number of rows of the group that sort strictly before the row,
-    found as (first position of the row's value) - (first position of the
-    group) over one global range-partitioned order, so a large group is
-    spread over many tasks.
+    All columns of ``order`` are ascending. This is ``lead`` over a window per group. The last
+    row of a step is followed by the first row of the group's next step.
     """
-    full = [F.col(g).asc_nulls_first() for g in groups] + list(order)
-    positioned = with_running_sum(df, full, F.lit(1), "__pos")
-    keys = list(groups) + list(order_values)
-
-    def firsts(cols: Sequence[str], out: str) -> DataFrame:
-        agg = positioned.groupBy(*cols).agg(F.min("__pos").alias(out))
-        return agg.select(*[F.col(c).alias(f"__{out}_{i}") for i, c in enumerate(cols)], out)
-
-    def null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], out: str) -> Column:
-        cond = F.lit(True)
-        for i, c in enumerate(cols):
-            cond = cond & left[c].eqNullSafe(right[f"__{out}_{i}"])
-        return cond
-
-    value_first = firsts(keys, "__value_first")
-    joined = positioned.join(value_first, null_safe(positioned, value_first, keys, "__value_first"), "left")
-    rank = F.col("__value_first")
-    if groups:
-        group_first = firsts(list(groups), "__group_first")
-        joined = joined.join(group_first, null_safe(joined, group_first, groups, "__group_first"), "left")
-        rank = F.col("__value_first") - F.col("__group_first") + 1
-    helper = [c for c in joined.columns if c.startswith("__")]
-    return joined.withColumn(name, rank.cast("int")).drop(*helper)
-
-
-def with_next_in_group(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
-) -> DataFrame:
-    """Add ``name``: ``value`` of the next row of the same key group, NULL for the last row.
-
-    Rows are ordered by ``keys`` then ``order``, every column ascending with
-    NULLs first (NULL keys form one group). This is ``lead`` over a window
-    partitioned by ``keys``, computed without putting a whole group in one
-    task: each range slice takes the next row locally, and a slice's last
-    row takes the first row of the next non-empty slice (one row per slice).
-    """
-    full = [F.col(c).asc_nulls_first() for c in list(keys) + list(order)]
-    ranged = _ranged(df, full)
-    row = F.struct(*[F.col(c).alias(f"__k{i}") for i, c in enumerate(keys)], F.col(value).alias("__val"))
-    local_next = F.lead(row).over(Window.partitionBy(_PID).orderBy(*full))
-    firsts = ranged.groupBy(_PID).agg(
-        F.min(F.struct(*[F.col(c) for c in list(keys) + list(order)], F.col(value).alias("__val"))).alias("__first")
-    )
-    first_row = F.struct(
-        *[F.col(f"__first.{c}").alias(f"__k{i}") for i, c in enumerate(keys)], F.col("__first.__val").alias("__val")
-    )
-    boundary = firsts.select(_PID, F.lead(first_row).over(Window.orderBy(_PID)).alias("__after"))
-    out = ranged.withColumn("__next", local_next).join(F.broadcast(boundary), _PID, "left")
-
-    def same_group(candidate: str) -> Column:
-        cond = F.lit(True)
-        for i, c in enumerate(keys):
-            cond = cond & F.col(f"{candidate}.__k{i}").eqNullSafe(F.col(c))
-        return cond
-
-    nxt = (
-        F.when(F.col("__next").isNotNull(), F.when(same_group("__next"), F.col("__next.__val")))
-        .otherwise(F.when(F.col("__after").isNotNull() & same_group("__after"), F.col("__after.__val")))
+    rows = _in_steps(df, groups, order)
+    # In a struct, a next row without a value differs from no next row.
+    held = F.struct(F.col(value).alias("value"))
+    steps = rows.groupBy("__at").agg(F.min_by(held, F.struct(*order)).alias("__first")).select(
+        "__at", F.lead("__first").over(_over_steps(groups, order)).alias("__later")
     )
-    return out.withColumn(name, nxt).drop(_PID, "__next", "__after")
+    here = F.lead(held).over(Window.partitionBy("__at").orderBy(*sort_columns(order)))
+    followed = rows.withColumn("__next", here).join(steps, "__at")
+    return followed.withColumn(name, F.coalesce("__next", "__later")["value"]).drop("__at", "__next", "__later")

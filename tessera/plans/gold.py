@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.dedup import latest_per_key
-from tessera.operators.joins import broadcast_if_small, hot_keys, lookup_join
 from tessera.functions.text import product_short_key
-from tessera.plans.silver import silver_from_bronze, with_silver_sql
+from tessera.plans.silver import last_product_versions, silver_from_bronze, with_silver_sql
 from tessera.sources.tables import read_bronze
 from tessera.schemas import UNKNOWN_LABEL
 from tessera.settings import DEFAULT_AS_OF, fresh_work_dir
@@ -81,7 +80,7 @@ def current_product_versions(products: DataFrame) -> DataFrame:
 def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The current version of each product key with its category attributes."""
     current = current_product_versions(products).alias("p")
-    cats = broadcast_if_small(one_category_per_id(categories)).alias("k")
+    cats = one_category_per_id(categories).alias("k")
     joined = current.join(cats, F.col("p.cat_id") == F.col("k.id"), "left")
     return joined.select(
         F.col("p.prd_key").alias("product_key"),
@@ -119,17 +118,14 @@ def build_fact_sales(sales: DataFrame, dim_customers: DataFrame, dim_products: D
     """Every silver order line with dimension keys; a key without a dimension row becomes NULL.
 
     Only the key columns of the dimensions take part, and both are unique, so
-    the joins never add or drop lines. A key set of proven small size is
-    broadcast; otherwise a customer or product that holds a large share of
-    the lines is salted across tasks (see ``lookup_join``).
+    the joins never add or drop lines, and a report that uses neither key
+    does without them. Spark broadcasts a key set that it has measured to be
+    small, and otherwise splits a customer or product with a large share of the lines.
     """
-    prod_keys = dim_products.select("product_key")
-    cust_keys = dim_customers.select("customer_id")
-    s = lookup_join(sales, prod_keys, "sls_prd_key", "product_key", key_as="__pk")
-    s = lookup_join(
-        s, cust_keys, "sls_cust_id", "customer_id", key_as="__ck", hot=lambda: hot_keys(sales, "sls_cust_id")
-    )
-    return s.select(
+    products = dim_products.select(F.col("product_key").alias("__pk"))
+    customers = dim_customers.select(F.col("customer_id").alias("__ck"))
+    keyed = sales.join(products, F.col("sls_prd_key") == F.col("__pk"), "left")
+    return keyed.join(customers, F.col("sls_cust_id") == F.col("__ck"), "left").select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("__pk").alias("product_key"),
         F.col("__ck").alias("customer_id"),
@@ -181,7 +177,7 @@ class Gold:
     def dim_products(self) -> DataFrame:
         if "dim_products" not in self._cache:
             self._cache["dim_products"] = build_dim_products(
-                self.silver("crm_prd_info"), self.silver("erp_px_cat_g1v2")
+                last_product_versions(self.bronze("crm_prd_info"), self.as_of), self.silver("erp_px_cat_g1v2")
             )
         return self._cache["dim_products"]
 

@@ -21,8 +21,7 @@ def version_history(products: DataFrame) -> DataFrame:
     ends on the day before the next one starts. The last version is current.
     """
     versions = products.where(F.col("prd_key").isNotNull()).select("prd_key", *VERSION_ORDER).distinct()
-    order = [F.col(c).asc_nulls_first() for c in VERSION_ORDER]
-    numbered = rank_within(versions, ["prd_key"], order, VERSION_ORDER, "version_no")
+    numbered = rank_within(versions, ["prd_key"], VERSION_ORDER, "version_no")
     # A struct, so that a next version without a start differs from no next version.
     numbered = numbered.withColumn("start", F.struct("prd_start_dt"))
     followed = with_next_in_group(numbered, ["prd_key"], VERSION_ORDER, "start", "following")

@@ -220,12 +220,7 @@ def product_performance_report(fact: DataFrame, dim_products: DataFrame) -> Data
         F.count_distinct("customer_id").alias("buyers"),
     )
     named = per_product.join(dim_products.select("product_key", "product_name", "category"), "product_key", "left")
-    ranked = rank_within(
-        named, ["category"],
-        [F.col("total_sales").desc_nulls_last(), F.col("product_key").asc()],
-        ["total_sales"], "sales_rank",
-    )
-    return ranked.select(
+    return rank_within(named, ["category"], ["-total_sales"], "sales_rank").select(
         "product_key", "product_name", "category", "total_sales", "total_quantity", "buyers", "sales_rank"
     )
 
@@ -240,8 +235,8 @@ def top_products_report(performance: DataFrame, k: int = 5) -> DataFrame:
 def product_abc_report(performance: DataFrame) -> DataFrame:
     """Pareto classes: A up to 80% of cumulative sales, B up to 95%, C beyond."""
     base = performance.select("product_key", F.coalesce("total_sales", F.lit(0)).cast("long").alias("total_sales"))
-    order = [F.col("total_sales").desc(), F.col("product_key").asc()]
-    cum = with_running_sums(base, order, {"__cum": F.col("total_sales"), "position": F.lit(1)})
+    totals = {"__cum": F.col("total_sales"), "position": F.lit(1)}
+    cum = with_running_sums(base, ["-total_sales", "product_key"], totals)
     grand = base.select(F.sum("total_sales")).scalar()
     share = _ratio(F.col("__cum"), grand)
     abc = F.when(share <= 0.8, "A").when(share <= 0.95, "B").otherwise("C")

@@ -1,4 +1,4 @@
-"""Range-partitioned running sums and ranks against a brute-force computation."""
+"""Running sums, ranks and next rows along an order against a brute-force computation."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ def test_running_sums_and_ranks_match_brute_force(spark):
         rows.append((i, group, value))
     df = spark.createDataFrame(rows, "id long, grp string, v int").repartition(7)
 
-    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    order = ["-v", "id"]
     got = {r.id: (r.cum, r.pos) for r in with_running_sums(df, order, {"cum": F.col("v"), "pos": F.lit(1)}).collect()}
     ordered = sorted(rows, key=lambda r: (r[2] is None, -(r[2] or 0), r[0]))
     total = 0
@@ -26,7 +26,7 @@ def test_running_sums_and_ranks_match_brute_force(spark):
         total += v or 0
         assert got[i] == (total, pos)
 
-    ranked = {r.id: r.rnk for r in rank_within(df, ["grp"], order, ["v"], "rnk").collect()}
+    ranked = {r.id: r.rnk for r in rank_within(df, ["grp"], ["-v"], "rnk").collect()}
     for i, g, v in rows:
         same = [r for r in rows if r[1] == g]
         ahead = sum(1 for r in same if (v is not None and r[2] is not None and r[2] > v)
@@ -57,3 +57,27 @@ def test_next_in_group_matches_window_lead(spark):
         return out
 
     assert multiset(got) == multiset(want)
+
+
+def test_steps_never_fall_where_values_rise(spark):
+    from tessera.operators.ordered import step_of
+
+    rng = random.Random(7)
+    numbers = sorted({rng.randint(-(10 ** rng.randint(0, 17)), 10 ** rng.randint(0, 17)) for _ in range(20_000)})
+    df = spark.createDataFrame([(n,) for n in numbers], "n long")
+    steps = [row.step for row in df.select("n", step_of(df, "n").alias("step")).orderBy("n").collect()]
+    assert steps == sorted(steps)
+    assert len(set(steps)) < 8000
+
+
+def test_a_key_with_most_versions_is_spread(spark):
+    from tessera.operators.intervals import close_intervals
+
+    versions = spark.range(50_000).selectExpr(
+        "'K' AS key", "id", "timestamp_ntz'2020-01-01' + make_interval(0, 0, 0, 0, 0, 0, id * 600) AS start",
+        "CAST(NULL AS date) AS end",
+    )
+    closed = close_intervals(versions, ["key"], "start", "end", ["id"]).withColumn("task", F.spark_partition_id())
+    assert closed.where("end IS NULL").count() == 1
+    assert closed.where("end <> date_sub(CAST(start + interval 10 minutes AS date), 1)").count() == 0
+    assert closed.groupBy("task").count().agg(F.max("count")).first()[0] < 15_000
