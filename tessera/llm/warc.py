@@ -67,7 +67,7 @@ def write_archives(
     as large as the largest. A page that is larger by itself has an archive of its own.
 
     A NULL html is an empty payload. A NULL url is left out of the header, and
-    control characters and spaces in one are percent-encoded.
+    control characters and spaces in one are percent-encoded. It may be as long as a payload.
     """
     columns = {name: F.col(masked_name(pages, name)) for name in (page_id, url, html)}
     payload = F.coalesce(columns[html], F.lit(""))
@@ -86,7 +86,10 @@ def write_archives(
     rows = rows.join(shared, F.col("digest") == F.col("shared"), "left")
     revisits = F.col("shared").isNotNull() & ~F.col("page").eqNullSafe(F.col("response"))
 
-    address = F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")
+    encoded = F.col("url")
+    for code in [*range(0x21), 0x7F]:
+        encoded = F.replace(encoded, F.lit(chr(code)), F.lit(f"%{code:02X}"))
+    address = F.when(F.col("url").rlike(r"[\x00-\x20\x7F]"), encoded).otherwise(F.col("url"))
     named = lambda page: F.concat(F.lit(f"<{PAGE_ID}"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -132,15 +135,30 @@ def _sha1_of(label: str) -> str:
         raise Damaged("payload digest") from error
 
 
+def header_fields(head: bytes) -> dict[str, str]:
+    """The fields below the first line of a header, by name in lower case.
+
+    A line that begins with white space continues the field before it. The values of a
+    repeated field are joined by commas. Raises ``Damaged`` if a line holds no field.
+    """
+    fields: dict[str, str] = {}
+    for line in re.sub(rb"\r\n[ \t]+", b" ", head).decode("utf-8", "replace").split("\r\n")[1:]:
+        name, colon, value = line.partition(":")
+        if not colon:
+            raise Damaged("header")
+        name, value = name.strip().lower(), value.strip()
+        fields[name] = f"{fields[name]}, {value}" if name in fields else value
+    return fields
+
+
 def read_record(data: bytes, at: int) -> tuple[Record, int]:
     """The record that starts at ``at`` and where it ends; raises ``Damaged`` if a check fails."""
     if not VERSION_LINE.match(data, at):
         raise Damaged("version line")
-    head_end = data.find(RECORD_END, at, at + 65_536)
-    lines = data[at:head_end].decode("utf-8", "replace").split("\r\n")[1:]
-    fields = {name.lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
+    head_end = data.find(RECORD_END, at)
+    fields = header_fields(data[at:head_end]) if head_end > 0 else {}
     length = fields.get("content-length", "")
-    if head_end < 0 or len(fields) < len(lines) or not re.fullmatch("[0-9]{1,18}", length):
+    if not re.fullmatch("[0-9]{1,18}", length):
         raise Damaged("header")
     start = head_end + len(RECORD_END)
     end = start + int(length)
