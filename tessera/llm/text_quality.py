@@ -1,10 +1,10 @@
 """Filtering documents by quality rules whose thresholds follow the corpus.
 
 Every document gets a few metrics. Quantile sketches of each metric are built
-per language and source and can be merged, so that a small source borrows the
-sketch of its language, and a small language that of the whole corpus. The
+per language and source, and merged per language and for the whole corpus. The
 upper fence of a metric lies above the sketch's third quartile by a multiple
-of its interquartile range. Documents are then joined with the fences of their
+of its interquartile range. The fence of a source is drawn towards that of its
+language, and that one towards the whole corpus, the less the more documents it has. Documents are then joined with the fences of their
 group and those beyond a fence are rejected.
 """
 
@@ -75,11 +75,12 @@ def _metrics() -> dict[str, Column]:
     }
 
 
-def group_fences(measured: DataFrame, groups: list[str], reach: float, min_docs: int) -> DataFrame:
-    """Per group the upper fence of each metric, from its own sketch or that of the next wider group.
+def group_fences(measured: DataFrame, groups: list[str], reach: float, prior_docs: int) -> DataFrame:
+    """Per group the upper fence of each metric, from its own sketch and that of the next wider group.
 
-    ``groups`` lists the grouping columns from wide to narrow. A group of fewer
-    than ``min_docs`` documents uses the merged sketch of the next wider group.
+    ``groups`` lists the grouping columns from wide to narrow. The fence is the weighted
+    geometric mean of both groups' fences. The wider group weighs as much as ``prior_docs``
+    documents, so a group's fence becomes its own without a jump as it grows.
     """
     own = measured.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in METRICS]
@@ -106,9 +107,9 @@ def group_fences(measured: DataFrame, groups: list[str], reach: float, min_docs:
         same = F.lit(True)
         for c in level:
             same = same & F.col(c).eqNullSafe(F.col(f"level_{c}"))
-        fences = fences.join(cut, same, "left").select(
-            *groups, F.when(F.col("n") >= min_docs, F.col("own")).otherwise(F.col("fence")).alias("fence")
-        )
+        weight = F.col("n") / (F.col("n") + prior_docs)
+        blend = lambda m: F.pow(F.col(f"own.{m}"), weight) * F.pow(F.col(f"fence.{m}"), 1 - weight)
+        fences = fences.join(cut, same, "left").select(*groups, F.struct(*[blend(m).alias(m) for m in METRICS]).alias("fence"))
     return fences
 
 
@@ -118,7 +119,7 @@ def count_quality(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def judge_quality(
-    counted: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, reach: float = 3.0, min_docs: int = 100,
+    counted: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, reach: float = 3.0, prior_docs: int = 100,
     lang: str = "lang", source: str = "source",
 ) -> DataFrame:
     """Documents with ``counts``, as ``count_quality`` gives them, with ``base_failed`` and ``kept``.
@@ -142,7 +143,7 @@ def judge_quality(
         "base_failed": (words < min_words) | (100 * repeats > max_repeat_percent * words), **_metrics()
     })
     fences = stored(
-        group_fences(measured.where(~F.col("base_failed")), ["lang", "source"], reach, min_docs), "quality-fences"
+        group_fences(measured.where(~F.col("base_failed")), ["lang", "source"], reach, prior_docs), "quality-fences"
     ).toDF("of_lang", "of_source", "fence")
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     beyond = F.lit(False)

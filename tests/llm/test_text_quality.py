@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from tessera.llm.text_quality import COUNTS, count_quality, judge_quality, text_counts
+from tessera.llm.text_quality import COUNTS, METRICS, count_quality, group_fences, judge_quality, text_counts
 
 
 def test_counts_by_hand():
@@ -29,6 +29,22 @@ def test_fences_follow_the_group(spark):
     assert all(kept.values())
 
 
+def test_fences_move_without_a_jump_as_a_group_grows(spark):
+    # Metrics of made-up documents: a source of growing size whose texts have many symbols, in a language without any.
+    even = dict.fromkeys(METRICS, 0.0)
+    sizes = [1, 2, 3, 5, 10, 20, 50, 90, 99, 100, 101, 110, 200, 500, 1000]
+    fences = []
+    for size in sizes:
+        rows = [("en", "plain", *even.values())] * 2000 + [("en", "marked", *(even | {"symbol_share": 0.5}).values())] * size
+        measured = spark.createDataFrame(rows, ["lang", "source", *METRICS])
+        found = {row.source: row.fence.symbol_share for row in group_fences(measured, ["lang", "source"], 3.0, 100).collect()}
+        fences.append(found["marked"])
+    assert fences == sorted(fences)
+    assert fences[0] < 0.07 and fences[-1] > 0.4
+    # From one size to the next the fence rises by no more than the size does.
+    assert all(b / a <= n / m + 0.001 for a, b, m, n in zip(fences, fences[1:], sizes, sizes[1:]))
+
+
 def test_odd_rows(odd_docs):
     judged = judge_quality(count_quality(odd_docs))
     assert set(judged.columns) == {*odd_docs.columns, "counts", "base_failed", "kept"}
