@@ -265,7 +265,8 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFr
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     most = {True: max_docs / 4, False: max_docs * 3 / 4}
     share = F.when(F.col("toxic"), most[True] / counts.get(True, 1)).otherwise(most[False] / counts.get(False, 1))
-    texts = docs.join(labels.where(draw < share), "doc_id").where("text IS NOT NULL")
+    # As few rows as the sample has, so the documents need not move.
+    texts = docs.join(F.broadcast(labels.where(draw < share)), "doc_id").where("text IS NOT NULL")
     return stored(texts.groupBy("text").agg(F.max("toxic").alias("toxic")), "toxicity-sample")
 
 
