@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.schemas import BRONZE, FEEDS, TABLE_FEED
+from tessera.schemas import BRONZE, FEEDS
 from tessera.settings import MAX_STRING_LENGTH, fresh_work_dir
-from tessera.sources.feeds import line_counts, parse_feed, rejected_lines
-from tessera.sources.store import replace_table, stored_table, table_path
+from tessera.sources.feeds import line_counts, lines_for, rejected_lines
+from tessera.sources.loads import REJECTED, sort_lines
+from tessera.sources.store import read_table, stored_table, table_path
 from tessera.sources.tables import read_landing
 
 
@@ -20,9 +20,10 @@ def feed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def load_feed(lines: DataFrame, table: str, warehouse: str) -> DataFrame:
     """Replace bronze ``table`` with the good lines of its feed, and its quarantine with the bad ones."""
-    bad = rejected_lines(lines.where(F.col("file").startswith(f"{TABLE_FEED[table]}_")))
-    replace_table(bad, table_path(warehouse, "quarantine", f"rejected_{table}"))
-    return stored_table(parse_feed(lines, table), table_path(warehouse, "bronze", table))
+    loaded = sort_lines(lines_for(lines, table), warehouse, [table])
+    loaded.publish(REJECTED, "quarantine", f"rejected_{table}")
+    loaded.publish(table, "bronze", table)
+    return read_table(lines.sparkSession, table_path(warehouse, "bronze", table))
 
 
 def _bronze_job(table: str):

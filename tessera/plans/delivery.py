@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.plans.warehouse import GOLD_TABLES, run_gold_build, run_silver_load
 from tessera.schemas import AUDIT_COLUMN, TABLE_ORDER
 from tessera.settings import DEFAULT_AS_OF, fresh_work_dir
-from tessera.sources.feeds import parse_feed, rejected_lines
+from tessera.sources.loads import REJECTED, sort_lines
 from tessera.sources.store import read_table, replace_table, table_exists, table_path
 from tessera.sources.tables import read_bronze, read_landing
 
@@ -57,10 +57,11 @@ def deliver(spark: SparkSession, lines: DataFrame, warehouse: str, as_of: _dt.da
     can be started again and ends with the same tables. Returns one row per table.
     """
     before = {key: read_table(spark, table_path(warehouse, *key)) for key in ALL_TABLES}
-    replace_table(rejected_lines(lines), table_path(warehouse, "quarantine", "rejected_feed_lines"))
+    delivered = sort_lines(lines, warehouse)
+    delivered.publish(REJECTED, "quarantine", "rejected_feed_lines")
     for table in TABLE_ORDER:
         stored = before["bronze", table]
-        replace_table(stored.unionByName(new_rows(parse_feed(lines, table), stored)), table_path(warehouse, "bronze", table))
+        replace_table(stored.unionByName(new_rows(delivered.read(table), stored)), table_path(warehouse, "bronze", table))
     _bring_up_to_date(spark, warehouse, as_of)
     report = None
     for layer, table in ALL_TABLES:

@@ -282,8 +282,8 @@ SELECT s.sls_ord_num AS order_number, dp.product_key AS product_key, dc.customer
        s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
        s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
 FROM s_crm_sales_details s
-LEFT JOIN (SELECT product_key FROM g_dim_products) dp ON s.sls_prd_key = dp.product_key
-LEFT JOIN (SELECT customer_id FROM g_dim_customers) dc ON s.sls_cust_id = dc.customer_id
+LEFT JOIN (SELECT DISTINCT substr(prd_key, 7) AS product_key FROM crm_prd_info) dp ON s.sls_prd_key = dp.product_key
+LEFT JOIN (SELECT DISTINCT cst_id AS customer_id FROM crm_cust_info) dc ON s.sls_cust_id = dc.customer_id
 """
 
 

@@ -26,7 +26,7 @@ from tessera.operators.checks import (
     out_of_range,
     untrimmed_rows,
 )
-from tessera.plans.silver import product_attributes, read_silver, with_silver_sql
+from tessera.plans.silver import product_attributes, read_silver
 from tessera.settings import DEFAULT_AS_OF, as_of_date
 from tessera.sources.tables import read_bronze
 
@@ -223,52 +223,3 @@ review_gender = _job("review_gender")
 review_country = _job("review_country")
 check_category_spaces = _job("check_category_spaces")
 review_maintenance = _job("review_maintenance")
-
-
-# Reference SQL (DuckDB dialect) for each check over the bronze tables.
-CHECK_SQL = {
-    "check_customer_key": with_silver_sql(
-        "SELECT cst_id, count(*) AS row_count FROM s_crm_cust_info GROUP BY cst_id "
-        "HAVING count(*) > 1 OR cst_id IS NULL"),
-    "check_customer_key_spaces": with_silver_sql(
-        "SELECT cst_key FROM s_crm_cust_info WHERE cst_key <> trim(cst_key, ' ')"),
-    "review_marital_status": with_silver_sql("SELECT DISTINCT cst_marital_status FROM s_crm_cust_info"),
-    "check_product_key": with_silver_sql(
-        "SELECT prd_id, count(*) AS row_count FROM s_crm_prd_info GROUP BY prd_id "
-        "HAVING count(*) > 1 OR prd_id IS NULL"),
-    "check_product_name_spaces": with_silver_sql(
-        "SELECT prd_nm FROM s_crm_prd_info WHERE prd_nm <> trim(prd_nm, ' ')"),
-    "check_product_cost": with_silver_sql(
-        "SELECT prd_cost FROM s_crm_prd_info WHERE prd_cost < 0 OR prd_cost IS NULL"),
-    "review_product_line": with_silver_sql("SELECT DISTINCT prd_line FROM s_crm_prd_info"),
-    "check_product_dates": with_silver_sql("SELECT * FROM s_crm_prd_info WHERE prd_end_dt < prd_start_dt"),
-    "check_raw_due_date": (
-        "SELECT nullif(sls_due_dt, 0) AS sls_due_date FROM crm_sales_details "
-        "WHERE sls_due_dt <= 0 OR length(CAST(sls_due_dt AS VARCHAR)) <> 8 "
-        "OR sls_due_dt > 20500101 OR sls_due_dt < 19000101"),
-    "check_sales_chronology": with_silver_sql(
-        "SELECT * FROM s_crm_sales_details WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt"),
-    "check_sales_consistency": with_silver_sql(
-        "SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM s_crm_sales_details "
-        "WHERE sls_sales IS DISTINCT FROM CAST(sls_quantity AS BIGINT) * sls_price "
-        "OR sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL "
-        "OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0 "
-        "ORDER BY sls_sales NULLS FIRST, sls_quantity NULLS FIRST, sls_price NULLS FIRST"),
-    "check_birth_dates": with_silver_sql(
-        "SELECT DISTINCT bdate FROM s_erp_cust_az12 WHERE bdate < DATE '1916-02-10' OR bdate > DATE '2026-01-01'"),
-    "review_gender": with_silver_sql("SELECT DISTINCT gen FROM s_erp_cust_az12"),
-    "review_country": with_silver_sql(
-        "SELECT DISTINCT cntry FROM s_erp_loc_a101 ORDER BY cntry NULLS FIRST"),
-    "check_category_spaces": with_silver_sql(
-        "SELECT * FROM s_erp_px_cat_g1v2 WHERE cat <> trim(cat, ' ') OR subcat <> trim(subcat, ' ') "
-        "OR maintenance <> trim(maintenance, ' ')"),
-    "review_maintenance": with_silver_sql("SELECT DISTINCT maintenance FROM s_erp_px_cat_g1v2"),
-}
-
-QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS check_name, '{CHECKS[name][0]}' AS kind, "
-    f"(SELECT count(*) FROM ({sql})) AS result_rows, "
-    + ("NULL::BOOLEAN" if CHECKS[name][0] == "review" else f"(SELECT count(*) FROM ({sql})) = 0")
-    + " AS passed"
-    for name, sql in CHECK_SQL.items()
-)

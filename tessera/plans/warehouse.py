@@ -26,11 +26,11 @@ from pyspark.sql import types as T
 from tessera.plans.gold import build_dim_customers, build_dim_products, build_fact_sales
 from tessera.plans.quality import run_checks
 from tessera.plans.silver import silver_from_bronze
-from tessera.schemas import FEEDS, TABLE_FEED, TABLE_ORDER
+from tessera.schemas import TABLE_ORDER
 from tessera.settings import DEFAULT_AS_OF, fresh_work_dir
-from tessera.sources.csv import TooManyBadLines, bad_csv_lines, csv_lines, feed_csv_path
-from tessera.sources.feeds import parse_feed, typed_rows, with_reasons
-from tessera.sources.store import read_table, replace_table, table_exists, table_path
+from tessera.sources.csv import feed_csv_path, sort_csv
+from tessera.sources.loads import REJECTED, sort_lines
+from tessera.sources.store import KEPT_VERSIONS, purge, read_table, readable_versions, replace_table, table_exists, table_path
 from tessera.sources.tables import read_bronze, read_landing
 
 log = logging.getLogger(__name__)
@@ -48,6 +48,10 @@ SILVER_REPORT = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 GOLD_REPORT = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
+PURGE_REPORT = T.StructType([
+    T.StructField("table_name", T.StringType()), T.StructField("versions", T.IntegerType()),
+    T.StructField("rows", T.LongType()), T.StructField("loaded_at", T.TimestampNTZType()),
+])
 REFRESH_REPORT = T.StructType([
     T.StructField("layer", T.StringType()), T.StructField("table_name", T.StringType()),
     T.StructField("rows", T.LongType()), T.StructField("status", T.StringType()),
@@ -57,35 +61,26 @@ REFRESH_REPORT = T.StructType([
 def run_bronze_load(
     spark: SparkSession, lines: DataFrame, warehouse: str, max_errors: int | None = None
 ) -> list[tuple]:
-    """Parse the six feeds into bronze tables and quarantine bad lines; one report row per table."""
-    # Each line is split and checked once; the six tables and the quarantine are then read from the result.
-    checked = fresh_work_dir(spark, "checked-feed-lines")
-    with_reasons(lines).select("feed", "file", "line_no", "line", "n_fields", "fields", "reason").write.parquet(checked)
-    checked = spark.read.parquet(checked)
-    quarantine = table_path(warehouse, "quarantine", "rejected_feed_lines")
-    bad_lines = checked.where(F.col("reason").isNotNull())
-    replace_table(bad_lines.select("file", F.col("line_no").cast("int"), "line", "reason"), quarantine)
-    per_feed = bad_lines.groupBy("feed").agg(F.count(F.lit(1)).alias("n"))
-    rejected = {r.feed: int(r.n) for r in per_feed.where(F.col("feed").isin(list(FEEDS))).collect()}
-    report, failed = [], False
+    """Parse the six feeds into bronze tables and quarantine bad lines; one report row per table.
+
+    One pass over the lines writes all tables, so each reports the seconds of the whole pass.
+    """
+    start = time.perf_counter()
+    try:
+        loaded = sort_lines(lines, warehouse)
+    except Exception as exc:
+        log.error("bronze load failed: %s", exc)
+        return [("bronze", t, 0, 0, 0.0, "skipped" if i else "failed") for i, t in enumerate(TABLE_ORDER)]
+    loaded.publish(REJECTED, "quarantine", "rejected_feed_lines")
+    seconds, report, failed = time.perf_counter() - start, [], False
     for table in TABLE_ORDER:
-        bad = rejected.get(TABLE_FEED[table], 0)
+        status = "skipped" if failed else "ok"
+        if not failed and max_errors is not None and loaded.bad[table] > max_errors:
+            failed, status = True, "failed"
         if failed:
-            report.append(("bronze", table, 0, bad, 0.0, "skipped"))
-            continue
-        start = time.perf_counter()
-        if max_errors is not None and bad > max_errors:
-            failed = True
-            report.append(("bronze", table, 0, bad, time.perf_counter() - start, "failed"))
-            continue
-        try:
-            good = checked.where((F.col("feed") == TABLE_FEED[table]) & F.col("reason").isNull())
-            rows = replace_table(typed_rows(good, table), table_path(warehouse, "bronze", table))
-            report.append(("bronze", table, rows, bad, time.perf_counter() - start, "ok"))
-        except Exception as exc:
-            log.error("bronze load of %s failed: %s", table, exc)
-            failed = True
-            report.append(("bronze", table, 0, bad, time.perf_counter() - start, "failed"))
+            loaded.discard(table)
+        rows = 0 if failed else loaded.publish(table, "bronze", table)
+        report.append(("bronze", table, rows, loaded.bad[table], 0.0 if status == "skipped" else seconds, status))
     return report
 
 
@@ -93,26 +88,23 @@ def run_bronze_load_csv(spark: SparkSession, src: str, warehouse: str, max_error
     """Load the six CSV feed files under ``src`` into bronze tables; one report row per table.
 
     A feed with a malformed line fails (and later feeds are skipped) unless
-    ``max_errors`` allows it; allowed bad lines are counted and left out.
+    ``max_errors`` allows it; allowed bad lines are counted and go to the table's quarantine.
     """
     report, failed = [], False
     for table in TABLE_ORDER:
         if failed:
             report.append(("bronze", table, 0, 0, 0.0, "skipped"))
             continue
-        start = time.perf_counter()
-        path, bad = feed_csv_path(src, table), 0
+        start, path = time.perf_counter(), feed_csv_path(src, table)
         try:
-            lines = csv_lines(spark, path, table)
-            bad = bad_csv_lines(lines)
-            if bad > max_errors:
-                raise TooManyBadLines(f"{bad} malformed lines, at most {max_errors} allowed")
-            rows = replace_table(parse_feed(lines, table), table_path(warehouse, "bronze", table))
-            report.append(("bronze", table, rows, bad, time.perf_counter() - start, "ok"))
+            loaded = sort_csv(spark, path, table, warehouse, max_errors)
+            loaded.publish(REJECTED, "quarantine", f"rejected_{table}")
+            rows = loaded.publish(table, "bronze", table)
+            report.append(("bronze", table, rows, loaded.rejected, time.perf_counter() - start, "ok"))
         except Exception as exc:
             log.error("bronze load of %s from %s failed: %s", table, path, exc)
             failed = True
-            report.append(("bronze", table, 0, bad, time.perf_counter() - start, "failed"))
+            report.append(("bronze", table, 0, getattr(exc, "bad", 0), time.perf_counter() - start, "failed"))
     return report
 
 
@@ -122,9 +114,12 @@ def run_silver_load(
     warehouse: str,
     as_of: _dt.datetime = DEFAULT_AS_OF,
     loaded: Collection[str] = TABLE_ORDER,
+    keep: int = KEPT_VERSIONS,
 ) -> list[tuple]:
     """Cleanse each bronze table into its silver table; one report row per table.
 
+    Each table keeps the last ``keep`` versions of this run.
+
     A table that is not among those ``loaded`` to bronze is skipped and keeps its contents.
     """
     report, failed = [], False
@@ -135,7 +130,7 @@ def run_silver_load(
         start = time.perf_counter()
         try:
             df = silver_from_bronze(bronze_of(table), table, as_of)
-            rows = replace_table(df, table_path(warehouse, "silver", table))
+            rows = replace_table(df, table_path(warehouse, "silver", table), keep)
             report.append(("silver", table, rows, time.perf_counter() - start, "ok"))
         except Exception as exc:
             log.error("silver load of %s failed: %s", table, exc)
@@ -221,6 +216,30 @@ def load_silver(
     return spark.createDataFrame(rows, SILVER_REPORT)
 
 
+def purge_table_versions(
+    spark: SparkSession, root: str, loads: int = 3, keep: int = 1, warehouse: str | None = None
+) -> DataFrame:
+    """Load the silver tables ``loads`` times, a day apart, and remove all but the newest ``keep`` versions of each.
+
+    Returns for each table how many versions can still be read, the rows of the newest,
+    and the run time it was loaded with. Only what this run wrote is removed.
+    """
+    warehouse = warehouse or fresh_work_dir(spark, "warehouse")
+    newest: dict[str, tuple[int, _dt.datetime]] = {}
+    for n in range(loads):
+        as_of = DEFAULT_AS_OF + _dt.timedelta(days=n)
+        done = run_silver_load(spark, lambda t: read_bronze(spark, root, t), warehouse, as_of, keep=max(keep, 1))
+        for _, table, rows, _, status in done:
+            if status == "ok":
+                newest[table] = (rows, as_of)
+    report = []
+    for table in TABLE_ORDER:
+        path = table_path(warehouse, "silver", table)
+        purge(spark, path, keep)
+        report.append((table, readable_versions(spark, path), *newest.get(table, (0, None))))
+    return spark.createDataFrame(report, PURGE_REPORT)
+
+
 def build_gold(
     spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF, warehouse: str | None = None
 ) -> DataFrame:
@@ -247,6 +266,6 @@ def refresh_warehouse(
 
 
 __all__ = [
-    "build_gold", "load_bronze", "load_bronze_csv", "load_silver", "run_bronze_load_csv", "refresh", "refresh_warehouse", "run_bronze_load",
+    "build_gold", "load_bronze", "load_bronze_csv", "load_silver", "purge_table_versions", "run_bronze_load_csv", "refresh", "refresh_warehouse", "run_bronze_load",
     "run_gold_build", "run_silver_load", "table_exists", "table_path", "write_check_summary",
 ]

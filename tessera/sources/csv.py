@@ -14,20 +14,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.schemas import TABLE_FEED
-from tessera.sources.feeds import parse_feed, with_reasons
+from tessera.settings import fresh_work_dir
+from tessera.sources.loads import SortedLines, sort_lines
 
 
 class TooManyBadLines(ValueError):
-    """A feed holds more malformed lines than it is allowed."""
+    """A feed holds more malformed lines than it is allowed; ``bad`` is their number."""
+
+    def __init__(self, bad: int, message: str):
+        super().__init__(message)
+        self.bad = bad
 
 
 def csv_ingest(spark: SparkSession, path: str, table: str, max_errors: int = 0) -> DataFrame:
     """Typed rows of the CSV file(s) at ``path``, which deliver the feed of bronze ``table``."""
-    lines = csv_lines(spark, path, table)
-    bad = bad_csv_lines(lines)
-    if bad > max_errors:
-        raise TooManyBadLines(f"{path}: {bad} malformed lines, at most {max_errors} allowed")
-    return parse_feed(lines, table)
+    loaded = sort_csv(spark, path, table, fresh_work_dir(spark, "csv"), max_errors)
+    return loaded.read(table)
+
+
+def sort_csv(spark: SparkSession, path: str, table: str, warehouse: str, max_errors: int = 0) -> SortedLines:
+    """Write the good and the malformed lines of CSV files apart, under ``warehouse``; fails beyond ``max_errors``."""
+    loaded = sort_lines(csv_lines(spark, path, table), warehouse, [table])
+    if loaded.rejected > max_errors:
+        loaded.discard(table)
+        raise TooManyBadLines(loaded.rejected, f"{path}: {loaded.rejected} malformed lines, at most {max_errors} allowed")
+    return loaded
 
 
 def csv_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -50,11 +61,6 @@ def csv_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
     )
 
 
-def bad_csv_lines(lines: DataFrame) -> int:
-    """Number of content lines that break their feed's rules."""
-    return with_reasons(lines).where(F.col("reason").isNotNull()).count()
-
-
 def feed_csv_path(src: str, table: str) -> str:
     """Path of the CSV feed of bronze ``table`` under source folder ``src``."""
     return f"{src.rstrip('/')}/{TABLE_FEED[table]}.csv"

@@ -11,11 +11,13 @@ expression over the line, so parsing is one narrow stage with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.schemas import BRONZE, FEEDS
+from tessera.schemas import BRONZE, TABLE_FEED, TABLE_ORDER
 from tessera.settings import MAX_STRING_LENGTH
 
 # \z is the very end of the text; $ would also match before a line break at the end.
@@ -68,39 +70,42 @@ def _converted(text: Column, dtype: T.DataType) -> Column:
     raise TypeError(f"no feed parser for {dtype}")
 
 
-def _typed_fields(schema: T.StructType) -> tuple[list[Column], Column, Column]:
-    """Per-column values, and flags for an overlong string and for a bad value."""
-    values, too_long, bad = [], F.lit(False), F.lit(False)
-    for i, field in enumerate(schema.fields):
-        text = _field(i)
-        if isinstance(field.dataType, T.StringType):
-            too_long = too_long | F.coalesce(F.length(text) > MAX_STRING_LENGTH, F.lit(False))
-            values.append(text.alias(field.name))
-            continue
-        value = _converted(text, field.dataType)
-        bad = bad | (text.isNotNull() & value.isNull())
-        values.append(value.cast(field.dataType).alias(field.name))
-    return values, too_long, bad
-
-
-def _reason() -> Column:
-    """The rejection reason of a content line of any feed (NULL when good)."""
-    reason = None
-    for feed, table in FEEDS.items():
-        rejection = _rejection(BRONZE[table])
-        cond = F.col("feed") == feed
-        reason = F.when(cond, rejection) if reason is None else reason.when(cond, rejection)
+def _values(tables: Collection[str]) -> list[Column]:
+    """The columns of the tables, each converted from the field of the line's own feed. Tables may share a column."""
+    values: dict[str, Column] = {}
+    for table in tables:
+        for i, field in enumerate(BRONZE[table].fields):
+            text = _field(i)
+            value = text if isinstance(field.dataType, T.StringType) else _converted(text, field.dataType).cast(field.dataType)
+            before = values.get(field.name, F)
+            values[field.name] = before.when(F.col("feed") == TABLE_FEED[table], value)
+    return [value.alias(name) for name, value in values.items()]
+
+
+def _reason(tables: Collection[str]) -> Column:
+    """Why a line can't be loaded, seen from its fields and their converted values; NULL for a good line."""
+    reason = F
+    for table in tables:
+        too_long, bad = F.lit(False), F.lit(False)
+        for i, field in enumerate(BRONZE[table].fields):
+            value = F.col(f"values.{field.name}")
+            if isinstance(field.dataType, T.StringType):
+                too_long = too_long | F.coalesce(F.length(value) > MAX_STRING_LENGTH, F.lit(False))
+            else:
+                bad = bad | (_field(i).isNotNull() & value.isNull())
+        wrong = F.when(F.col("n_fields") != len(BRONZE[table].fields), "field_count")
+        reason = reason.when(F.col("feed") == TABLE_FEED[table], wrong.when(too_long, "too_long").when(bad, "bad_value"))
     return reason.otherwise(F.lit("unknown_feed"))
 
 
-def _rejection(schema: T.StructType) -> Column:
-    """NULL for a good line of this feed, else the reason it is rejected."""
-    _, too_long, bad = _typed_fields(schema)
-    return (
-        F.when(F.col("n_fields") != len(schema.fields), "field_count")
-        .when(too_long, "too_long")
-        .when(bad, "bad_value")
-    )
+def typed(lines: DataFrame, tables: Collection[str] = TABLE_ORDER) -> DataFrame:
+    """Prepared lines with ``values``, a struct of the columns of all ``tables``, and the ``reason`` of bad ones.
+
+    Each field is converted once: the values come out of a generator with one row per line.
+    Lines of other feeds have the reason ``unknown_feed``.
+    """
+    converted = lines.select("*", F.explode(F.array(F.struct(*_values(tables)))).alias("values"))
+    return converted.withColumn("reason", _reason(tables))
 
 
 def content_lines(lines: DataFrame) -> DataFrame:
@@ -108,50 +113,28 @@ def content_lines(lines: DataFrame) -> DataFrame:
     return prepared(lines).where(~F.col("is_header") & ~F.col("is_empty"))
 
 
-def typed_rows(fields: DataFrame, table: str) -> DataFrame:
-    """Lines with ``fields`` of the feed of bronze ``table``: the good ones, typed, columns in file order.
-
-    Each field is converted once, below a generator; what makes a line bad is
-    then seen from the fields and their values.
-    """
-    schema = BRONZE[table]
-    values, _, _ = _typed_fields(schema)
-    converted = F.struct(F.array(*map(_field, range(len(schema.fields)))).alias("__texts"), *values)
-    rows = fields.where(F.col("n_fields") == len(schema.fields)).select(F.inline(F.array(converted)))
-    good = F.lit(True)
-    for i, field in enumerate(schema.fields):
-        value = F.col(field.name)
-        if isinstance(field.dataType, T.StringType):
-            good = good & (value.isNull() | (F.length(value) <= MAX_STRING_LENGTH))
-        else:
-            good = good & (value.isNotNull() | F.get("__texts", F.lit(i)).isNull())
-    return rows.where(good).drop("__texts")
+def lines_for(lines: DataFrame, table: str) -> DataFrame:
+    """The lines of files whose names begin like those of the feed of bronze ``table``."""
+    return lines.where(F.col("file").startswith(f"{TABLE_FEED[table]}_"))
 
 
 def parse_feed(lines: DataFrame, table: str) -> DataFrame:
     """The good lines of the feed that loads bronze ``table``, as typed rows in file order of columns."""
-    feed = next(f for f, t in FEEDS.items() if t == table)
-    mine = content_lines(lines.where(F.col("file").startswith(feed + "_")))
-    return typed_rows(mine.where(F.col("feed") == feed), table)
-
-
-def with_reasons(lines: DataFrame) -> DataFrame:
-    """Content lines with their rejection reason (NULL when the line is good)."""
-    return content_lines(lines).withColumn("reason", _reason())
+    good = typed(content_lines(lines_for(lines, table)), [table]).where(F.col("reason").isNull())
+    return good.select(*[f"values.{name}" for name in BRONZE[table].names])
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Every content line that cannot be loaded, with file, line number, the line and the reason."""
-    return with_reasons(lines).where(F.col("reason").isNotNull()).select(
+    return typed(content_lines(lines)).where(F.col("reason").isNotNull()).select(
         "file", F.col("line_no").cast("int"), "line", "reason"
     )
 
 
 def line_counts(lines: DataFrame) -> DataFrame:
     """Per delivered file: lines, headers, CRLF and empty lines, loaded and rejected lines."""
-    p = prepared(lines)
     content = ~F.col("is_header") & ~F.col("is_empty")
-    p = p.withColumn("reason", F.when(content, _reason()))
+    p = typed(prepared(lines))
     return p.groupBy("file").agg(
         F.first("feed").alias("feed"),
         F.count(F.lit(1)).alias("total_lines"),

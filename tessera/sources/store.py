@@ -15,8 +15,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
+# Stands in a pointer before the columns of a version whose files hold those of other tables too.
+COLUMNS = " columns="
 
-# Versions that this process wrote, by table, oldest first; only these are ever removed.
+# Versions that a table keeps of those written by one run, unless the caller says otherwise.
+KEPT_VERSIONS = 3
+
+# Versions that this run wrote, by table, oldest first; only these are ever removed.
 _written: dict[str, list[str]] = {}
 
 
@@ -31,6 +36,17 @@ def table_path(warehouse: str, layer: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{layer}/{table}"
 
 
+def new_version() -> str:
+    """A folder name that no other version has."""
+    return f"v-{uuid.uuid4().hex}"
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made and no table needs."""
+    _, folder, fs = _fs(spark, path)
+    fs.delete(folder, True)
+
+
 def read_pointer(spark: SparkSession, table: str) -> str | None:
     """The line in the pointer file of ``table``, or None if it was never written."""
     jvm, _, fs = _fs(spark, table)
@@ -48,8 +64,8 @@ def read_pointer(spark: SparkSession, table: str) -> str | None:
 
 def current_version(spark: SparkSession, table: str) -> str | None:
     """Folder of the live version of ``table``, or None if it was never written."""
-    version = read_pointer(spark, table)
-    return version and f"{table}/{version}"
+    pointer = read_pointer(spark, table)
+    return pointer and f"{table}/{pointer.partition(COLUMNS)[0]}"
 
 
 def write_pointer(spark: SparkSession, table: str, version: str) -> None:
@@ -70,28 +86,46 @@ def write_pointer(spark: SparkSession, table: str, version: str) -> None:
     ctx.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{table}/{POINTER}"), overwrite)
 
 
-def replace_table(df: DataFrame, table: str, keep: int | None = None) -> int:
+def publish(
+    spark: SparkSession, table: str, version: str, columns: list[str] | None = None, keep: int = KEPT_VERSIONS
+) -> None:
+    """Make a written folder, named relative to that of ``table``, its live version, and remove old ones.
+
+    With ``columns`` the table has only these of the columns in the files.
+    """
+    write_pointer(spark, table, version + (COLUMNS + ",".join(columns) if columns else ""))
+    _written.setdefault(table, []).append(version)
+    purge(spark, table, keep)
+
+
+def purge(spark: SparkSession, table: str, keep: int = 1) -> int:
+    """Remove the versions of ``table`` that this run wrote, but for the newest ``keep``; returns how many.
+
+    The live version always stays, and so do versions that other runs wrote.
+    """
+    written, removed = _written.get(table, []), 0
+    while len(written) > max(keep, 1):
+        discard(spark, f"{table}/{written.pop(0)}")
+        removed += 1
+    return removed
+
+
+def replace_table(df: DataFrame, table: str, keep: int = KEPT_VERSIONS) -> int:
     """Replace the contents of ``table`` with ``df`` and return the number of rows written.
 
-    Rows are counted while they are written, so the data is computed once.
-    With ``keep``, only the last ``keep`` versions written by this process stay,
-    the live one included; versions that others wrote are never removed. Give
-    readers of an older version time to finish: keep more than one.
+    Rows are counted while they are written, so the data is computed once. What a failed
+    write leaves is removed. The last ``keep`` versions written by this run stay, the live
+    one included, so that readers of an older version have time to finish.
     """
-    spark = df.sparkSession
-    version = f"v-{uuid.uuid4().hex}"
+    spark, version = df.sparkSession, new_version()
     obs = Observation(f"rows_{version}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
-        f"{table}/{version}"
-    )
-    rows = int(obs.get["rows"])
-    write_pointer(spark, table, version)
-    written = _written.setdefault(table, [])
-    written.append(version)
-    while keep and len(written) > keep:
-        _, path, fs = _fs(spark, f"{table}/{written.pop(0)}")
-        fs.delete(path, True)
-    return rows
+    try:
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{table}/{version}")
+    except Exception:
+        discard(spark, f"{table}/{version}")
+        raise
+    publish(spark, table, version, keep=keep)
+    return int(obs.get["rows"])
 
 
 def stored_table(df: DataFrame, table: str) -> DataFrame:
@@ -102,11 +136,20 @@ def stored_table(df: DataFrame, table: str) -> DataFrame:
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The live version of a stored table."""
-    version = current_version(spark, table)
-    if version is None:
+    pointer = read_pointer(spark, table)
+    if pointer is None:
         raise FileNotFoundError(f"table {table} has not been written")
-    return spark.read.parquet(version)
+    version, _, columns = pointer.partition(COLUMNS)
+    rows = spark.read.parquet(f"{table}/{version}")
+    return rows.select(*columns.split(",")) if columns else rows
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
     return current_version(spark, table) is not None
+
+
+def readable_versions(spark: SparkSession, table: str) -> int:
+    """How many finished versions the folder of ``table`` holds."""
+    jvm, folder, fs = _fs(spark, table)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder, "v-*/_SUCCESS"))
+    return len(found) if found else 0

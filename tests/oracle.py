@@ -9,12 +9,18 @@ import os
 
 import duckdb
 
+from tessera.plans.silver import read_silver
+
 TABLES = [
     "crm_cust_info", "crm_prd_info", "crm_sales_details",
     "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2", "feed_lines",
 ]
 
 
+# Silver tables that queries take as views, as the library computes them.
+SILVER_VIEWS = ["crm_prd_info", "erp_cust_az12"]
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
@@ -51,6 +57,9 @@ def assert_same_rows(df, root: str, sql: str, ordered: bool = False):
     """The Spark frame and the DuckDB query return the same multiset (or sequence) of rows."""
     got = [tuple(r) for r in df.collect()]
     con = duck(root)
+    for table in SILVER_VIEWS:
+        if f"s_{table}" in sql:
+            con.register(f"s_{table}", read_silver(df.sparkSession, root, table).toArrow())
     want = con.execute(sql).fetchall()
     cols = [d[0] for d in con.description]
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
