@@ -118,12 +118,15 @@ def audit_filters(lists: DataFrame, names: str) -> DataFrame:
     """
     sizes_of = F.udf(lambda failing, marked: union_sizes(failing, marked), "array<bigint>")
     effects_of = F.udf(lambda rows, sizes: order_effects(names, rows, sizes), EFFECTS)
-    sized = lists.select("part", "rows", sizes_of(F.array(*names), F.array(*MARKS)).alias("sizes"))
-    summed = sized.select("part", "rows", F.posexplode("sizes").alias("at", "size")).groupBy("part", "at").agg(
+    # Merging takes long for the size of the lists, so they are dealt to more tasks than their size asks for.
+    # Outer generators, as others would first test their arrays, which computes these twice.
+    tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sized = lists.repartition(tasks).select("part", "rows", sizes_of(F.array(*names), F.array(*MARKS)).alias("sizes"))
+    summed = sized.select("part", "rows", F.posexplode_outer("sizes").alias("at", "size")).groupBy("part", "at").agg(
         F.sum("rows").alias("rows"), F.sum("size").alias("size")
     )
     parts = summed.groupBy("part", "rows").agg(F.sort_array(F.collect_list(F.struct("at", "size")))["size"].alias("sizes"))
-    return parts.select("part", F.inline(effects_of("rows", "sizes")))
+    return parts.select("part", F.inline_outer(effects_of("rows", "sizes")))
 
 
 def mark_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
