@@ -28,6 +28,8 @@ UNDETERMINED = "und"
 BLOCK_CHARS = 200_000
 # A block has a row of counts per text, so short texts count as this many characters.
 LEAST_CHARS = 500
+# Different trigrams whose vectors are held at a time; a long text may have millions.
+TRIGRAMS_AT_ONCE = 10_000
 
 
 @lru_cache(maxsize=1)
@@ -60,10 +62,14 @@ def bundle(texts: list[str]) -> np.ndarray:
     grams = [trigrams(t) for t in texts]
     kinds, which = np.unique(np.concatenate(grams), return_inverse=True)
     owner = np.repeat(np.arange(len(texts)), [len(g) for g in grams])
-    counts = np.bincount(owner * len(kinds) + which, minlength=len(texts) * len(kinds))
+    counts = np.bincount(owner * len(kinds) + which, minlength=len(texts) * len(kinds)).reshape(len(texts), len(kinds))
     first, second, third = letter_vectors()
-    bound = first[kinds >> 16] * second[kinds >> 8 & 255] * third[kinds & 255]
-    return counts.reshape(len(texts), len(kinds)).astype(np.float32) @ bound.astype(np.float32)
+    sums = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for start in range(0, len(kinds), TRIGRAMS_AT_ONCE):
+        part = slice(start, start + TRIGRAMS_AT_ONCE)
+        bound = first[kinds[part] >> 16] * second[kinds[part] >> 8 & 255] * third[kinds[part] & 255]
+        sums += counts[:, part].astype(np.float32) @ bound.astype(np.float32)
+    return sums
 
 
 PROFILE = T.StructType([T.StructField("lang", T.StringType()), T.StructField("vector", T.ArrayType(T.DoubleType()))])

@@ -10,9 +10,9 @@ with every nested length in agreement.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,37 +37,56 @@ ENCODED_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?:M|b3BlbnNzaC1rZXktd
 KEY_START = re.compile(rb"0(?:[\0-\x7F]|\x81.|\x82..|\x83...|\x84....)\x02\x01[\0\1]|openssh-key-v1\0", re.S)
 # Its base64 may be broken into lines, which may be indented. In a quoted string the breaks may be escaped.
 LINE_BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
-MORE_LINES = re.compile(rf"(?:{LINE_BREAK.pattern}[A-Za-z0-9+/]+)*")
+NEXT_LINE = re.compile(rf"{LINE_BREAK.pattern}([A-Za-z0-9+/]+)")
 
 INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
+# No kind of private key has more parts than an RSA key.
+MOST_PARTS = 9
+OPENSSH_NAME = b"openssh-key-v1\0"
 
 
-def der_element(data: bytes, at: int) -> tuple[int, int, int] | None:
-    """The tag, start and end of the content of the DER element at ``at``; None if it doesn't fit in ``data``."""
-    if at + 2 > len(data):
+class EncodedBytes:
+    """The bytes that base64 ``letters`` stand for from place ``first`` on, decoded only where they are read."""
+
+    def __init__(self, letters: str, first: int) -> None:
+        self.letters, self.first = letters, first
+
+    def __len__(self) -> int:
+        return (len(self.letters) - self.first) * 6 // 8
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, end, _ = part.indices(len(self))
+        group = self.letters[self.first + start // 3 * 4 : self.first + (end + 2) // 3 * 4]
+        return base64.b64decode(group + "A" * (-len(group) % 4))[start % 3 :][: max(0, end - start)]
+
+
+def der_element(data: bytes | EncodedBytes, at: int, end: int) -> tuple[int, int, int] | None:
+    """The tag, start and end of the content of the DER element at ``at``; None if it goes beyond ``end``."""
+    head = data[at : min(at + 6, end)]
+    if len(head) < 2:
         return None
-    tag, length, start = data[at], data[at + 1], at + 2
+    tag, length, start = head[0], head[1], at + 2
     if length >= 128:
         size = length - 128
-        length, start = int.from_bytes(data[start : start + size], "big"), start + size
+        length, start = int.from_bytes(head[2 : 2 + size], "big"), start + size
         if not 1 <= size <= 4 or length < 128:
             return None
-    return (tag, start, start + length) if start + length <= len(data) else None
+    return (tag, start, start + length) if start + length <= end else None
 
 
-def private_key_bytes(data: bytes) -> int:
+def private_key_bytes(data: bytes | EncodedBytes) -> int:
     """How many bytes at the start of ``data`` are an encoded private key; 0 if they are none."""
-    if data.startswith(b"openssh-key-v1\0"):
+    if data[: len(OPENSSH_NAME)] == OPENSSH_NAME:
         return _openssh_key_bytes(data)
-    outer = der_element(data, 0)
+    outer = der_element(data, 0, len(data))
     if not outer or outer[0] != SEQUENCE:
         return 0
     tags, at = [], outer[1]
     while at < outer[2]:
-        inner = der_element(data[: outer[2]], at)
-        if not inner:
+        inner = der_element(data, at, outer[2])
+        if not inner or len(tags) == MOST_PARTS:
             return 0
-        if not tags and data[inner[1] : inner[2]] not in (b"\0", b"\1"):
+        if not tags and (inner[2] != inner[1] + 1 or data[inner[1] : inner[2]] > b"\1"):
             return 0  # no version number
         tags.append(inner[0])
         at = inner[2]
@@ -78,22 +97,21 @@ def private_key_bytes(data: bytes) -> int:
     return outer[2] if rsa or dsa or wrapped or curve else 0
 
 
-def _openssh_key_bytes(data: bytes) -> int:
+def _openssh_key_bytes(data: bytes | EncodedBytes) -> int:
     """The same for the OpenSSH format: three strings, a number of keys, and that many public and one private part."""
-    at = len(b"openssh-key-v1\0")
+    number = lambda at: int.from_bytes(data[at : at + 4], "big")
 
     def skip(at: int, strings: int) -> int:
         for _ in range(strings):
             if at + 4 > len(data):
                 return len(data) + 1
-            at += 4 + int.from_bytes(data[at : at + 4], "big")
+            at += 4 + number(at)
         return at
 
-    at = skip(at, 3)
-    keys = int.from_bytes(data[at : at + 4], "big")
-    if at + 4 > len(data) or not 1 <= keys <= 16:
+    at = skip(len(OPENSSH_NAME), 3)
+    if at + 4 > len(data) or not 1 <= number(at) <= 16:
         return 0
-    at = skip(at + 4, keys + 1)
+    at = skip(at + 4, number(at) + 1)
     return at if at <= len(data) else 0
 
 
@@ -106,33 +124,34 @@ def _is_signed_header(part: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
-def _encoded_key_end(text: str, start: int, end: int) -> int:
-    """Where the base64 of a private key ends whose first line is from ``start`` to ``end``; 0 if there is none."""
-    if not KEY_START.match(base64.b64decode(text[start : start + 28])):
-        return 0
-    letters = LINE_BREAK.sub("", text[start : MORE_LINES.match(text, end).end()])
-    try:
-        size = private_key_bytes(base64.b64decode(letters[: len(letters) // 4 * 4] + _last_group(letters)))
-    except binascii.Error:
-        return 0
-    if not size:
-        return 0
-    needed = (size * 8 + 5) // 6
-    while needed:
-        if line_break := LINE_BREAK.match(text, start):
-            start = line_break.end()
-        start += 1
-        needed -= 1
-    while text.startswith("=", start) and size % 3:
-        start += 1
-        size += 1
-    return start
+class EncodedLines:
+    """Base64 broken into lines: all lines from ``start`` on, of which the first ends at ``end``.
 
+    They are joined once, however many of them look like the start of a key.
+    """
 
-def _last_group(letters: str) -> str:
-    """The letters after the last full group of four, filled up; one letter alone holds no byte."""
-    rest = letters[len(letters) // 4 * 4 :]
-    return rest + "=" * (4 - len(rest)) if len(rest) > 1 else ""
+    def __init__(self, text: str, start: int, end: int) -> None:
+        self.text, self.starts, self.places, lines = text, [start], [0], [text[start:end]]
+        while line := NEXT_LINE.match(text, end):
+            self.starts.append(line.start(1))
+            self.places.append(self.places[-1] + len(lines[-1]))
+            lines.append(line[1])
+            end = line.end()
+        self.letters, self.end = "".join(lines), end
+
+    def key_end(self, start: int) -> int:
+        """Where the private key ends that starts with the line at ``start``; 0 if there is none."""
+        first = self.places[bisect_left(self.starts, start)]
+        size = private_key_bytes(EncodedBytes(self.letters, first))
+        if not size:
+            return 0
+        last = first + (size * 8 + 5) // 6 - 1
+        line = bisect_right(self.places, last) - 1
+        end = self.starts[line] + last - self.places[line] + 1
+        while self.text.startswith("=", end) and size % 3:
+            end += 1
+            size += 1
+        return end
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
@@ -147,10 +166,14 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     for start, end in hexes + [m.span() for m in UPPER_HEX.finditer(text)]:
         if size := private_key_bytes(bytes.fromhex(text[start : end - (end - start) % 2])):
             spans.append((start, start + 2 * size, "key"))
-    at = 0
+    at, lines = 0, None
     while m := ENCODED_KEY.search(text, at):
         at = m.end()
-        if end := _encoded_key_end(text, *m.span()):
+        if not KEY_START.match(base64.b64decode(m[0][:28])):
+            continue
+        if lines is None or m.start() >= lines.end:
+            lines = EncodedLines(text, *m.span())
+        if end := lines.key_end(m.start()):
             spans.append((m.start(), end, "key"))
             at = end
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))

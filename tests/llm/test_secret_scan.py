@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import json
+import time
 
 from tessera.llm.secret_scan import find_secrets, private_key_bytes, scan_secrets
 
@@ -63,6 +64,17 @@ def test_keys_with_escaped_or_indented_lines():
             assert kinds(line_break.join([body, body, "M" * 64, body])) == [("key", body)] * 3
 
 
+def test_time_grows_with_the_text():
+    """Every line looks like the start of a key that reaches to the end of the text."""
+    line = base64.b64encode(b"0\x83\x7f\xff\xff\2\1\0\2\x83\x7f\xff\0" + b"x" * 35).decode()
+    text = "\n".join([line] * 40_000)
+    before = time.process_time()
+    assert find_secrets(text) == []
+    key = base64.b64encode(WRAPPED).decode()
+    assert kinds(f"{text}\n{key}\n{text}") == [("key", key)]
+    assert time.process_time() - before < 30
+
+
 def test_odd_rows(odd_docs):
     rows = scan_secrets(odd_docs).collect()
     assert len(rows) == 10 and not any(r.secrets for r in rows)
