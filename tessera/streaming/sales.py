@@ -1,9 +1,10 @@
 """Order lines as a stream: cleansing to silver, monthly totals and a quality monitor.
 
 Every query runs with a checkpoint, so it can be stopped and restarted at
-any point: the file sink and the state stores commit with each micro-batch,
-and the tables written from ``foreachBatch`` are replaced whole with the
-batch's complete result, so replaying a batch writes the same thing again.
+any point: the file sink and the state stores commit with each micro-batch.
+Each table of totals is kept by one query and replaced in one step per batch, so
+all its figures are always of the same lines. It names the last batch in it, and
+a batch that runs again after a stop is not added twice.
 """
 
 from __future__ import annotations
@@ -18,15 +19,30 @@ from tessera.functions.dates import parse_int_date
 from tessera.functions.measures import price_was_derived, reconcile_amount
 from tessera.plans.silver import cleanse_sales
 from tessera.settings import DEFAULT_AS_OF, fresh_work_dir
-from tessera.sources.store import read_table, replace_table
+from tessera.sources.store import read_table, replace_table, table_exists
 from tessera.streaming.sources import stream_landing
 
 
-def _replace_each_batch(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, table)
-
-    return write
+def _keep_totals(
+    changes: DataFrame, keys: list[str], table: str, checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    """Add up the columns of ``changes`` per ``keys``, over all batches, in the stored ``table``."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        added = batch
+        # The first batch of a checkpoint starts anew.
+        if batch_id and table_exists(batch.sparkSession, table):
+            before = read_table(batch.sparkSession, table)
+            if not before.where(F.col("batch") >= batch_id).isEmpty():
+                # The state stores still need the batch to be run.
+                batch.write.format("noop").mode("overwrite").save()
+                return
+            added = batch.unionByName(before.drop("batch"))
+        sums = [F.sum(c).cast("long").alias(c) for c in batch.columns if c not in keys]
+        replace_table(added.groupBy(*keys).agg(*sums).withColumn("batch", F.lit(batch_id).cast("long")), table)
+
+    writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
+    return writer.trigger(availableNow=True).start() if available_now else writer.start()
 
 
 def start_silver_sales(
@@ -51,42 +67,26 @@ def _cleansed_with_month(bronze_stream: DataFrame) -> DataFrame:
 
 def start_monthly_sales(
     bronze_stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep monthly lines, sales and distinct orders; late lines update their month.
 
-    Two stateful queries share the source: one sums lines and sales per
-    month; the other keeps each (month, order) pair once in its state store
-    and counts them per month. Neither drops late data, and their state is
-    keyed by month or by (month, order), so it spreads over the cluster.
+    A state store keeps each (month, order) pair once, spread over the cluster, so
+    that an order counts when its first line arrives. No line is dropped as late.
     """
     lines = _cleansed_with_month(bronze_stream)
-    totals = lines.groupBy("month").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("sales").cast("long").alias("total_sales")
+    sold = lines.select(
+        "month", F.lit(1).alias("lines"), F.coalesce("sales", F.lit(0)).alias("total_sales"), F.lit(0).alias("orders")
     )
-    orders = (
-        lines.where(F.col("sls_ord_num").isNotNull()).select("month", "sls_ord_num")
-        .dropDuplicates(["month", "sls_ord_num"]).groupBy("month").agg(F.count(F.lit(1)).alias("orders"))
+    new_orders = (
+        lines.where(F.col("sls_ord_num").isNotNull()).select("month", "sls_ord_num").dropDuplicates()
+        .select("month", F.lit(0).alias("lines"), F.lit(0).alias("total_sales"), F.lit(1).alias("orders"))
     )
-    started = []
-    for name, df in (("totals", totals), ("orders", orders)):
-        w = (
-            df.writeStream.outputMode("complete")
-            .option("checkpointLocation", f"{checkpoint}/{name}")
-            .foreachBatch(_replace_each_batch(f"{folder}/{name}"))
-        )
-        started.append(w.trigger(availableNow=True).start() if available_now else w.start())
-    return started
+    return _keep_totals(sold.unionByName(new_orders), ["month"], f"{folder}/months", checkpoint, available_now)
 
 
 def monthly_sales_result(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly table maintained by ``start_monthly_sales``."""
-    totals = read_table(spark, f"{folder}/totals")
-    orders = read_table(spark, f"{folder}/orders")
-    out = totals.join(orders, "month", "left")
-    return out.select(
-        "month", "lines", F.coalesce("total_sales", F.lit(0)).cast("long").alias("total_sales"),
-        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
-    )
+    return read_table(spark, f"{folder}/months").select("month", "lines", "total_sales", "orders")
 
 
 QUALITY_ISSUES = [
@@ -96,46 +96,38 @@ QUALITY_ISSUES = [
 
 def start_quality_monitor(
     bronze_stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True
-) -> list[StreamingQuery]:
-    """Count quality issues of arriving lines; repeats are found with a deduplicating state store."""
+) -> StreamingQuery:
+    """Count quality issues of arriving lines; a state store of all distinct lines finds the repeats."""
     order_date = parse_int_date("sls_order_dt")
     ship_date = parse_int_date("sls_ship_dt")
     amount = reconcile_amount("sls_sales", "sls_quantity", "sls_price")
-    counts = bronze_stream.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(order_date.isNull(), 1)).alias("order_date_missing"),
-        F.count(F.when(ship_date < order_date, 1)).alias("shipped_before_order"),
-        F.count(F.when(price_was_derived("sls_price"), 1)).alias("price_derived"),
-        F.count(F.when(~amount.eqNullSafe(F.col("sls_sales").cast("long")), 1)).alias("amount_changed"),
+    found = {
+        "lines": F.lit(True),
+        "order_date_missing": order_date.isNull(),
+        "shipped_before_order": ship_date < order_date,
+        "price_derived": price_was_derived("sls_price"),
+        "amount_changed": ~amount.eqNullSafe(F.col("sls_sales").cast("long")),
+        # Every line counts as a repeat until the distinct ones are taken off.
+        "repeated_line": F.lit(True),
+    }
+    issues = bronze_stream.select(*[F.when(found[issue], 1).otherwise(0).alias(issue) for issue in QUALITY_ISSUES])
+    first_seen = bronze_stream.dropDuplicates().select(
+        *[F.lit(-1 if issue == "repeated_line" else 0).alias(issue) for issue in QUALITY_ISSUES]
     )
-    distinct_lines = bronze_stream.dropDuplicates().agg(F.count(F.lit(1)).alias("distinct_lines"))
-    started = []
-    for name, df in (("counts", counts), ("distinct", distinct_lines)):
-        w = (
-            df.writeStream.outputMode("complete")
-            .option("checkpointLocation", f"{checkpoint}/{name}")
-            .foreachBatch(_replace_each_batch(f"{folder}/{name}"))
-        )
-        started.append(w.trigger(availableNow=True).start() if available_now else w.start())
-    return started
+    return _keep_totals(issues.unionByName(first_seen), [], f"{folder}/issues", checkpoint, available_now)
 
 
 def quality_monitor_result(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per issue with its line count, from the tables kept by ``start_quality_monitor``."""
-    counts = read_table(spark, f"{folder}/counts")
-    distinct_lines = read_table(spark, f"{folder}/distinct").select("distinct_lines").scalar()
-    wide = counts.withColumn("repeated_line", F.col("lines") - distinct_lines)
-    pairs = ", ".join(f"'{name}', {name}" for name in QUALITY_ISSUES)
-    return wide.selectExpr(f"stack({len(QUALITY_ISSUES)}, {pairs}) AS (issue, lines)").select(
-        "issue", F.col("lines").cast("long")
-    )
+    """One row per issue with its line count, from the table kept by ``start_quality_monitor``."""
+    counts = read_table(spark, f"{folder}/issues")
+    pairs = ", ".join(f"'{name}', coalesce({name}, 0L)" for name in QUALITY_ISSUES)
+    return counts.selectExpr(f"stack({len(QUALITY_ISSUES)}, {pairs}) AS (issue, lines)")
 
 
-def _await(queries: list[StreamingQuery] | StreamingQuery) -> None:
-    for q in queries if isinstance(queries, list) else [queries]:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(str(q.exception()))
+def _await(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
 
 
 def stream_silver_sales(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -85,6 +85,51 @@ def test_monthly_and_monitor_streams_restart(spark, sf_small, scratch_dir):
     assert set(got) == set(sales.QUALITY_ISSUES)
 
 
+def test_totals_of_a_stopped_stream_are_of_the_same_lines(spark, sf_small, scratch_dir, monkeypatch):
+    paths = _split(spark, sf_small, "crm_sales_details", f"{scratch_dir}/parts", 3)
+    # The third file repeats the lines of the first.
+    landing, paths = f"{scratch_dir}/landing", [paths[0], paths[1], paths[0]]
+    os.makedirs(landing)
+    _arrive(paths, landing, 3)
+    batches = []
+
+    def run():
+        src = stream_table(spark, landing, "crm_sales_details", max_files=1)
+        sales._await(sales.start_quality_monitor(src, f"{scratch_dir}/monitor", f"{scratch_dir}/ckpt"))
+
+    def seen():
+        counts = {r.issue: r.lines for r in sales.quality_monitor_result(spark, f"{scratch_dir}/monitor").collect()}
+        return counts["lines"], counts["repeated_line"]
+
+    def stop_in_second_batch(before: bool):
+        def replace(df, table):
+            batches.append(table)
+            if len(batches) == 2 and before:
+                raise OSError("stopped before the table was replaced")
+            replace_table(df, table)
+            if len(batches) == 2:
+                raise OSError("stopped before the batch was committed")
+        return replace
+
+    lines = [spark.read.parquet(p) for p in paths]
+    upto = [lines[0], lines[0].unionByName(lines[1]), lines[0].unionByName(lines[1]).unionByName(lines[2])]
+    want = [(df.count(), df.count() - df.distinct().count()) for df in upto]
+    with monkeypatch.context() as patch:
+        patch.setattr(sales, "replace_table", stop_in_second_batch(before=True))
+        with pytest.raises(Exception, match="stopped before the table"):
+            run()
+    assert seen()[0] in {df.count() for df in lines} and seen()[1] >= 0
+    batches[:] = ["one batch is done"]
+    with monkeypatch.context() as patch:
+        patch.setattr(sales, "replace_table", stop_in_second_batch(before=False))
+        with pytest.raises(Exception, match="stopped before the batch"):
+            run()
+    between = seen()
+    run()
+    assert want[0][0] < between[0] < want[2][0]
+    assert seen() == want[2]
+
+
 def test_customer_stream_any_order(spark, odd_dir, scratch_dir):
     paths = _split(spark, odd_dir, "crm_cust_info", f"{scratch_dir}/parts", 4)
     landing = f"{scratch_dir}/landing"
