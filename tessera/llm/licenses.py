@@ -36,11 +36,20 @@ NOTICES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the [Apache] License, Version [2].0."),
-    ("GPL", "This work is licensed under the [GNU] [General Public] License."),
-    ("GPL", "you can redistribute it and/or modify it under the terms of the [GNU] [General Public] License as "
+    ("GPL", "This work is licensed under the [GNU General Public] License."),
+    ("GPL", "you can redistribute it and/or modify it under the terms of the [GNU General Public] License as "
             "published by the Free Software Foundation"),
+    ("LGPL", "you can redistribute it and/or modify it under the terms of the [GNU Lesser General Public] License as "
+             "published by the Free Software Foundation"),
+    ("AGPL", "you can redistribute it and/or modify it under the terms of the [GNU Affero General Public] License as "
+             "published by the Free Software Foundation"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+             "be held liable for any damages arising from the use of this software."),
+    ("Unlicense", "This is free and unencumbered software released into the [public domain]."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public] License, v. [2].0."),
     ("CC", "This work is licensed under a [Creative Commons] Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under [CC BY-NC 4].0."),

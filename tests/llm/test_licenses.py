@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 from pyspark.sql import functions as F
 
@@ -58,6 +59,23 @@ def test_notices_over_several_lines(spark):
     assert labels_of(spark, [bsd, before + bsd + before, mpl, before + mpl]) == [["BSD"], ["BSD"], ["MPL-2.0"], ["MPL-2.0"]]
 
 
+def test_headers_of_source_files(spark):
+    free = ("{0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1}General Public "
+            "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+            "any later version. {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY.")
+    headers = {
+        "GPL": free.format("This program", ""), "LGPL": free.format("This library", "Lesser "),
+        "AGPL": free.format("This program", "Affero "),
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
+                      "in compliance with the License.",
+        **{label: notice.replace("[", "").replace("]", "") for label, notice in NOTICES
+           if label in ("MIT", "BSD", "ISC", "Zlib", "Unlicense", "MPL-2.0")},
+    }
+    for mark in ("# ", "    // ", " * "):
+        files = ["x = 1\n" + textwrap.fill(h, 60, initial_indent=mark, subsequent_indent=mark) for h in headers.values()]
+        assert labels_of(spark, files) == [[label] for label in headers]
+
+
 def test_similar_notices_of_other_licences(spark):
     others = [
         "Released under the Apache License.", "Licensed under CC BY 4.0.", "Licensed under CC BY-NC-SA 4.0.",
