@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from tessera.plans.silver import decode_customers, latest_customer_records
 from tessera.schemas import BRONZE
 from tessera.settings import DEFAULT_AS_OF, fresh_work_dir
-from tessera.sources.store import read_pointer, write_pointer
+from tessera.sources.store import discard, new_version, read_pointer, write_pointer
 from tessera.sources.tables import read_bronze
 from tessera.streaming.sales import _await
 from tessera.streaming.sources import stream_landing
@@ -70,7 +69,19 @@ def merge_into(spark: SparkSession, folder: str, incoming: DataFrame, as_of: _dt
     bucket of both tables; replacing it makes the merge visible. The merge is
     idempotent, so replaying a delivery or a micro-batch changes nothing.
     """
+    version = new_version()
+    # The records are needed several times, but are computed once.
+    arrived = f"{folder}/{version}/arrived"
     incoming = incoming.select(*RAW_COLUMNS)
+    incoming.write.parquet(arrived)
+    try:
+        return _merge_version(spark, folder, version, spark.read.schema(incoming.schema).parquet(arrived), as_of)
+    finally:
+        discard(spark, arrived)
+
+
+def _merge_version(spark: SparkSession, folder: str, version: str, incoming: DataFrame, as_of: _dt.datetime) -> int:
+    """Write the buckets that ``incoming`` falls into to the folder ``version``, and switch to them."""
     touched = [
         str(r[0]) for r in incoming.where(F.col("cst_id").isNotNull()).select(_bucket("cst_id")).distinct().collect()
     ]
@@ -79,7 +90,6 @@ def merge_into(spark: SparkSession, folder: str, incoming: DataFrame, as_of: _dt
     live = live_buckets(spark, folder)
     stored = {bucket: live[bucket] for bucket in touched if bucket in live}
     current = _read_buckets(spark, folder, "customer_records", stored) if stored else None
-    version = f"v-{uuid.uuid4().hex}"
     records = f"{folder}/{version}/customer_records"
     merged = merge_customer_records(current, incoming).withColumn("bucket", _bucket("cst_id"))
     merged.write.partitionBy("bucket").parquet(records)
