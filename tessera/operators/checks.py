@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import untrimmed
@@ -21,13 +23,14 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where((F.col("row_count") > 1) | any_null)
 
 
+def any_untrimmed(cols: Sequence[str]) -> Column:
+    """Whether any of ``cols`` has a leading or trailing space (NULL never reports)."""
+    return reduce(or_, [untrimmed(c) for c in cols])
+
+
 def untrimmed_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows where any of ``cols`` has a leading or trailing space (NULL never reports)."""
-    cond = None
-    for c in cols:
-        hit = untrimmed(c)
-        cond = hit if cond is None else cond | hit
-    return df.where(cond)
+    """Rows where any of ``cols`` has a leading or trailing space."""
+    return df.where(any_untrimmed(cols))
 
 
 def distinct_values(df: DataFrame, col: str, sort: bool = False) -> DataFrame:
@@ -36,29 +39,28 @@ def distinct_values(df: DataFrame, col: str, sort: bool = False) -> DataFrame:
     return out.orderBy(F.col(col).asc_nulls_first()) if sort else out
 
 
+def outside(col: str, lo=None, hi=None, allow_null: bool = True) -> Column:
+    """Whether the value lies below ``lo`` or above ``hi``; NULL reports unless allowed."""
+    c = F.col(col)
+    terms = [] if lo is None else [c < F.lit(lo)]
+    terms += [] if hi is None else [c > F.lit(hi)]
+    terms += [] if allow_null else [c.isNull()]
+    return reduce(or_, terms)
+
+
 def out_of_range(df: DataFrame, col: str, lo=None, hi=None, allow_null: bool = True) -> DataFrame:
     """Rows whose value lies below ``lo`` or above ``hi``; NULL reports unless allowed."""
-    c = F.col(col)
-    terms = []
-    if lo is not None:
-        terms.append(c < F.lit(lo))
-    if hi is not None:
-        terms.append(c > F.lit(hi))
-    if not allow_null:
-        terms.append(c.isNull())
-    cond = terms[0]
-    for t in terms[1:]:
-        cond = cond | t
-    return df.where(cond)
+    return df.where(outside(col, lo, hi, allow_null))
+
+
+def any_after(pairs: Sequence[tuple[str, str]]) -> Column:
+    """Whether, for any (first, later) pair, ``first`` is after ``later``; NULL never reports."""
+    return reduce(or_, [F.col(first) > F.col(later) for first, later in pairs])
 
 
 def order_violations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Rows where, for any (first, later) pair, ``first`` is after ``later``; NULL never reports."""
-    cond = None
-    for first, later in pairs:
-        hit = F.col(first) > F.col(later)
-        cond = hit if cond is None else cond | hit
-    return df.where(cond)
+    """Rows where, for any (first, later) pair, ``first`` is after ``later``."""
+    return df.where(any_after(pairs))
 
 
 def invalid_int_dates(df: DataFrame, col: str, lo: int, hi: int, alias: str) -> DataFrame:

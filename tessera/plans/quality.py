@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from functools import cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.checks import (
+    any_after,
+    any_untrimmed,
     date_outliers,
     distinct_values,
     invalid_int_dates,
@@ -24,6 +26,7 @@ from tessera.operators.checks import (
     measure_violations,
     order_violations,
     out_of_range,
+    outside,
     untrimmed_rows,
 )
 from tessera.plans.silver import product_attributes, read_silver
@@ -36,6 +39,11 @@ log = logging.getLogger(__name__)
 OLDEST_BIRTH_DATE = _dt.date(1916, 2, 10)
 RAW_DATE_RANGE = (19000101, 20500101)
 
+# Dates of which the first may not be after the second, and the texts of a category.
+PRODUCT_DATES = [("prd_start_dt", "prd_end_dt")]
+SALES_DATES = [("sls_order_dt", "sls_ship_dt"), ("sls_order_dt", "sls_due_dt")]
+CATEGORY_TEXTS = ["cat", "subcat", "maintenance"]
+
 
 def check_customer_key_rows(customers: DataFrame) -> DataFrame:
     return key_violations(customers, ["cst_id"])
@@ -66,7 +74,7 @@ def review_product_line_rows(products: DataFrame) -> DataFrame:
 
 
 def check_product_dates_rows(products: DataFrame) -> DataFrame:
-    return order_violations(products, [("prd_start_dt", "prd_end_dt")])
+    return order_violations(products, PRODUCT_DATES)
 
 
 def check_raw_due_date_rows(bronze_sales: DataFrame) -> DataFrame:
@@ -75,7 +83,7 @@ def check_raw_due_date_rows(bronze_sales: DataFrame) -> DataFrame:
 
 
 def check_sales_chronology_rows(sales: DataFrame) -> DataFrame:
-    return order_violations(sales, [("sls_order_dt", "sls_ship_dt"), ("sls_order_dt", "sls_due_dt")])
+    return order_violations(sales, SALES_DATES)
 
 
 def check_sales_consistency_rows(sales: DataFrame) -> DataFrame:
@@ -95,7 +103,7 @@ def review_country_rows(locations: DataFrame) -> DataFrame:
 
 
 def check_category_spaces_rows(categories: DataFrame) -> DataFrame:
-    return untrimmed_rows(categories, ["cat", "subcat", "maintenance"])
+    return untrimmed_rows(categories, CATEGORY_TEXTS)
 
 
 def review_maintenance_rows(categories: DataFrame) -> DataFrame:
@@ -123,6 +131,22 @@ CHECKS: dict[str, tuple[str, str, str, Callable[..., DataFrame]]] = {
 }
 
 
+def row_conditions(table: str) -> dict[str, Column]:
+    """The checks of silver ``table`` that look at one row at a time: the condition of the rows that each returns.
+
+    A load can count these while it writes the table.
+    """
+    conditions = {
+        "check_customer_key_spaces": lambda: any_untrimmed(["cst_key"]),
+        "check_product_name_spaces": lambda: any_untrimmed(["prd_nm"]),
+        "check_product_cost": lambda: outside("prd_cost", lo=0, allow_null=False),
+        "check_product_dates": lambda: any_after(PRODUCT_DATES),
+        "check_sales_chronology": lambda: any_after(SALES_DATES),
+        "check_category_spaces": lambda: any_untrimmed(CATEGORY_TEXTS),
+    }
+    return {name: condition() for name, condition in conditions.items() if CHECKS[name][1] == table}
+
+
 def apply_check(
     name: str, frame_of: Callable[[str, str], DataFrame], as_of: _dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -177,20 +201,27 @@ def summarize_checks(
 
 
 def run_checks(
-    spark: SparkSession, frame_of: Callable[[str, str], DataFrame], as_of: _dt.datetime = DEFAULT_AS_OF
+    spark: SparkSession, frame_of: Callable[[str, str], DataFrame], as_of: _dt.datetime = DEFAULT_AS_OF,
+    counted: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """The summary of all checks. A check that ends in an error has NULL result_rows and has not passed."""
+    """The summary of all checks. A check that ends in an error has NULL result_rows and has not passed.
+
+    Checks whose rows were ``counted`` when their table was written don't read it again.
+    """
+    counted = counted or {}
+    open_checks = [name for name in CHECKS if name not in counted]
+    found = {name: (name, CHECKS[name][0], n, n == 0 if CHECKS[name][0] == "violation" else None) for name, n in counted.items()}
     try:
-        rows = summarize_checks(frame_of, as_of).collect()
+        found |= {row[0]: tuple(row) for row in summarize_checks(frame_of, as_of, open_checks).collect()}
     except Exception:
-        rows = []
-        for name, (kind, *_) in CHECKS.items():
+        for name in open_checks:
+            kind = CHECKS[name][0]
             try:
-                rows += summarize_checks(frame_of, as_of, [name]).collect()
+                found[name] = tuple(summarize_checks(frame_of, as_of, [name]).first())
             except Exception as error:
                 log.error("%s failed: %s", name, error)
-                rows.append((name, kind, None, False if kind == "violation" else None))
-    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+                found[name] = (name, kind, None, False if kind == "violation" else None)
+    return spark.createDataFrame([found[name] for name in CHECKS], SUMMARY_SCHEMA)
 
 
 def run_quality_checks(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:

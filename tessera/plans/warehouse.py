@@ -17,20 +17,22 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import time
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.plans.gold import build_dim_customers, build_dim_products, build_fact_sales
-from tessera.plans.quality import run_checks
+from tessera.plans.quality import row_conditions, run_checks
 from tessera.plans.silver import silver_from_bronze
 from tessera.schemas import TABLE_ORDER
 from tessera.settings import DEFAULT_AS_OF, fresh_work_dir
 from tessera.sources.csv import feed_csv_path, sort_csv
 from tessera.sources.loads import REJECTED, sort_lines
-from tessera.sources.store import KEPT_VERSIONS, purge, read_table, readable_versions, replace_table, table_exists, table_path
+from tessera.sources.store import (
+    KEPT_VERSIONS, purge, read_table, readable_versions, replace_and_count, replace_table, table_exists, table_path,
+)
 from tessera.sources.tables import read_bronze, read_landing
 
 log = logging.getLogger(__name__)
@@ -115,11 +117,12 @@ def run_silver_load(
     as_of: _dt.datetime = DEFAULT_AS_OF,
     loaded: Collection[str] = TABLE_ORDER,
     keep: int = KEPT_VERSIONS,
+    violations: dict[str, int] | None = None,
 ) -> list[tuple]:
     """Cleanse each bronze table into its silver table; one report row per table.
 
-    Each table keeps the last ``keep`` versions of this run.
-
+    Each table keeps the last ``keep`` versions of this run. ``violations`` takes the rows
+    returned by the quality checks that look at one row at a time, counted while the tables are written.
     A table that is not among those ``loaded`` to bronze is skipped and keeps its contents.
     """
     report, failed = [], False
@@ -130,7 +133,10 @@ def run_silver_load(
         start = time.perf_counter()
         try:
             df = silver_from_bronze(bronze_of(table), table, as_of)
-            rows = replace_table(df, table_path(warehouse, "silver", table), keep)
+            seen = replace_and_count(df, table_path(warehouse, "silver", table), row_conditions(table), keep)
+            rows = seen.pop("rows")
+            if violations is not None:
+                violations.update(seen)
             report.append(("silver", table, rows, time.perf_counter() - start, "ok"))
         except Exception as exc:
             log.error("silver load of %s failed: %s", table, exc)
@@ -156,13 +162,15 @@ def run_gold_build(spark: SparkSession, silver_of: Callable[[str], DataFrame], w
     return [(t, rows[t]) for t in GOLD_TABLES]
 
 
-def write_check_summary(spark: SparkSession, warehouse: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> int:
-    """Run the quality checks over the stored bronze and silver tables and store the summary."""
+def write_check_summary(
+    spark: SparkSession, warehouse: str, as_of: _dt.datetime = DEFAULT_AS_OF, counted: Mapping[str, int] | None = None
+) -> int:
+    """Store the summary of the quality checks; those not ``counted`` during the load read the stored tables."""
 
     def stored(layer: str, table: str) -> DataFrame:
         return read_table(spark, table_path(warehouse, "bronze" if layer == "bronze" else "silver", table))
 
-    return replace_table(run_checks(spark, stored, as_of), table_path(warehouse, "checks", "quality_summary"))
+    return replace_table(run_checks(spark, stored, as_of, counted), table_path(warehouse, "checks", "quality_summary"))
 
 
 def refresh(
@@ -178,7 +186,9 @@ def refresh(
     def stored_bronze(table: str) -> DataFrame:
         return read_table(spark, table_path(warehouse, "bronze", table))
 
-    silver = run_silver_load(spark, stored_bronze, warehouse, as_of, [r[1] for r in bronze if r[5] == "ok"])
+    violations: dict[str, int] = {}
+    loaded = [r[1] for r in bronze if r[5] == "ok"]
+    silver = run_silver_load(spark, stored_bronze, warehouse, as_of, loaded, violations=violations)
     report = [(r[0], r[1], r[2], r[5]) for r in bronze] + [(r[0], r[1], r[2], r[4]) for r in silver]
     if all(r[3] == "ok" for r in report):
 
@@ -187,7 +197,7 @@ def refresh(
 
         gold = run_gold_build(spark, stored_silver, warehouse)
         report += [("gold", t, n, "ok") for t, n in gold]
-        write_check_summary(spark, warehouse, as_of)
+        write_check_summary(spark, warehouse, as_of, violations)
     else:
         report += [("gold", t, 0, "skipped") for t in GOLD_TABLES]
     return report

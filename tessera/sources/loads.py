@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tessera.schemas import BRONZE, TABLE_FEED, TABLE_ORDER
 from tessera.sources.feeds import content_lines, typed
-from tessera.sources.store import discard, new_version, publish, replace_table, table_path
+from tessera.sources.store import Part, discard, new_version, publish, replace_table, table_path
 
 REJECTED = "rejected"
 REJECTED_SCHEMA = T.StructType([
@@ -51,7 +51,7 @@ class SortedLines:
         """Make a part the new version of a stored table; returns its number of rows."""
         path, schema, rows = self._part(part)
         if rows:
-            publish(self.spark, table_path(self.warehouse, layer, table), f"../../{path}", schema.names)
+            publish(self.spark, table_path(self.warehouse, layer, table), [Part(f"../../{path}", tuple(schema.names))])
         else:
             replace_table(self.read(part), table_path(self.warehouse, layer, table))
         return rows

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from tessera.plans import warehouse as wh
 from tessera.plans.bronze import load_feed
+from tessera.plans.quality import run_quality_checks
 from tessera.plans.silver import read_silver
 from tessera.schemas import TABLE_ORDER
 from tessera.sources.loads import REJECTED, sort_lines
-from tessera.sources.store import current_version, purge, read_table, readable_versions, replace_table
-from tessera.sources.tables import read_landing
+from tessera.sources.store import (
+    add_rows, current_version, live_parts, purge, read_table, readable_versions, replace_table,
+)
+from tessera.sources.tables import read_bronze, read_landing
 
 
 def counting(lines, seen):
@@ -89,3 +92,27 @@ def test_purged_tables_hold_the_newest_load(spark, sf_small, scratch_dir):
     assert read_table(spark, table).exceptAll(want).count() == want.exceptAll(read_table(spark, table)).count() == 0
     assert {r.table_name: r.rows for r in report}["crm_prd_info"] == want.count()
     assert purge(spark, table, 2) == 0
+
+
+def test_added_rows_leave_the_others_alone(spark, scratch_dir, monkeypatch):
+    table = f"{scratch_dir}/silver/numbers"
+    replace_table(spark.range(3), table)
+    first = live_parts(spark, table)[0]
+    assert add_rows(spark.range(3, 5), table, ["x"]) == 2
+    assert live_parts(spark, table)[0] == first and live_parts(spark, table)[1].sources == ("x",)
+    assert add_rows(spark.range(0), table) == 0 and len(live_parts(spark, table)) == 2
+    assert purge(spark, table) == 1 and sorted(r.id for r in read_table(spark, table).collect()) == [0, 1, 2, 3, 4]
+    monkeypatch.setattr("tessera.sources.store.MAX_PARTS", 2)
+    assert add_rows(spark.range(5, 6), table, ["y"]) == 1
+    assert [part.sources for part in live_parts(spark, table)] == [("y",)]
+    assert purge(spark, table) == 1 and readable_versions(spark, table) == 1
+    assert sorted(r.id for r in read_table(spark, table).collect()) == [0, 1, 2, 3, 4, 5]
+
+
+def test_checks_counted_while_writing(spark, odd_dir, scratch_dir):
+    bronze = lambda t: read_bronze(spark, odd_dir, t)
+    counted: dict[str, int] = {}
+    assert [r[4] for r in wh.run_silver_load(spark, bronze, scratch_dir, violations=counted)] == ["ok"] * 6
+    assert len(counted) == 6
+    whole = {r.check_name: r.result_rows for r in run_quality_checks(spark, odd_dir).collect()}
+    assert counted == {name: whole[name] for name in counted}
