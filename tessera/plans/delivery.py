@@ -1,4 +1,11 @@
-"""Applying a later delivery of feed lines to a loaded warehouse, with a report of what it changed."""
+"""Bringing a loaded warehouse up to date with what changed, and applying later deliveries of feed lines.
+
+Every silver and gold table remembers the parts of the tables that it was made from. An
+update compares these with the parts stored now: a table whose sources are the same stays
+as it is, one whose rows each come from one source row takes only the new rows, and
+the others, which hold one row per customer or product, are written again. This also
+completes an update that was stopped.
+"""
 
 from __future__ import annotations
 
@@ -7,23 +14,38 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.warehouse import GOLD_TABLES, run_gold_build, run_silver_load
+from tessera.plans.gold import build_dim_customers, build_dim_products, build_fact_sales
+from tessera.plans.silver import silver_from_bronze
+from tessera.plans.warehouse import GOLD_TABLES
 from tessera.schemas import AUDIT_COLUMN, TABLE_ORDER
-from tessera.settings import DEFAULT_AS_OF, fresh_work_dir
+from tessera.settings import DEFAULT_AS_OF, as_of_date, fresh_work_dir
 from tessera.sources.loads import REJECTED, sort_lines
-from tessera.sources.store import read_table, replace_table, table_exists, table_path
+from tessera.sources.store import Part, add_rows, live_parts, read_parts, read_table, replace_table, table_exists, table_path
 from tessera.sources.tables import read_bronze, read_landing
 
 ALL_TABLES = [("bronze", t) for t in TABLE_ORDER] + [("silver", t) for t in TABLE_ORDER] + [("gold", t) for t in GOLD_TABLES]
 
 
+# Silver tables in which each row comes from one bronze row.
+ROW_BY_ROW = ["crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"]
+
+
 def new_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Delivered rows, repeats included, that equal no stored row; NULL equals NULL."""
-    known = stored.distinct().toDF(*(f"known_{c}" for c in stored.columns))
-    same = F.lit(True)
-    for c in delivered.columns:
-        same = same & F.col(c).eqNullSafe(F.col(f"known_{c}"))
-    return delivered.join(known, same, "left_anti")
+    """Delivered rows, repeats included, that equal no stored row; NULL equals NULL.
+
+    The stored rows are first reduced to those that were delivered again, so that a small
+    delivery moves few of them.
+    """
+
+    def same(columns: list[str]):
+        equal = F.lit(True)
+        for c in columns:
+            equal = equal & F.col(c).eqNullSafe(F.col(f"known_{c}"))
+        return equal
+
+    renamed = stored.toDF(*(f"known_{c}" for c in stored.columns))
+    known = renamed.join(delivered.distinct(), same(delivered.columns), "left_semi").distinct()
+    return delivered.join(known, same(delivered.columns), "left_anti")
 
 
 def changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -41,47 +63,133 @@ def changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _bring_up_to_date(spark: SparkSession, warehouse: str, as_of: _dt.datetime) -> None:
-    """Silver and gold as the stored bronze tables define them."""
-    stored = lambda layer: lambda table: read_table(spark, table_path(warehouse, layer, table))
-    if any(row[4] != "ok" for row in run_silver_load(spark, stored("bronze"), warehouse, as_of)):
-        raise RuntimeError("silver load failed; gold not brought up to date")
-    run_gold_build(spark, stored("silver"), warehouse)
+def _added_parts(parts: list[Part], newest: str) -> list[Part] | None:
+    """The parts that follow the one named ``newest``, or None if it is not among them."""
+    names = [part.folder for part in parts]
+    return parts[names.index(newest) + 1:] if newest in names else None
+
+
+def _update_silver(spark: SparkSession, warehouse: str, table: str, as_of: _dt.datetime) -> None:
+    bronze, silver = table_path(warehouse, "bronze", table), table_path(warehouse, "silver", table)
+    parts, made = live_parts(spark, bronze), live_parts(spark, silver)
+    # Birth dates after the run date are blanked, so demographics of another day differ.
+    sources = (parts[-1].folder, str(as_of_date(as_of)) if table == "erp_cust_az12" else "any-day")
+    before = made[-1].sources if made else ()
+    if before == sources:
+        return
+    added = _added_parts(parts, before[0]) if table in ROW_BY_ROW and before[1:] == sources[1:] else None
+    if added:
+        add_rows(silver_from_bronze(read_parts(spark, bronze, added), table, as_of), silver, sources)
+    else:
+        replace_table(silver_from_bronze(read_table(spark, bronze), table, as_of), silver, sources=sources)
+
+
+def _update_dimension(spark: SparkSession, warehouse: str, name: str, tables: list[str], build) -> None:
+    path = table_path(warehouse, "gold", name)
+    silver = [table_path(warehouse, "silver", table) for table in tables]
+    sources, made = tuple(live_parts(spark, table)[-1].folder for table in silver), live_parts(spark, path)
+    if not made or made[-1].sources != sources:
+        replace_table(build(*[read_table(spark, table) for table in silver]), path, sources=sources)
+
+
+def _changes_old_lines(spark: SparkSession, path: str, key: str, before: str, lines: DataFrame, line_key: str) -> bool:
+    """Whether ``lines`` name a key that only one of the version ``before`` and the live version of a dimension has."""
+    now = live_parts(spark, path)[-1].folder
+    if now == before:
+        return False
+    keys = lambda folder: spark.read.parquet(f"{path}/{folder}").select(key)
+    try:
+        changed = keys(now).unionByName(keys(before)).groupBy(key).count().where("count = 1")
+    except Exception:
+        # The earlier version has been removed.
+        return True
+    return not lines.join(changed, F.col(line_key) == F.col(key), "left_semi").isEmpty()
+
+
+def _update_fact(spark: SparkSession, warehouse: str) -> None:
+    """Add the new order lines, unless older lines name a customer or product that has become known."""
+    silver, path = table_path(warehouse, "silver", "crm_sales_details"), table_path(warehouse, "gold", "fact_sales")
+    customers, products = table_path(warehouse, "gold", "dim_customers"), table_path(warehouse, "gold", "dim_products")
+    parts, made = live_parts(spark, silver), live_parts(spark, path)
+    sources = tuple(live_parts(spark, table)[-1].folder for table in (silver, customers, products))
+    before = made[-1].sources if made else ()
+    if before == sources:
+        return
+    fact_of = lambda lines: build_fact_sales(lines, read_table(spark, customers), read_table(spark, products))
+    added = _added_parts(parts, before[0]) if before else None
+    if added is not None:
+        old = read_parts(spark, silver, parts[:len(parts) - len(added)])
+        if not (
+            _changes_old_lines(spark, customers, "customer_id", before[1], old, "sls_cust_id")
+            or _changes_old_lines(spark, products, "product_key", before[2], old, "sls_prd_key")
+        ):
+            if added:
+                add_rows(fact_of(read_parts(spark, silver, added)), path, sources)
+            return
+    replace_table(fact_of(read_table(spark, silver)), path, sources=sources)
+
+
+def bring_up_to_date(spark: SparkSession, warehouse: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> None:
+    """Make silver and gold what the stored bronze tables define, writing only what changed."""
+    for table in TABLE_ORDER:
+        _update_silver(spark, warehouse, table, as_of)
+    _update_dimension(
+        spark, warehouse, "dim_customers", ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"], build_dim_customers)
+    _update_dimension(spark, warehouse, "dim_products", ["crm_prd_info", "erp_px_cat_g1v2"], build_dim_products)
+    _update_fact(spark, warehouse)
+
+
+def _changes_of_parts(spark: SparkSession, path: str, before: list[Part]) -> DataFrame:
+    """As ``changes``, between some earlier parts of a table and those it has now; parts in both are only counted."""
+    now = live_parts(spark, path)
+    if now[:len(before)] != before:
+        return changes(read_parts(spark, path, before), read_table(spark, path))
+    old = read_parts(spark, path, before).count()
+    new = read_parts(spark, path, now[len(before):]).count() if len(now) > len(before) else 0
+    columns = {"rows_before": old, "rows_after": old + new, "added": new, "removed": 0}
+    return spark.range(1).select(*[F.lit(n).cast("long").alias(name) for name, n in columns.items()])
 
 
 def deliver(spark: SparkSession, lines: DataFrame, warehouse: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Add the good lines of a delivery to the bronze tables of ``warehouse`` and update all that follows from them.
 
     A line equal to a row stored before is not added again, so a repeated delivery
-    changes nothing. Every table is replaced in one step; a run that was stopped
+    changes nothing. Every table changes in one step; a run that was stopped
     can be started again and ends with the same tables. Returns one row per table.
     """
-    before = {key: read_table(spark, table_path(warehouse, *key)) for key in ALL_TABLES}
+    before = {key: live_parts(spark, table_path(warehouse, *key)) for key in ALL_TABLES}
     delivered = sort_lines(lines, warehouse)
     delivered.publish(REJECTED, "quarantine", "rejected_feed_lines")
     for table in TABLE_ORDER:
-        stored = before["bronze", table]
-        replace_table(stored.unionByName(new_rows(delivered.read(table), stored)), table_path(warehouse, "bronze", table))
-    _bring_up_to_date(spark, warehouse, as_of)
+        path = table_path(warehouse, "bronze", table)
+        add_rows(new_rows(delivered.read(table), read_table(spark, path)), path)
+        delivered.discard(table)
+    bring_up_to_date(spark, warehouse, as_of)
     report = None
     for layer, table in ALL_TABLES:
-        row = changes(before[layer, table], read_table(spark, table_path(warehouse, layer, table))).select(
+        row = _changes_of_parts(spark, table_path(warehouse, layer, table), before[layer, table]).select(
             F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "*"
         )
         report = row if report is None else report.unionByName(row)
     return report
 
 
+def load_from_landing(spark: SparkSession, root: str, warehouse: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> None:
+    """Fill a warehouse without tables from the bronze tables in the landing folder ``root``; complete any other."""
+    for table in TABLE_ORDER:
+        path = table_path(warehouse, "bronze", table)
+        if not table_exists(spark, path):
+            replace_table(read_bronze(spark, root, table), path)
+    bring_up_to_date(spark, warehouse, as_of)
+
+
 def apply_delivery(
     spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF, warehouse: str | None = None
 ) -> DataFrame:
     """Apply the feed lines in the landing folder ``root`` to ``warehouse``; returns what changed per table.
 
-    A warehouse without tables is first loaded from the bronze tables in ``root``.
+    Tables that the warehouse lacks are first loaded from the bronze tables in ``root``.
     """
     warehouse = warehouse or fresh_work_dir(spark, "warehouse")
-    if not table_exists(spark, table_path(warehouse, *ALL_TABLES[-1])):
-        for table in TABLE_ORDER:
-            replace_table(read_bronze(spark, root, table), table_path(warehouse, "bronze", table))
-        _bring_up_to_date(spark, warehouse, as_of)
+    load_from_landing(spark, root, warehouse, as_of)
     return deliver(spark, read_landing(spark, root, "feed_lines"), warehouse, as_of)
