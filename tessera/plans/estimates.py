@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import lookup_join
-from tessera.plans.gold import Gold
+from tessera.plans.gold import Gold, of_known_customers
 from tessera.plans.reports import customer_rfm_report, order_headers_report
-from tessera.settings import DEFAULT_AS_OF
+from tessera.settings import DEFAULT_AS_OF, fresh_work_dir
+from tessera.sources.store import stored_table
 
 # Relative standard deviation of the distinct-count sketch; 5% error is five deviations.
 DISTINCT_RSD = 0.01
@@ -198,7 +199,10 @@ def approx_order_value_quantiles(spark: SparkSession, root: str, as_of: _dt.date
 
 def customer_segments(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Behavioral customer segments from recency, frequency and monetary value."""
-    return segment_customers(customer_rfm_report(Gold(spark, root, as_of).fact_sales, as_of))
+    g = Gold(spark, root, as_of)
+    rfm = of_known_customers(customer_rfm_report(g.sales_as_delivered, as_of), g.customer_keys)
+    # Clustering reads the figures many times, so they are stored, one row per customer.
+    return segment_customers(stored_table(rfm, f"{fresh_work_dir(spark, 'customer_segments')}/rfm"))
 
 
 def monthly_sales_forecast(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -114,18 +114,25 @@ def dimension_keys(bronze_customers: DataFrame, bronze_products: DataFrame) -> t
     return customer_keys, product_keys
 
 
-def build_fact_sales(sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
+def build_fact_sales(sales: DataFrame, dim_customers: DataFrame | None, dim_products: DataFrame) -> DataFrame:
     """Every silver order line with dimension keys; a key without a dimension row becomes NULL.
 
+    Without ``dim_customers`` the customer ids stay as delivered. Reports that group lines by
+    customer take these, and apply ``of_known_customers`` to the groups.
+
     Only the key columns of the dimensions take part, and both are unique, so
     the joins never add or drop lines, and a report that uses neither key
     does without them. Spark broadcasts a key set that it has measured to be
     small, and otherwise splits a customer or product with a large share of the lines.
     """
     products = dim_products.select(F.col("product_key").alias("__pk"))
-    customers = dim_customers.select(F.col("customer_id").alias("__ck"))
     keyed = sales.join(products, F.col("sls_prd_key") == F.col("__pk"), "left")
-    return keyed.join(customers, F.col("sls_cust_id") == F.col("__ck"), "left").select(
+    if dim_customers is None:
+        keyed = keyed.withColumn("__ck", F.col("sls_cust_id"))
+    else:
+        customers = dim_customers.select(F.col("customer_id").alias("__ck"))
+        keyed = keyed.join(customers, F.col("sls_cust_id") == F.col("__ck"), "left")
+    return keyed.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("__pk").alias("product_key"),
         F.col("__ck").alias("customer_id"),
@@ -138,6 +145,15 @@ def build_fact_sales(sales: DataFrame, dim_customers: DataFrame, dim_products: D
     )
 
 
+def of_known_customers(groups: DataFrame, customers: DataFrame | None) -> DataFrame:
+    """The rows of ``groups`` whose customer is in ``customers``; all rows when that is None.
+
+    ``customers`` holds each customer once. A join of the lines themselves would bring all lines of a large
+    customer into one task. A semi join is no better, as Spark moves it to where the lines are.
+    """
+    return groups if customers is None else groups.join(customers.select("customer_id"), "customer_id")
+
+
 class Gold:
     """The gold model computed from bronze tables, built lazily and shared by reports.
 
@@ -181,6 +197,10 @@ class Gold:
             )
         return self._cache["dim_products"]
 
+    @property
+    def customer_keys(self) -> DataFrame:
+        return dimension_keys(self.bronze("crm_cust_info"), self.bronze("crm_prd_info"))[0]
+
     @property
     def fact_sales(self) -> DataFrame:
         if "fact_sales" not in self._cache:
@@ -190,6 +210,12 @@ class Gold:
             )
         return self._cache["fact_sales"]
 
+    @property
+    def sales_as_delivered(self) -> DataFrame:
+        """The sales fact with customer ids as delivered, also those of no known customer."""
+        product_keys = dimension_keys(self.bronze("crm_cust_info"), self.bronze("crm_prd_info"))[1]
+        return build_fact_sales(self.silver("crm_sales_details"), None, product_keys)
+
 
 class StoredGold(Gold):
     """The gold model read from a warehouse folder written by the layer loads.
@@ -224,10 +250,18 @@ class StoredGold(Gold):
     def dim_products(self) -> DataFrame:
         return self._stored("gold", "dim_products")
 
+    @property
+    def customer_keys(self) -> DataFrame:
+        return self.dim_customers.select("customer_id")
+
     @property
     def fact_sales(self) -> DataFrame:
         return self._stored("gold", "fact_sales")
 
+    @property
+    def sales_as_delivered(self) -> DataFrame:
+        return self.fact_sales
+
 
 def _gold_job(table: str, content: str):
     def job(
