@@ -22,6 +22,10 @@ from tessera.settings import DEFAULT_AS_OF, fresh_work_dir
 from tessera.sources.store import read_table, replace_table, table_exists
 from tessera.streaming.sources import stream_landing
 
+# The orders or lines seen so far are kept on disk, as they outgrow memory. A checkpoint stays with the store it began with.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _keep_totals(
     changes: DataFrame, keys: list[str], table: str, checkpoint: str, available_now: bool
@@ -42,7 +46,13 @@ def _keep_totals(
         replace_table(added.groupBy(*keys).agg(*sums).withColumn("batch", F.lit(batch_id).cast("long")), table)
 
     writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
-    return writer.trigger(availableNow=True).start() if available_now else writer.start()
+    # The query takes over the session's settings when it starts.
+    settings, before = changes.sparkSession.conf, changes.sparkSession.conf.get(STATE_STORE)
+    settings.set(STATE_STORE, STATE_ON_DISK)
+    try:
+        return writer.trigger(availableNow=True).start() if available_now else writer.start()
+    finally:
+        settings.set(STATE_STORE, before)
 
 
 def start_silver_sales(

@@ -11,7 +11,7 @@ from tessera.plans.silver import read_silver
 from tessera.sources.store import read_table, replace_table
 from tessera.sources.tables import read_bronze
 from tessera.streaming import customers, sales
-from tessera.streaming.sources import stream_table
+from tessera.streaming.sources import stream_landing, stream_table
 from tests.oracle import normalized
 
 
@@ -197,3 +197,12 @@ def test_landing_table_stored_as_a_folder(spark, sf_small, scratch_dir):
     sink, ckpt = f"{scratch_dir}/sink", f"{scratch_dir}/ckpt"
     sales._await(sales.start_silver_sales(stream_landing(spark, scratch_dir, "crm_sales_details", 1), sink, ckpt))
     assert _rows(spark.read.parquet(sink)) == _rows(read_silver(spark, sf_small, "crm_sales_details"))
+
+
+def test_lines_seen_are_kept_on_disk(spark, sf_small, scratch_dir):
+    before = spark.conf.get(sales.STATE_STORE)
+    lines = stream_landing(spark, sf_small, "crm_sales_details")
+    sales.start_quality_monitor(lines, f"{scratch_dir}/tables", f"{scratch_dir}/ckpt").awaitTermination()
+    with open(f"{scratch_dir}/ckpt/offsets/0", encoding="utf-8") as started:
+        assert "RocksDBStateStoreProvider" in started.read()
+    assert spark.conf.get(sales.STATE_STORE) == before
