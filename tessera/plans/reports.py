@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.joins import lookup_join
 from tessera.operators.ordered import rank_within, with_running_sums
-from tessera.plans.gold import Gold, with_gold_sql
+from tessera.plans.gold import Gold, of_known_customers, with_gold_sql
 from tessera.settings import DEFAULT_AS_OF, as_of_date
 
 # Age bands, by inclusive lower age, for the age report.
@@ -193,10 +193,13 @@ def new_vs_returning_report(fact: DataFrame) -> DataFrame:
     )
 
 
-def cohort_retention_report(fact: DataFrame) -> DataFrame:
-    """Share of each first-order-month cohort that orders again N calendar months later."""
+def cohort_retention_report(fact: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Share of each first-order-month cohort that orders again N calendar months later.
+
+    ``customers`` holds the known ones when ``fact`` has customer ids as delivered.
+    """
     counted = fact.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    active = counted.select("customer_id", _month("order_date").alias("month")).distinct()
+    active = of_known_customers(counted.select("customer_id", _month("order_date").alias("month")).distinct(), customers)
     first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     months_since = (F.year("month") * 12 + F.month("month")) - (F.year("cohort_month") * 12 + F.month("cohort_month"))
@@ -444,7 +447,8 @@ def new_vs_returning_customers(spark: SparkSession, root: str, as_of: _dt.dateti
 
 def cohort_retention(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Monthly retention of first-order cohorts."""
-    return cohort_retention_report(Gold(spark, root, as_of).fact_sales)
+    g = Gold(spark, root, as_of)
+    return cohort_retention_report(g.sales_as_delivered, g.customer_keys)
 
 
 def product_performance(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:

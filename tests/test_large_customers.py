@@ -2,7 +2,19 @@
 
 from __future__ import annotations
 
-from tessera.plans import estimates, gold
+import re
+
+import pytest
+
+from tessera.plans import estimates, gold, growth, recommendations, reports
+
+
+@pytest.mark.parametrize("job", [
+    reports.cohort_retention,
+])
+def test_lines_are_grouped_before_customers_are_looked_up(spark, sf_small, job):
+    plan = job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Join.*sls_cust_id", plan)
 
 
 def test_unknown_customers_have_no_segment(spark, sf_small):
