@@ -411,7 +411,8 @@ def customer_360(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_A
 
 def customer_rfm(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary value per customer."""
-    return customer_rfm_report(Gold(spark, root, as_of).fact_sales, as_of)
+    g = Gold(spark, root, as_of)
+    return of_known_customers(customer_rfm_report(g.sales_as_delivered, as_of), g.customer_keys)
 
 
 def top_customers(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF, k: int = 100) -> DataFrame:
