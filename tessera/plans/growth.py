@@ -5,21 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.plans.gold import Gold, with_gold_sql
+from tessera.plans.gold import Gold, of_known_customers, with_gold_sql
 
 # Lengths, in days, of the windows in which a customer with an order is active.
 ACTIVE_DAYS = (30, 90, 365)
 
 
-def rolling_active_report(fact: DataFrame) -> DataFrame:
+def rolling_active_report(fact: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Per day with orders: its buyers, and the distinct buyers of the last 30, 90 and 365 days.
 
     A customer becomes active on the day of an order, and stops being counted for it when the window has
     passed or the next order takes over. So each order adds one and takes one away, and
     the sums over the days up to any day count every active customer once.
+
+    ``customers`` holds the known ones when ``fact`` has customer ids as delivered.
     """
     ordered = fact.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    days = ordered.select("customer_id", F.col("order_date").alias("day")).distinct()
+    days = of_known_customers(ordered.select("customer_id", F.col("order_date").alias("day")).distinct(), customers)
     following = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
     names = [f"active_{n}" for n in ACTIVE_DAYS]
 
@@ -65,7 +67,8 @@ def sales_change_drivers_report(fact: DataFrame, dim_products: DataFrame) -> Dat
 
 def rolling_active_customers(spark: SparkSession, root: str) -> DataFrame:
     """Active customers by day, from the landing folder ``root``."""
-    return rolling_active_report(Gold(spark, root).fact_sales)
+    gold = Gold(spark, root)
+    return rolling_active_report(gold.sales_as_delivered, gold.customer_keys)
 
 
 def sales_change_drivers(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tessera.plans import estimates, gold, growth, recommendations, reports
 @pytest.mark.parametrize("job", [
     reports.cohort_retention,
     reports.customer_rfm,
+    growth.rolling_active_customers,
 ])
 def test_lines_are_grouped_before_customers_are_looked_up(spark, sf_small, job):
     plan = job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
