@@ -177,12 +177,16 @@ def demographic_sales_mix_report(dim_customers: DataFrame, fact: DataFrame) -> D
     )
 
 
-def new_vs_returning_report(fact: DataFrame) -> DataFrame:
-    """Each month's buyers and sales split into first-time and returning customers."""
+def new_vs_returning_report(fact: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Each month's buyers and sales split into first-time and returning customers.
+
+    ``customers`` holds the known ones when ``fact`` has customer ids as delivered.
+    """
     counted = fact.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     monthly = counted.groupBy("customer_id", _month("order_date").alias("month")).agg(
         F.sum("sales_amount").alias("__sales")
     )
+    monthly = of_known_customers(monthly, customers)
     first = monthly.groupBy("customer_id").agg(F.min("month").alias("__first"))
     tagged = monthly.join(first, "customer_id").withColumn("__new", F.col("month") == F.col("__first"))
     return tagged.groupBy("month").agg(
@@ -443,7 +447,8 @@ def demographic_sales_mix(spark: SparkSession, root: str, as_of: _dt.datetime =
 
 def new_vs_returning_customers(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """First-time against returning buyers per month."""
-    return new_vs_returning_report(Gold(spark, root, as_of).fact_sales)
+    g = Gold(spark, root, as_of)
+    return new_vs_returning_report(g.sales_as_delivered, g.customer_keys)
 
 
 def cohort_retention(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
