@@ -404,7 +404,7 @@ def late_shipments_report(sales: DataFrame) -> DataFrame:
 def customer_behavior(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Buying behavior per customer."""
     g = Gold(spark, root, as_of)
-    return customer_behavior_report(g.fact_sales, g.dim_customers)
+    return of_known_customers(customer_behavior_report(g.sales_as_delivered, g.dim_customers), g.customer_keys)
 
 
 def customer_360(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:

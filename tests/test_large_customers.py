@@ -14,6 +14,7 @@ from tessera.plans import estimates, gold, growth, recommendations, reports
     reports.customer_rfm,
     growth.rolling_active_customers,
     reports.new_vs_returning_customers,
+    reports.customer_behavior,
 ])
 def test_lines_are_grouped_before_customers_are_looked_up(spark, sf_small, job):
     plan = job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
