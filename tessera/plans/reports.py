@@ -410,7 +410,7 @@ def customer_behavior(spark: SparkSession, root: str, as_of: _dt.datetime = DEFA
 def customer_360(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One wide record per customer: profile, demographics and buying behavior."""
     g = Gold(spark, root, as_of)
-    return customer_360_report(g.dim_customers, customer_behavior_report(g.fact_sales, g.dim_customers))
+    return customer_360_report(g.dim_customers, customer_behavior_report(g.sales_as_delivered, g.dim_customers))
 
 
 def customer_rfm(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
