@@ -428,7 +428,7 @@ def top_customers(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_
 def customer_age_bands(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Customers and sales by age band."""
     g = Gold(spark, root, as_of)
-    return customer_age_bands_report(g.fact_sales, g.dim_customers, as_of)
+    return customer_age_bands_report(g.sales_as_delivered, g.dim_customers, as_of)
 
 
 def inactive_customers(

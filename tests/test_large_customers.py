@@ -28,3 +28,9 @@ def test_unknown_customers_have_no_segment(spark, sf_small):
     assert {r.customer_id for r in segments.collect()} <= known
     # Clustering reads stored figures and not the order lines again.
     assert not any("crm_sales_details" in file for file in segments.inputFiles())
+
+
+@pytest.mark.parametrize("job", [reports.customer_age_bands])
+def test_known_customers_are_read_once(spark, sf_small, job):
+    # The sales fact checks ids against customer keys, which these reports' own join with customers does too.
+    assert "__ck" not in job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
