@@ -347,10 +347,11 @@ def category_year_over_year_report(fact: DataFrame, dim_products: DataFrame) ->
 def order_headers_report(fact: DataFrame) -> DataFrame:
     """One header per order: customer, dates, line count and totals.
 
-    Lines are first reduced per (order, customer, product), so the exact
-    distinct counts per order run over far fewer rows.
+    Lines are brought together by order once. Every later step finds them in place: they are
+    reduced per (order, customer, product), and the first row of each customer and of each
+    product of an order counts it.
     """
-    partial = fact.groupBy("order_number", "customer_id", "product_key").agg(
+    partial = fact.repartition("order_number").groupBy("order_number", "customer_id", "product_key").agg(
         F.count(F.lit(1)).alias("__lines"),
         F.min("order_date").alias("__order"),
         F.max("shipping_date").alias("__ship"),
@@ -358,16 +359,23 @@ def order_headers_report(fact: DataFrame) -> DataFrame:
         F.sum("sales_amount").alias("__sales"),
         F.sum("quantity").alias("__qty"),
     )
-    return partial.groupBy("order_number").agg(
+
+    def first_of(key: str, other: str) -> Column:
+        place = F.row_number().over(Window.partitionBy("order_number", key).orderBy(other))
+        return F.when(F.col(key).isNotNull() & (place == 1), 1)
+
+    counted = partial.withColumn("__customer", first_of("customer_id", "product_key")).withColumn(
+        "__product", first_of("product_key", "customer_id"))
+    return counted.groupBy("order_number").agg(
         F.min("customer_id").alias("customer_id"),
-        F.count_distinct("customer_id").alias("customers"),
+        F.count("__customer").alias("customers"),
         F.sum("__lines").cast("long").alias("lines"),
         F.min("__order").alias("order_date"),
         F.max("__ship").alias("last_ship_date"),
         F.min("__due").alias("due_date"),
         F.sum("__sales").cast("long").alias("total_sales"),
         F.sum("__qty").cast("long").alias("total_quantity"),
-        F.count_distinct("product_key").alias("products"),
+        F.count("__product").alias("products"),
     )
 
 

@@ -144,3 +144,8 @@ def test_order_headers(spark):
         "o3": (2, 1, 1, D(2025, 1, 31), None, None, 7, None, 1), "o4": (3, 1, 2, D(2025, 3, 9), None, None, 85, 2, 1),
         "o5": (4, 1, 1, None, None, None, None, None, 1),
     }
+
+
+def test_order_headers_do_not_copy_lines(spark):
+    plan = reports.order_headers_report(fact_lines(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
