@@ -430,7 +430,8 @@ def customer_rfm(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_A
 def top_customers(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF, k: int = 100) -> DataFrame:
     """The customers with the highest total sales."""
     g = Gold(spark, root, as_of)
-    return top_customers_report(customer_behavior_report(g.fact_sales, g.dim_customers), k)
+    behavior = of_known_customers(customer_behavior_report(g.sales_as_delivered, g.dim_customers), g.customer_keys)
+    return top_customers_report(behavior, k)
 
 
 def customer_age_bands(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
