@@ -445,7 +445,7 @@ def inactive_customers(
 ) -> DataFrame:
     """Customers without an order in the last ``days`` days."""
     g = Gold(spark, root, as_of)
-    return inactive_customers_report(g.dim_customers, g.fact_sales, as_of, days)
+    return inactive_customers_report(g.dim_customers, g.sales_as_delivered, as_of, days)
 
 
 def demographic_sales_mix(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:

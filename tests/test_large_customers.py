@@ -18,6 +18,7 @@ from tessera.plans import estimates, gold, growth, recommendations, reports
     reports.customer_360,
     recommendations.product_recommendations,
     reports.top_customers,
+    reports.inactive_customers,
 ])
 def test_lines_are_grouped_before_customers_are_looked_up(spark, sf_small, job):
     plan = job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
