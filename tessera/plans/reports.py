@@ -275,12 +275,12 @@ def sales_by_country_year_report(fact: DataFrame, dim_customers: DataFrame) -> D
     """Sales, quantity, orders and buying customers per customer country and order year."""
     dated = fact.where(F.col("order_date").isNotNull())
     countries = dim_customers.select("customer_id", "country")
-    lines = lookup_join(dated, countries, "customer_id", "customer_id")
+    lines = lookup_join(dated, countries, "customer_id", "customer_id", key_as="__known")
     return lines.groupBy("country", F.year("order_date").alias("order_year")).agg(
         _sum0("sales_amount").alias("total_sales"),
         _sum0("quantity").alias("quantity"),
         F.count_distinct("order_number").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct("__known").alias("customers"),
     )
 
 
@@ -492,7 +492,7 @@ def sales_trends(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_A
 def sales_by_country_year(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Sales by customer country and year."""
     g = Gold(spark, root, as_of)
-    return sales_by_country_year_report(g.fact_sales, g.dim_customers)
+    return sales_by_country_year_report(g.sales_as_delivered, g.dim_customers)
 
 
 def sales_by_category_month(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:

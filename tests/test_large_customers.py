@@ -33,7 +33,7 @@ def test_unknown_customers_have_no_segment(spark, sf_small):
     assert not any("crm_sales_details" in file for file in segments.inputFiles())
 
 
-@pytest.mark.parametrize("job", [reports.customer_age_bands])
+@pytest.mark.parametrize("job", [reports.customer_age_bands, reports.sales_by_country_year])
 def test_known_customers_are_read_once(spark, sf_small, job):
     # The sales fact checks ids against customer keys, which these reports' own join with customers does too.
     assert "__ck" not in job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
