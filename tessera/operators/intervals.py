@@ -40,33 +40,21 @@ def as_of_lookup(
 
     A version matches when its key equals the fact's key and
     ``start <= date <= end`` (NULL end is open). Among several matches the one
-    that is greatest under ``winner_order`` wins. The winner depends only on
-    (key, date), so the range join runs on the distinct (key, date) pairs, the
-    winner is picked by an aggregate, and the facts get it through an
-    equi-join on (key, date) that salts a (key, date) holding a large share
-    of the facts. No fact row is ever paired with more than one version.
+    that is greatest under ``winner_order`` wins. All versions of a key come
+    as one array, best first, so the join is on the key alone: it has one row per
+    key however many dates the facts have, and no fact row is ever multiplied.
+    The versions are the side that is held in memory, and facts stream past them unsorted.
     """
-    probes = (
-        facts.select(F.col(fact_key).alias("__k"), F.col(fact_date).alias("__d"))
-        .where(F.col("__k").isNotNull() & F.col("__d").isNotNull())
-        .distinct()
+    starts, ends = F.col(start), F.col(end)
+    possible = versions.where(F.col(version_key).isNotNull() & starts.isNotNull() & (ends.isNull() | (ends >= starts)))
+    version = F.struct(
+        F.struct(*winner_order).alias("order"), starts.alias("start"), ends.alias("end"), F.struct(*payload).alias("payload"),
     )
-    v = versions.select(
-        F.col(version_key).alias("__vk"),
-        F.col(start).alias("__vs"),
-        F.col(end).alias("__ve"),
-        *[F.col(c) for c in set(winner_order) | set(payload)],
+    by_key = possible.groupBy(F.col(version_key).alias("__vk")).agg(
+        F.sort_array(F.collect_set(version), asc=False).alias("__versions")
     )
-    matched = probes.join(
-        v,
-        (F.col("__k") == F.col("__vk"))
-        & (F.col("__vs") <= F.col("__d"))
-        & (F.col("__ve").isNull() | (F.col("__ve") >= F.col("__d"))),
-        "inner",
-    )
-    order_key = F.struct(*[F.col(c) for c in winner_order])
-    best = matched.groupBy("__k", "__d").agg(
-        F.max_by(F.struct(*[F.col(c) for c in payload]), order_key).alias("__win")
-    )
-    best = best.select("__k", "__d", *[F.col(f"__win.{c}").alias(c) for c in payload])
-    return lookup_join(facts, best, [fact_key, fact_date], ["__k", "__d"], "left")
+    day = F.col(fact_date)
+    valid = F.filter("__versions", lambda v: (v["start"] <= day) & (v["end"].isNull() | (v["end"] >= day)))
+    found = lookup_join(facts, by_key.hint("shuffle_hash"), fact_key, "__vk", "left")
+    won = found.withColumn("__won", F.get(valid, F.lit(0))["payload"])
+    return won.select(*facts.columns, *[F.col(f"__won.{c}").alias(c) for c in payload])

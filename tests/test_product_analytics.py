@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import product_analytics as pa
 from tests.oracle import assert_same_rows
@@ -53,6 +54,28 @@ def test_version_lookup_against_brute_force(spark):
     assert dict(got)["SO3"] == 3
 
 
+def _lines_and_products(spark, products: int, dates: int):
+    """Made-up order lines, one per product and date, and one open version of each product."""
+    day = F.date_add(F.lit(dt.date(2020, 1, 1)), (F.col("id") % dates).cast("int"))
+    key = F.concat(F.lit("P"), F.floor(F.col("id") / dates).cast("string"))
+    lines = spark.range(products * dates).select(
+        F.lit("SO1").alias("sls_ord_num"), key.alias("sls_prd_key"), day.alias("sls_order_dt"),
+        F.lit(2).alias("sls_quantity"), F.lit(9).alias("sls_sales"),
+    )
+    versions = spark.range(products).select(
+        F.col("id").alias("prd_id"), F.lit("A_B").alias("cat_id"), F.concat(F.lit("P"), F.col("id").cast("string")).alias("prd_key"),
+        F.lit(3).alias("prd_cost"), F.lit(dt.date(2020, 1, 2)).alias("prd_start_dt"), F.lit(None).cast("date").alias("prd_end_dt"),
+    )
+    return lines, versions
+
+
+def test_many_dates_do_not_enlarge_the_version_lookup(spark):
+    costed = pa.sales_with_versions(*_lines_and_products(spark, 300, 400))
+    plan = costed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert costed.count() == 120_000 and costed.where("prd_id IS NOT NULL").count() == 300 * 399
+
+
 def test_product_pairs_against_brute_force_with_a_huge_order(spark):
     import itertools
     import random
