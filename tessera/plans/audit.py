@@ -124,31 +124,25 @@ PROFILE_SCHEMA = T.StructType([
 def profile_table(df: DataFrame, table: str) -> DataFrame:
     """One row per column: rows, NULLs, distinct values, padded and blank strings.
 
-    All columns are profiled by a single aggregation over one scan; the wide
-    result row is then turned into one row per column.
+    One scan counts how often each column has each value. All figures follow from these
+    counts, so a group holds one value and its count, whatever the width of the table.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, field in enumerate(df.schema.fields):
-        c = F.col(field.name)
-        aggs += [F.count(F.when(c.isNull(), 1)).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}")]
-        if isinstance(field.dataType, T.StringType):
-            aggs += [
-                F.count(F.when(untrimmed(c), 1)).alias(f"p{i}"),
-                F.count(F.when(strip_chars(c, " \r") == "", 1)).alias(f"b{i}"),
-            ]
-        else:
-            aggs += [F.lit(None).cast("long").alias(f"p{i}"), F.lit(None).cast("long").alias(f"b{i}")]
-    wide = df.agg(*aggs)
-    entries = ", ".join(
-        f"'{f.name}', n{i}, d{i}, p{i}, b{i}" for i, f in enumerate(df.schema.fields)
+    names = df.columns
+    texts = F.col("column_name").isin([f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)])
+    values = df.select(*[F.col(c).cast("string").alias(c) for c in names]).unpivot([], names, "column_name", "value")
+    counted = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Each column also when the table has no rows.
+    listed = df.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, names))).alias("column_name"), F.lit(None).cast("string").alias("value"),
+        F.lit(0).cast("long").alias("n"),
     )
-    long_form = wide.selectExpr(
-        "__rows", f"stack({len(df.schema.fields)}, {entries}) AS (column_name, nulls, distinct_values, padded, blank)"
-    )
-    return long_form.select(
-        F.lit(table).alias("table_name"), "column_name", F.col("__rows").cast("long").alias("rows"),
-        F.col("nulls").cast("long"), F.col("distinct_values").cast("long"),
-        F.col("padded").cast("long"), F.col("blank").cast("long"),
+    value, rows_where = F.col("value"), lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
+    return counted.unionByName(listed).groupBy("column_name").agg(
+        F.sum("n").alias("rows"), rows_where(value.isNull()).alias("nulls"), F.count(value).alias("distinct_values"),
+        rows_where(untrimmed(value)).alias("padded"), rows_where(strip_chars(value, " \r") == "").alias("blank"),
+    ).select(
+        F.lit(table).alias("table_name"), "column_name", "rows", "nulls", "distinct_values",
+        F.when(texts, F.col("padded")).alias("padded"), F.when(texts, F.col("blank")).alias("blank"),
     )
 
 
