@@ -76,6 +76,14 @@ def test_many_dates_do_not_enlarge_the_version_lookup(spark):
     assert costed.count() == 120_000 and costed.where("prd_id IS NOT NULL").count() == 300 * 399
 
 
+def test_margins_of_many_products_do_not_sort_the_lines(spark):
+    margins = pa.margins(pa.sales_with_versions(*_lines_and_products(spark, 100_001, 2)))
+    plan = margins._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    totals = margins.selectExpr("count(*)", "sum(lines)", "sum(revenue)", "sum(cost)").first()
+    assert tuple(totals) == (100_001, 100_001, 900_009, 600_006)
+
+
 def test_product_pairs_against_brute_force_with_a_huge_order(spark):
     import itertools
     import random
