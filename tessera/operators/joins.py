@@ -8,8 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.settings import ensure_checkpoint_dir
+
 # Largest row count a lookup table may have to be copied to every executor.
 BROADCAST_ROW_LIMIT = 100_000
+# Largest number of single keys that may be copied to every executor.
+LISTED_KEYS_LIMIT = 1_000_000
 # Fraction of the large side sampled to find hot keys, and its seed.
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 17
@@ -30,6 +34,24 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def few_keys(keys: DataFrame, max_rows: int = LISTED_KEYS_LIMIT) -> DataFrame | None:
+    """``keys`` marked for broadcast if they are at most ``max_rows``, else None. They are computed once, here."""
+    ensure_checkpoint_dir(keys.sparkSession)
+    kept = keys.limit(max_rows + 1).checkpoint()
+    return F.broadcast(kept) if kept.count() <= max_rows else None
+
+
+def blank_keys(lines: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """``lines`` with ``key`` set to NULL where it is in the one column of ``keys``, which holds each value once.
+
+    Where these are few, the lines are not moved.
+    """
+    keys = keys.toDF("__blanked")
+    few = few_keys(keys)
+    marked = lines.join(keys if few is None else few, F.col(key) == F.col("__blanked"), "left")
+    return marked.withColumn(key, F.when(F.col("__blanked").isNull(), F.col(key))).drop("__blanked")
+
+
 def hot_keys(
     df: DataFrame, key: str, tasks: int | None = None, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> dict:

@@ -14,7 +14,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.gold import build_dim_customers, build_dim_products, build_fact_sales
+from tessera.operators.joins import few_keys
+from tessera.plans.gold import build_dim_customers, build_dim_products, build_fact_from_stored
 from tessera.plans.silver import silver_from_bronze
 from tessera.plans.warehouse import GOLD_TABLES
 from tessera.schemas import AUDIT_COLUMN, TABLE_ORDER
@@ -33,8 +34,8 @@ ROW_BY_ROW = ["crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_
 def new_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """Delivered rows, repeats included, that equal no stored row; NULL equals NULL.
 
-    The stored rows are first reduced to those that were delivered again, so that a small
-    delivery moves few of them.
+    The stored rows are first reduced to those that were delivered again. Where these are few,
+    only a hash of each stored row is moved to find them.
     """
 
     def same(columns: list[str]):
@@ -43,8 +44,13 @@ def new_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
             equal = equal & F.col(c).eqNullSafe(F.col(f"known_{c}"))
         return equal
 
+    row_hash, arrived = F.xxhash64(*delivered.columns).alias("row_hash"), delivered.distinct()
+    hashes = arrived.select(row_hash).distinct().hint("shuffle_hash")
+    again = few_keys(stored.select(row_hash).join(hashes, "row_hash", "left_semi").distinct())
+    if again is not None:
+        stored = stored.join(again, F.xxhash64(*delivered.columns) == F.col("row_hash"), "left_semi")
     renamed = stored.toDF(*(f"known_{c}" for c in stored.columns))
-    known = renamed.join(delivered.distinct(), same(delivered.columns), "left_semi").distinct()
+    known = renamed.join(arrived.hint("shuffle_hash"), same(delivered.columns), "left_semi").distinct()
     return delivered.join(known, same(delivered.columns), "left_anti")
 
 
@@ -92,6 +98,11 @@ def _update_dimension(spark: SparkSession, warehouse: str, name: str, tables: li
         replace_table(build(*[read_table(spark, table) for table in silver]), path, sources=sources)
 
 
+def _changed_keys(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Keys that only one of two versions of a dimension has; each version holds a key once."""
+    return before.unionByName(now).groupBy(*now.columns).count().where("count = 1").drop("count")
+
+
 def _changes_old_lines(spark: SparkSession, path: str, key: str, before: str, lines: DataFrame, line_key: str) -> bool:
     """Whether ``lines`` name a key that only one of the version ``before`` and the live version of a dimension has."""
     now = live_parts(spark, path)[-1].folder
@@ -99,11 +110,11 @@ def _changes_old_lines(spark: SparkSession, path: str, key: str, before: str, li
         return False
     keys = lambda folder: spark.read.parquet(f"{path}/{folder}").select(key)
     try:
-        changed = keys(now).unionByName(keys(before)).groupBy(key).count().where("count = 1")
+        changed = _changed_keys(keys(before), keys(now))
     except Exception:
         # The earlier version has been removed.
         return True
-    return not lines.join(changed, F.col(line_key) == F.col(key), "left_semi").isEmpty()
+    return not lines.select(line_key).distinct().join(changed, F.col(line_key) == F.col(key), "left_semi").isEmpty()
 
 
 def _update_fact(spark: SparkSession, warehouse: str) -> None:
@@ -115,7 +126,7 @@ def _update_fact(spark: SparkSession, warehouse: str) -> None:
     before = made[-1].sources if made else ()
     if before == sources:
         return
-    fact_of = lambda lines: build_fact_sales(lines, read_table(spark, customers), read_table(spark, products))
+    fact_of = lambda lines: build_fact_from_stored(lines, read_table(spark, customers), read_table(spark, products))
     added = _added_parts(parts, before[0]) if before else None
     if added is not None:
         old = read_parts(spark, silver, parts[:len(parts) - len(added)])
@@ -150,6 +161,40 @@ def _changes_of_parts(spark: SparkSession, path: str, before: list[Part]) -> Dat
     return spark.range(1).select(*[F.lit(n).cast("long").alias(name) for name, n in columns.items()])
 
 
+def _changes_of_fact(spark: SparkSession, warehouse: str, before: dict[tuple[str, str], list[Part]]) -> DataFrame:
+    """As ``_changes_of_parts`` for the sales fact, from the order lines whose fact row can differ.
+
+    These are the new lines and the older ones that name a customer or product which one version
+    of its dimension has and the other lacks. All other rows are the same before and after.
+    """
+    fact, lines = ("gold", "fact_sales"), ("silver", "crm_sales_details")
+    path = {key: table_path(warehouse, *key) for key in ALL_TABLES}
+    dimensions = {("gold", "dim_customers"): ("customer_id", "sls_cust_id"), ("gold", "dim_products"): ("product_key", "sls_prd_key")}
+    made, parts, old_parts = before[fact], live_parts(spark, path[lines]), before[lines]
+    sources = tuple(before[key][-1].folder for key in (lines, *dimensions) if before[key])
+    rewritten = live_parts(spark, path[fact])[:len(made)] != made
+    if not rewritten or not made or made[-1].sources != sources or parts[:len(old_parts)] != old_parts:
+        return _changes_of_parts(spark, path[fact], made)
+    old = read_parts(spark, path[lines], old_parts)
+    was = [read_parts(spark, path[key], before[key]) for key in dimensions]
+    now = [read_table(spark, path[key]) for key in dimensions]
+    touched, differs = old, F.lit(False)
+    for (key, line_key), earlier, later in zip(dimensions.values(), was, now):
+        changed = _changed_keys(earlier.select(key), later.select(key))
+        named = old.select(line_key).distinct().join(changed, F.col(line_key) == F.col(key), "left_semi").toDF(f"changed_{key}")
+        few = few_keys(named)
+        touched = touched.join(named if few is None else few, F.col(line_key) == F.col(f"changed_{key}"), "left")
+        differs = differs | F.col(f"changed_{key}").isNotNull()
+    touched = touched.where(differs).select(*old.columns)
+    new = read_parts(spark, path[lines], parts[len(old_parts):]) if len(parts) > len(old_parts) else old.limit(0)
+    counted = changes(build_fact_from_stored(touched, *was), build_fact_from_stored(touched.unionByName(new), *now))
+    total = lambda rows, name: F.lit(rows.count()).cast("long").alias(name)
+    return counted.select(
+        total(read_parts(spark, path[fact], made), "rows_before"), total(read_table(spark, path[fact]), "rows_after"),
+        "added", "removed",
+    )
+
+
 def deliver(spark: SparkSession, lines: DataFrame, warehouse: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Add the good lines of a delivery to the bronze tables of ``warehouse`` and update all that follows from them.
 
@@ -167,9 +212,11 @@ def deliver(spark: SparkSession, lines: DataFrame, warehouse: str, as_of: _dt.da
     bring_up_to_date(spark, warehouse, as_of)
     report = None
     for layer, table in ALL_TABLES:
-        row = _changes_of_parts(spark, table_path(warehouse, layer, table), before[layer, table]).select(
-            F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "*"
-        )
+        if table == "fact_sales":
+            row = _changes_of_fact(spark, warehouse, before)
+        else:
+            row = _changes_of_parts(spark, table_path(warehouse, layer, table), before[layer, table])
+        row = row.select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "*")
         report = row if report is None else report.unionByName(row)
     return report
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.dedup import latest_per_key
+from tessera.operators.joins import blank_keys
 from tessera.functions.text import product_short_key
 from tessera.plans.silver import last_product_versions, silver_from_bronze, with_silver_sql
 from tessera.sources.tables import read_bronze
@@ -132,10 +133,25 @@ def build_fact_sales(sales: DataFrame, dim_customers: DataFrame | None, dim_prod
     else:
         customers = dim_customers.select(F.col("customer_id").alias("__ck"))
         keyed = keyed.join(customers, F.col("sls_cust_id") == F.col("__ck"), "left")
+    return _fact_columns(keyed, product_key="__pk", customer_id="__ck")
+
+
+def build_fact_from_stored(sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """As ``build_fact_sales``, for stored tables: runs jobs that find the keys without a dimension row.
+
+    These are few next to the lines, which therefore stay where they are.
+    """
+    for key, known in (("sls_cust_id", dim_customers.select("customer_id")), ("sls_prd_key", dim_products.select("product_key"))):
+        named = sales.select(key).where(F.col(key).isNotNull()).distinct()
+        sales = blank_keys(sales, key, named.join(known, F.col(key) == F.col(known.columns[0]), "left_anti"))
+    return _fact_columns(sales, product_key="sls_prd_key", customer_id="sls_cust_id")
+
+
+def _fact_columns(keyed: DataFrame, product_key: str, customer_id: str) -> DataFrame:
     return keyed.select(
         F.col("sls_ord_num").alias("order_number"),
-        F.col("__pk").alias("product_key"),
-        F.col("__ck").alias("customer_id"),
+        F.col(product_key).alias("product_key"),
+        F.col(customer_id).alias("customer_id"),
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"),
         F.col("sls_due_dt").alias("due_date"),

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.plans.gold import build_dim_customers, build_dim_products, build_fact_sales
+from tessera.plans.gold import build_dim_customers, build_dim_products, build_fact_from_stored
 from tessera.plans.quality import row_conditions, run_checks
 from tessera.plans.silver import silver_from_bronze
 from tessera.schemas import TABLE_ORDER
@@ -154,7 +154,7 @@ def run_gold_build(spark: SparkSession, silver_of: Callable[[str], DataFrame], w
         "dim_customers": replace_table(cust, paths["dim_customers"]),
         "dim_products": replace_table(prod, paths["dim_products"]),
     }
-    fact = build_fact_sales(
+    fact = build_fact_from_stored(
         silver_of("crm_sales_details"), read_table(spark, paths["dim_customers"]),
         read_table(spark, paths["dim_products"]),
     )

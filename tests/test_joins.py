@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import hot_keys, is_small, lookup_join
+from tessera.plans.gold import build_fact_from_stored, build_fact_sales
 from tests.oracle import normalized
 
 
@@ -29,6 +30,24 @@ def test_salted_lookup_join_equals_plain_join(spark):
     assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
 
 
+def test_few_unknown_keys_leave_the_lines_where_they_are(spark):
+    # Order lines and keys made up for this test; some customers and products are unknown, some missing.
+    names = ["sls_ord_num", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"]
+    number = lambda every, of: F.when(F.col("id") % every != 0, F.col("id") % of)
+    lines = spark.range(5000).select(
+        *[F.col("id").alias(name) for name in names], number(7, 40).alias("sls_cust_id"), number(11, 30).cast("string").alias("sls_prd_key"))
+    customers, products = spark.range(35).toDF("customer_id"), spark.range(25).select(F.col("id").cast("string").alias("product_key"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = build_fact_from_stored(lines, customers, products)
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert normalized(map(tuple, fact.collect())) == normalized(map(tuple, build_fact_sales(lines, customers, products).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_size_check(spark):
     assert is_small(spark.range(10), 10) and not is_small(spark.range(10), 9)
 
