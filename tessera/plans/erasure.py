@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.joins import blank_keys
 from tessera.plans.delivery import ALL_TABLES, bring_up_to_date, load_from_landing
 from tessera.plans.identities import record_code
 from tessera.plans.reports import inactive_customers_report
@@ -46,8 +47,7 @@ def without_customers(table: str, rows: DataFrame, ids: DataFrame, codes: DataFr
 
 def unlinked_lines(lines: DataFrame, ids: DataFrame) -> DataFrame:
     """Bronze order lines, with the customer number blanked where it is among ``ids``."""
-    marked = lines.join(ids, F.col("sls_cust_id") == F.col("erased_id"), "left")
-    return marked.withColumn("sls_cust_id", F.when(F.col("erased_id").isNull(), F.col("sls_cust_id"))).drop("erased_id")
+    return blank_keys(lines, "sls_cust_id", ids)
 
 
 def _sizes(spark: SparkSession, warehouse: str) -> dict[tuple[str, str], tuple[int, int]]:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from tessera.operators.components import least_connected
 from tessera.plans.delivery import ALL_TABLES, deliver, load_from_landing
-from tessera.plans.erasure import erase
+from tessera.plans.erasure import erase, unlinked_lines
 from tessera.plans.gold import Gold
 from tessera.plans.identities import resolve_customer_identities, resolve_identities
 from tessera.schemas import BRONZE, TABLE_ORDER
@@ -132,3 +134,15 @@ def test_people_against_a_search(spark, odd_dir, sf_small):
         assert Counter(map(tuple, resolve_customer_identities(spark, folder).collect())) == want
     frames = [spark.createDataFrame(ROWS[t], BRONZE[t]) for t in tables]
     assert (1, "AW1", 1, 2, 3, 1, 2) in [tuple(r) for r in resolve_identities(*frames).collect()]
+
+
+def test_lines_of_few_erased_customers_are_not_moved(spark):
+    lines = spark.range(1000).select((F.col("id") % 50).alias("sls_cust_id"), "id")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = unlinked_lines(lines, spark.range(5).toDF("erased_id"))
+        assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+        assert left.columns == lines.columns and left.count() == 1000 and left.where("sls_cust_id IS NULL").count() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
