@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,6 +150,19 @@ class BytePairCodec:
         """The bytes of a list of tokens; they need not form whole characters."""
         return b"".join(map(self.tokens.__getitem__, ids))
 
+    @cached_property
+    def token_bytes(self) -> pa.Array:
+        """The bytes of each token at the position of its rank; NULL at numbers that are no rank."""
+        return pa.array(map(self.tokens.get, range(max(self.tokens, default=-1) + 1)), pa.binary())
+
+    def decode_rows(self, rows: pa.Array) -> pa.Array:
+        """The bytes of each list of tokens, all lists at once; a NULL list gives no bytes."""
+        tokens = self.token_bytes.take(rows.flatten())
+        if tokens.null_count:
+            raise KeyError("a token is not in the vocabulary")
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_numpy()], dtype=np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(ends, tokens), b"")
+
 
 class EncodedText:
     """A text with its pieces and their tokens, kept exact under appends and edits."""
@@ -231,11 +245,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str, ids: str = "ids") -> DataFra
 
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        codec = _codec(sent.value, SPLIT_PATTERN)
-        flat, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
-        given = rows.is_valid().to_numpy(zero_copy_only=False)
-        texts = (codec.decode(flat[a:b].tolist()) if some else b"" for a, b, some in zip(ends, ends[1:], given))
-        return pa.array(texts, pa.binary())
+        return _codec(sent.value, SPLIT_PATTERN).decode_rows(rows)
 
     return encoded.withColumn("decoded", decode(F.col(ids)))
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -58,6 +59,17 @@ def test_small_vocabulary():
         BytePairCodec({b"a": 0}).encode(["ab"])
 
 
+def test_decodes_many_rows_at_once():
+    codec = BytePairCodec({bytes([b]): b for b in range(256)} | {b"ab": 300})
+    rows = pa.array([[300, 99], None, [], [255], [300]], pa.list_(pa.int32()))
+    assert codec.decode_rows(rows).to_pylist() == [b"abc", b"", b"", b"\xff", b"ab"]
+    assert codec.decode_rows(rows[3:]).to_pylist() == [b"\xff", b"ab"]
+    assert codec.decode_rows(rows[:0]).to_pylist() == []
+    for unknown in (270, 301):
+        with pytest.raises((KeyError, IndexError)):
+            codec.decode_rows(pa.array([[unknown]], pa.list_(pa.int32())))
+
+
 def test_odd_rows(ranks, expected, odd_docs):
     path = vocabulary_path("byte_bpe_multi_50k.tiktoken")
     rows = decode_ids(encode_texts(odd_docs, path), path).collect()
